@@ -20,7 +20,7 @@ def parse_iso_date(text: Column) -> Column:
     :func:`iso_date_ok` to tell a failure from a NULL input.
     """
     return F.when(
-        text.rlike(ISO_DATE_TEXT), F.try_to_date(F.substring(text, 1, 10), F.lit("yyyy-MM-dd"))
+        text.rlike(ISO_DATE_TEXT), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
     )
 
 
