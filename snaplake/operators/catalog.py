@@ -24,10 +24,27 @@ SNAPSHOT_KEY = ["snapshot_date", "page", "pos"]
 
 @dataclass
 class TitleSnapshot:
-    """The snapshot rows and the elements quarantined for a NULL ``aired``."""
+    """Shaped elements of the final page responses; ``rows`` and ``quarantined`` split them."""
 
-    rows: DataFrame
-    quarantined: DataFrame
+    shaped: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """Snapshot rows: elements with a non-NULL ``aired``."""
+        return self.shaped.where(~F.col("_bad")).drop("_bad")
+
+    @property
+    def quarantined(self) -> DataFrame:
+        """Elements held back for a NULL ``aired``, with page, position and reason."""
+        return self.shaped.where(F.col("_bad")).select(
+            *SNAPSHOT_KEY, "mal_id", F.lit("null_aired").alias("reason")
+        )
+
+    def persist(self) -> TitleSnapshot:
+        return TitleSnapshot(self.shaped.persist())
+
+    def unpersist(self) -> None:
+        self.shaped.unpersist()
 
 
 def final_page_responses(pages: DataFrame) -> DataFrame:
@@ -64,11 +81,7 @@ def title_snapshot(pages: DataFrame, fields: list[str] = TITLE_FIELDS) -> TitleS
     shaped = elements.select(
         "snapshot_date", "page", "pos", *title_cols, F.col("e.aired").isNull().alias("_bad")
     )
-    rows = shaped.where(~F.col("_bad")).drop("_bad")
-    quarantined = shaped.where(F.col("_bad")).select(
-        *SNAPSHOT_KEY, "mal_id", F.lit("null_aired").alias("reason")
-    )
-    return TitleSnapshot(rows, quarantined)
+    return TitleSnapshot(shaped)
 
 
 def rejected_pages(pages: DataFrame) -> DataFrame:

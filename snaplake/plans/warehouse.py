@@ -32,15 +32,15 @@ from snaplake.sources.warehouse import Warehouse, register_catalog
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
 
 
-def _sql_date(col: str) -> str:
+def sql_iso_date(col: str) -> str:
     return (
         f"CASE WHEN regexp_matches({col}, '{_ISO_DATE}') "
         f"THEN CAST(try_strptime(substr({col}, 1, 10), '%Y-%m-%d') AS DATE) END"
     )
 
 
-def _sql_date_ok(col: str) -> str:
-    return f"({col} IS NULL OR ({_sql_date(col)}) IS NOT NULL)"
+def sql_iso_date_ok(col: str) -> str:
+    return f"({col} IS NULL OR ({sql_iso_date(col)}) IS NOT NULL)"
 
 
 _NUMBER = "('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"
@@ -91,17 +91,17 @@ FROM ({_STAGED_ELEMENTS})"""
 
 PARSE_AIRED_DATES_SQL = f"""
 SELECT id, load_date, aired_from AS aired_from_text, aired_to AS aired_to_text,
-       {_sql_date('aired_from')} AS aired_from, {_sql_date('aired_to')} AS aired_to,
-       {_sql_date_ok('aired_from')} AS from_ok, {_sql_date_ok('aired_to')} AS to_ok
+       {sql_iso_date('aired_from')} AS aired_from, {sql_iso_date('aired_to')} AS aired_to,
+       {sql_iso_date_ok('aired_from')} AS from_ok, {sql_iso_date_ok('aired_to')} AS to_ok
 FROM title_staging"""
 
 _PROMOTE_TITLES = f"""
 WITH valid AS (
   SELECT id, title, status, rating, score, CAST(favorites AS BIGINT) AS favorites, load_date,
-         airing, {_sql_date('aired_from')} AS aired_from, {_sql_date('aired_to')} AS aired_to
+         airing, {sql_iso_date('aired_from')} AS aired_from, {sql_iso_date('aired_to')} AS aired_to
   FROM title_staging
   WHERE id IS NOT NULL AND title IS NOT NULL AND airing IS NOT NULL
-    AND {_sql_date_ok('aired_from')} AND {_sql_date_ok('aired_to')}
+    AND {sql_iso_date_ok('aired_from')} AND {sql_iso_date_ok('aired_to')}
 ),
 first AS (
   SELECT * FROM valid
@@ -153,8 +153,8 @@ WITH title_rules AS (
     CASE WHEN id IS NULL THEN 'not_null:id' END,
     CASE WHEN title IS NULL THEN 'not_null:title' END,
     CASE WHEN airing IS NULL THEN 'not_null:airing' END,
-    CASE WHEN NOT {_sql_date_ok('aired_from')} THEN 'bad_date:aired_from' END,
-    CASE WHEN NOT {_sql_date_ok('aired_to')} THEN 'bad_date:aired_to' END], lambda x: x IS NOT NULL)) AS rule
+    CASE WHEN NOT {sql_iso_date_ok('aired_from')} THEN 'bad_date:aired_from' END,
+    CASE WHEN NOT {sql_iso_date_ok('aired_to')} THEN 'bad_date:aired_to' END], lambda x: x IS NOT NULL)) AS rule
   FROM title_staging
 ),
 stat_rules AS (

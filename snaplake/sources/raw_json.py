@@ -19,6 +19,12 @@ PARTITIONS = ["year", "month", "day"]
 
 REPORT_SCHEMA = "year int, month int, day int, relpath string, rows bigint"
 
+# Timestamps keep their microseconds in the JSON text.
+JSON_OPTIONS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def day_relpath(day: dt.date) -> str:
     """Unpadded partition path of a day (2026-04-05 gives ``year=2026/month=4/day=5``)."""
@@ -58,6 +64,7 @@ def write_raw_snapshot(
                 rows.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .option("ignoreNullFields", "false")
+                .options(**JSON_OPTIONS)
                 .partitionBy(*PARTITIONS)
                 .json(root)
             )
@@ -96,6 +103,7 @@ def read_raw_snapshot(
     """
     return (
         spark.read.schema(snapshot_read_schema(schema))
+        .options(**JSON_OPTIONS)
         .option("basePath", root)
         .option("recursiveFileLookup", "false")
         .json(root)
