@@ -22,17 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snaplake.operators.history import upsert_latest
+from snaplake.session import path_exists
 
 OPERATIONS = ("insert", "upsert")
 MODES = ("overwrite", "append")
 
 
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def write_keyed_table(
     df: DataFrame,
     path: str,
@@ -60,7 +55,7 @@ def write_keyed_table(
         writer.option("partitionOverwriteMode", "static").parquet(path)
         return int(observation.get["rows"])
     batch = observed.withColumn("_order", order).drop(*helpers)
-    if mode == "overwrite" or not _exists(spark, path):
+    if mode == "overwrite" or not path_exists(spark, path):
         merged = upsert_latest(batch, None, key, partition, F.col("_order")).drop("_order")
         (
             merged.write.mode("overwrite")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from snaplake import schemas
+from snaplake.session import path_exists
 from snaplake.sources.tables import read_table
 
 TABLES: dict[tuple[str, str], T.StructType] = {
@@ -107,10 +108,7 @@ class Warehouse:
             df.write.mode("overwrite").parquet(self.path(table))
 
     def _exists(self, table: tuple[str, str]) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        return path.getFileSystem(conf).exists(path)
+        return path_exists(self.spark, self.path(table))
 
 
 def register_catalog(wh: Warehouse, reset: bool = False) -> list[tuple[str, str, str]]:
