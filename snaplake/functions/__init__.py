@@ -10,8 +10,10 @@ from snaplake.functions.dates import (
     utc_wall_clock,
 )
 from snaplake.functions.json_values import (
+    int_in_range,
     json_double,
     json_int,
+    json_rounded,
     json_member,
     json_type,
     parse_document,
@@ -36,7 +38,9 @@ __all__ = [
     "ts_part",
     "epoch_millis",
     "json_double",
+    "int_in_range",
     "json_int",
+    "json_rounded",
     "json_member",
     "json_type",
     "outcome_of",

@@ -39,15 +39,26 @@ def _is_number(value: Column) -> Column:
     return json_type(value).rlike(_NUMBER_TYPES)
 
 
+def json_rounded(value: Column) -> Column:
+    """A JSON number rounded half away from zero to DECIMAL(38,0); NULL for anything else
+    (strings such as ``"12"``, booleans, JSON null, missing members, numbers beyond 10**20)."""
+    return F.when(_is_number(value), F.round(F.try_variant_get(value, "$", _EXACT_DECIMAL), 0))
+
+
+def int_in_range(rounded: Column) -> Column:
+    """An integral DECIMAL as INT when it fits the int range, else NULL."""
+    return F.when(rounded.between(INT_MIN, INT_MAX), rounded.cast("int"))
+
+
 def json_int(value: Column) -> Column:
     """The integer rule for a VARIANT value.
 
     A JSON integer within the int range is taken; a number with a fraction is rounded half away
     from zero (2.5 gives 3, -2.5 gives -3) and taken when in range. Strings, booleans, JSON null,
-    missing members and out-of-range numbers give NULL.
+    missing members and out-of-range numbers give NULL. For many values per row prefer
+    :func:`json_rounded` then :func:`int_in_range` in two projections, so each value is read once.
     """
-    exact = F.round(F.try_variant_get(value, "$", _EXACT_DECIMAL), 0)
-    return F.when(_is_number(value) & exact.between(INT_MIN, INT_MAX), exact.cast("int"))
+    return int_in_range(json_rounded(value))
 
 
 def json_double(value: Column) -> Column:

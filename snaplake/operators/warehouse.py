@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.dates import iso_date_ok, parse_iso_date
-from snaplake.functions.json_values import json_double, json_int, json_member, parse_document
+from snaplake.functions.evaluation import evaluate_once
+from snaplake.functions.json_values import (
+    int_in_range,
+    json_double,
+    json_member,
+    json_rounded,
+    parse_document,
+)
 from snaplake.operators.history import insert_if_absent
 from snaplake.schemas import (
     COUNTER_HISTORY,
@@ -51,19 +58,23 @@ def parse_aired_dates(staging: DataFrame) -> DataFrame:
     )
 
 
+def _integer_members(df: DataFrame, source: str, names: list[str], keep: list[str]) -> DataFrame:
+    """Read members of a VARIANT object column by the integer rule, one projection per step so
+    that each member is extracted and rounded once per row."""
+    members = df.select(*keep, *[json_member(F.col(source), n).alias(f"_v_{n}") for n in names])
+    rounded = members.select(*keep, *[json_rounded(F.col(f"_v_{n}")).alias(f"_r_{n}") for n in names])
+    return rounded.select(*keep, *[int_in_range(F.col(f"_r_{n}")).alias(n) for n in names])
+
+
 def _counters_with_doc(staging: DataFrame) -> DataFrame:
-    doc = parse_document(F.col("scores"))
-    parsed = staging.select("anime_id", "load_date", doc.alias("_doc"))
-    values = {c: json_int(json_member(F.col("_doc"), c)) for c in COUNTERS}
+    parsed = staging.select("anime_id", "load_date", parse_document(F.col("scores")).alias("_doc"))
+    flagged = parsed.withColumn("_bad_json", F.col("_doc").isNull())
+    values = _integer_members(flagged, "_doc", COUNTERS, ["anime_id", "load_date", "_bad_json"])
     bad = F.filter(
-        F.array(*[F.when(values[c].isNull(), F.lit(c)) for c in COUNTERS]), lambda x: x.isNotNull()
+        F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in COUNTERS]), lambda x: x.isNotNull()
     )
-    return parsed.select(
-        "anime_id",
-        "load_date",
-        *[values[c].alias(c) for c in COUNTERS],
-        bad.alias("bad"),
-        F.col("_doc").isNull().alias("_bad_json"),
+    return evaluate_once(
+        values.select("anime_id", "load_date", *COUNTERS, bad.alias("bad"), "_bad_json")
     )
 
 
@@ -74,14 +85,17 @@ def parse_staged_counters(staging: DataFrame) -> DataFrame:
 
 
 def _staged_buckets(staging: DataFrame) -> DataFrame:
-    """Per staged row: the parsed document and its ``scores`` member as an array of VARIANT."""
+    """Per staged row: whether the text parsed, and its ``scores`` member as an array of VARIANT
+    (NULL when missing or not an array)."""
     doc = parse_document(F.col("scores"))
     parsed = staging.select("anime_id", "load_date", doc.alias("_doc"))
-    return parsed.select(
-        "anime_id",
-        "load_date",
-        F.col("_doc").isNull().alias("_bad_json"),
-        F.try_variant_get(F.col("_doc"), "$.scores", "array<variant>").alias("_buckets"),
+    return evaluate_once(
+        parsed.select(
+            "anime_id",
+            "load_date",
+            F.col("_doc").isNull().alias("_bad_json"),
+            F.try_variant_get(F.col("_doc"), "$.scores", "array<variant>").alias("_buckets"),
+        )
     )
 
 
@@ -91,13 +105,20 @@ def explode_staged_scores(staging: DataFrame) -> DataFrame:
     exploded = _staged_buckets(staging).select(
         "anime_id", "load_date", F.posexplode("_buckets").alias("pos", "_el")
     )
-    return exploded.select(
-        "anime_id",
-        "load_date",
-        F.col("pos").cast("int").alias("pos"),
-        json_int(json_member(F.col("_el"), "score")).alias("score"),
-        json_int(json_member(F.col("_el"), "votes")).alias("votes"),
-        json_double(json_member(F.col("_el"), "percentage")).alias("percentage"),
+    keep = ["anime_id", "load_date", "pos", "_el"]
+    ints = _integer_members(exploded, "_el", ["score", "votes"], keep)
+    with_pct = ints.select(
+        "anime_id", "load_date", "pos", "score", "votes", json_member(F.col("_el"), "percentage").alias("_p")
+    )
+    return evaluate_once(
+        with_pct.select(
+            "anime_id",
+            "load_date",
+            F.col("pos").cast("int").alias("pos"),
+            "score",
+            "votes",
+            json_double(F.col("_p")).alias("percentage"),
+        )
     )
 
 
@@ -117,15 +138,17 @@ def title_candidates(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()]),
         lambda x: x.isNotNull(),
     )
-    typed = staging.select(
-        *[
-            parse_iso_date(F.col(c)).alias(c) if c in ("aired_from", "aired_to")
-            else F.col(c).cast(TITLE_HISTORY[c].dataType).alias(c)
-            for c in TITLE_HISTORY.fieldNames()
-        ],
-        reasons.alias("_reasons"),
-        F.col("aired_from").alias("_aired_from_text"),
-        F.col("aired_to").alias("_aired_to_text"),
+    typed = evaluate_once(
+        staging.select(
+            *[
+                parse_iso_date(F.col(c)).alias(c) if c in ("aired_from", "aired_to")
+                else F.col(c).cast(TITLE_HISTORY[c].dataType).alias(c)
+                for c in TITLE_HISTORY.fieldNames()
+            ],
+            reasons.alias("_reasons"),
+            F.col("aired_from").alias("_aired_from_text"),
+            F.col("aired_to").alias("_aired_to_text"),
+        )
     )
     valid = typed.where(F.size("_reasons") == 0).select(*TITLE_HISTORY.fieldNames())
     quarantined = typed.where(F.size("_reasons") > 0).select(

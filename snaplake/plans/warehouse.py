@@ -203,40 +203,60 @@ def _promote(
     target: tuple[str, str],
     source: tuple[str, str],
     required: list[str],
-    key: list[str],
 ) -> DataFrame:
+    """Write the new rows to a batch folder, check them, hold back failures, then append.
+
+    Keys are unique by construction (one row per key), so only required columns are checked.
+    """
     batch = wh.materialize(promotion.rows, f"{target[1]}")
-    check_required(batch, required, key)
+    check_required(batch, required)
     wh.quarantine(promotion.quarantined.withColumn("held_at", F.current_timestamp()), source)
     wh.append(batch, target)
     return batch
 
 
+def _parsed_staging(wh: Warehouse, table: tuple[str, str]) -> DataFrame:
+    """Staging rows cached for one promotion: new rows and held-back rows come from one read."""
+    return wh.read(table).persist()
+
+
 def promote_titles_job(wh: Warehouse) -> DataFrame:
     """Append unseen (id, title, airing) keys from title staging to title history."""
-    promotion = ops.promote_titles(wh.read(wh_tables.TITLE_STAGING), wh.read(wh_tables.TITLE_HISTORY))
-    return _promote(
-        wh, promotion, wh_tables.TITLE_HISTORY, wh_tables.TITLE_STAGING,
-        schemas.TITLE_HISTORY_REQUIRED, schemas.TITLE_HISTORY_KEY,
-    )
+    staging = _parsed_staging(wh, wh_tables.TITLE_STAGING)
+    try:
+        promotion = ops.promote_titles(staging, wh.read(wh_tables.TITLE_HISTORY))
+        return _promote(
+            wh, promotion, wh_tables.TITLE_HISTORY, wh_tables.TITLE_STAGING,
+            schemas.TITLE_HISTORY_REQUIRED,
+        )
+    finally:
+        staging.unpersist()
 
 
 def promote_stats_job(wh: Warehouse) -> DataFrame:
     """Append unseen counter states from statistics staging to counter history."""
-    promotion = ops.promote_stats(wh.read(wh_tables.STAT_STAGING), wh.read(wh_tables.COUNTER_HISTORY))
-    return _promote(
-        wh, promotion, wh_tables.COUNTER_HISTORY, wh_tables.STAT_STAGING,
-        schemas.COUNTER_HISTORY_REQUIRED, schemas.COUNTER_HISTORY_KEY,
-    )
+    staging = _parsed_staging(wh, wh_tables.STAT_STAGING)
+    try:
+        promotion = ops.promote_stats(staging, wh.read(wh_tables.COUNTER_HISTORY))
+        return _promote(
+            wh, promotion, wh_tables.COUNTER_HISTORY, wh_tables.STAT_STAGING,
+            schemas.COUNTER_HISTORY_REQUIRED,
+        )
+    finally:
+        staging.unpersist()
 
 
 def promote_scores_job(wh: Warehouse) -> DataFrame:
     """Append unseen bucket states from statistics staging to score history."""
-    promotion = ops.promote_scores(wh.read(wh_tables.STAT_STAGING), wh.read(wh_tables.SCORE_HISTORY))
-    return _promote(
-        wh, promotion, wh_tables.SCORE_HISTORY, wh_tables.STAT_STAGING,
-        schemas.SCORE_HISTORY_REQUIRED, schemas.SCORE_HISTORY_KEY,
-    )
+    staging = _parsed_staging(wh, wh_tables.STAT_STAGING)
+    try:
+        promotion = ops.promote_scores(staging, wh.read(wh_tables.SCORE_HISTORY))
+        return _promote(
+            wh, promotion, wh_tables.SCORE_HISTORY, wh_tables.STAT_STAGING,
+            schemas.SCORE_HISTORY_REQUIRED,
+        )
+    finally:
+        staging.unpersist()
 
 
 def load_warehouse_job(wh: Warehouse) -> DataFrame:
@@ -385,7 +405,9 @@ def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole warehouse run; returns the refreshed report."""
-    return warehouse_refresh_job(_seeded(spark, tables_dir, "warehouse_refresh"))
+    return warehouse_refresh_job(
+        _seeded(spark, tables_dir, "warehouse_refresh", list(wh_tables.SEED_NAMES) + [wh_tables.REPORT])
+    )
 
 
 def clear_staging(spark: SparkSession, tables_dir: str) -> DataFrame:

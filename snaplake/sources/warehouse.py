@@ -97,11 +97,11 @@ class Warehouse:
                 self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(table))
 
     def seed(self, tables_dir: str, tables: list[tuple[str, str]] | None = None) -> None:
-        """Load staging and history tables from a folder of ``<name>.parquet`` tables; the other
-        tables are created empty."""
-        wanted = set(tables or SEED_NAMES)
-        for table in TABLES:
-            if table in wanted and table in SEED_NAMES:
+        """Load staging and history tables from a folder of ``<name>.parquet`` tables (all of
+        them by default; the report starts empty)."""
+        wanted = list(tables) if tables else list(TABLES)
+        for table in wanted:
+            if table in SEED_NAMES:
                 df = read_table(self.spark, tables_dir, SEED_NAMES[table])
             else:
                 df = self.spark.createDataFrame([], TABLES[table])
