@@ -14,6 +14,7 @@ CASES = [
     ("ingest_stats", ingest.ingest_stats, ingest.INGEST_STATS_SQL),
     ("write_raw_snapshot", ingest.write_raw_snapshot, ingest.WRITE_RAW_SNAPSHOT_SQL),
     ("stage_titles", ingest.stage_titles, ingest.STAGE_TITLES_SQL),
+    ("stage_stats", ingest.stage_stats, ingest.STAGE_STATS_SQL),
     ("lake_titles", lake.lake_titles, lake.LAKE_TITLES_SQL),
     ("lake_stats", lake.lake_stats, lake.LAKE_STATS_SQL),
     ("lake_scores", lake.lake_scores, lake.LAKE_SCORES_SQL),
