@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from snaplake import schemas
 from snaplake.operators import report as report_ops
 from snaplake.operators import warehouse as ops
-from snaplake.operators.history import check_required
 from snaplake.plans.report import stats_and_scores_sql
 from snaplake.session import new_work_dir
 from snaplake.sources import warehouse as wh_tables
@@ -208,8 +207,7 @@ def _promote(
 
     Keys are unique by construction (one row per key), so only required columns are checked.
     """
-    batch = wh.materialize(promotion.rows, f"{target[1]}")
-    check_required(batch, required)
+    batch = wh.materialize(promotion.rows, f"{target[1]}", required)
     wh.quarantine(promotion.quarantined.withColumn("held_at", F.current_timestamp()), source)
     wh.append(batch, target)
     return batch

@@ -17,10 +17,12 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snaplake import schemas
+from snaplake.operators.history import ConstraintViolation
 from snaplake.session import path_exists
 from snaplake.sources.tables import read_table
 
@@ -77,10 +79,23 @@ class Warehouse:
             writer = writer.option(key, value)
         writer.parquet(self.path(table))
 
-    def materialize(self, df: DataFrame, name: str) -> DataFrame:
-        """Write a batch to its own folder and read it back, cutting the lineage."""
+    def materialize(self, df: DataFrame, name: str, required: list[str] | None = None) -> DataFrame:
+        """Write a batch to its own folder and read it back, cutting the lineage.
+
+        With ``required``, NULLs in those columns are counted while the batch is written (no
+        extra pass) and :class:`ConstraintViolation` is raised before anyone uses the batch.
+        """
         path = f"{self.root.rstrip('/')}/_batches/{name}-{uuid.uuid4().hex[:12]}"
+        if required:
+            observation = Observation(f"nulls_{uuid.uuid4().hex[:8]}")
+            df = df.observe(
+                observation, *[F.count_if(F.col(c).isNull()).alias(c) for c in required]
+            )
         df.write.parquet(path)
+        if required:
+            nulls = {c: n for c, n in observation.get.items() if n}
+            if nulls:
+                raise ConstraintViolation(f"NULL in required columns: {nulls}")
         return self.spark.read.schema(df.schema).parquet(path)
 
     def quarantine(self, df: DataFrame, table: tuple[str, str]) -> None:

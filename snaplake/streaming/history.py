@@ -18,7 +18,7 @@ from snaplake import schemas
 from snaplake.functions.dates import utc_wall_clock
 from snaplake.functions.responses import STATUS_OK
 from snaplake.operators import warehouse as ops
-from snaplake.operators.history import check_required, insert_if_absent
+from snaplake.operators.history import insert_if_absent
 from snaplake.sources import warehouse as wh_tables
 from snaplake.sources.warehouse import Warehouse
 from snaplake.streaming.sources import drain, stream_folder, stream_table
@@ -32,8 +32,7 @@ def _append_batch(
     required: list[str],
     batch_id: int,
 ) -> None:
-    batch = wh.materialize(promotion.rows, f"{target[1]}-stream-{batch_id}")
-    check_required(batch, required)
+    batch = wh.materialize(promotion.rows, f"{target[1]}-stream-{batch_id}", required)
     wh.quarantine(promotion.quarantined.withColumn("batch_id", F.lit(batch_id)), source)
     wh.append(batch, target)
 
@@ -105,8 +104,7 @@ def _lookups_into_history(
 ) -> None:
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows = insert_if_absent(candidates(batch), wh.read(target), key)
-        stored = wh.materialize(rows, f"{target[1]}-lookups-{batch_id}")
-        check_required(stored, required)
+        stored = wh.materialize(rows, f"{target[1]}-lookups-{batch_id}", required)
         wh.append(stored, target)
 
     stream = stream_table(wh.spark, lookups_folder, "stat_lookups", max_files_per_trigger)

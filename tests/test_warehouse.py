@@ -71,3 +71,14 @@ def test_init_warehouse_registers_tables(spark):
     assert spark.catalog.tableExists("anime.anime_scores")
     comment = [r for r in spark.sql("DESCRIBE TABLE anime.anime_stats").collect() if r.col_name == "watching"][0]
     assert comment.comment.startswith("Number of users")
+
+
+def test_batch_with_null_in_required_column_is_refused(spark):
+    from snaplake.operators.history import ConstraintViolation
+
+    wh = Warehouse(spark, new_work_dir(spark, "test-required"))
+    wh.create()
+    bad = spark.createDataFrame([(1, None, False), (2, "B", True)], "id long, title string, airing boolean")
+    with pytest.raises(ConstraintViolation):
+        wh.materialize(bad, "all_anime", ["id", "title", "airing"])
+    assert wh.read(wh_tables.TITLE_HISTORY).count() == 0
