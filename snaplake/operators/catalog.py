@@ -63,6 +63,17 @@ def final_page_responses(pages: DataFrame) -> DataFrame:
     )
 
 
+def trim_elements(pages: DataFrame, fields: list[str]) -> DataFrame:
+    """Keep only the listed fields of each title element (those the element type has).
+
+    The array is rebuilt from per-field arrays (``data.mal_id``, ...), which Parquet nested-column
+    pruning reads without the other fields: long free text such as ``synopsis`` is neither read
+    nor shuffled by jobs that do not use it.
+    """
+    present = [f for f in fields if f in TITLE_ELEMENT.fieldNames()]
+    return pages.withColumn("data", F.arrays_zip(*[F.col(f"data.{f}") for f in present]))
+
+
 def page_elements(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per title element with its 0-based position; element fields as a struct ``e``."""
     keep = keep or ["snapshot_date", "page"]
@@ -76,7 +87,7 @@ def title_snapshot(pages: DataFrame, fields: list[str] = TITLE_FIELDS) -> TitleS
     aired_from and aired_to, values unchanged. An element whose ``aired`` is NULL is quarantined
     with its page and position rather than aborting the whole batch.
     """
-    elements = page_elements(final_page_responses(pages))
+    elements = page_elements(final_page_responses(trim_elements(pages, fields)))
     title_cols = select_fields(F.col("e"), TITLE_ELEMENT, fields, LIFTED)
     shaped = elements.select(
         "snapshot_date", "page", "pos", *title_cols, F.col("e.aired").isNull().alias("_bad")
@@ -222,7 +233,7 @@ def page_count_check(pages: DataFrame) -> DataFrame:
 
 def snapshot_keys(pages: DataFrame) -> DataFrame:
     """Distinct (snapshot_date, mal_id) of every element of the final page responses."""
-    elements = page_elements(final_page_responses(pages))
+    elements = page_elements(final_page_responses(trim_elements(pages, ["mal_id"])))
     return elements.select("snapshot_date", F.col("e.mal_id").alias("mal_id")).distinct()
 
 
