@@ -139,6 +139,19 @@ def latest_titles(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def consecutive_days(days: DataFrame, column: str = "snapshot_date") -> DataFrame:
+    """Pairs (d, p) of each distinct day and the day before it in the data, broadcast.
+
+    One row per calendar day present: a size bounded by the calendar, never by the data. Joining
+    per-title rows to it on the day alone would otherwise hash every row of a day into one task.
+    """
+    ordered = Window.orderBy(column)
+    pairs = days.select(
+        F.col(column).alias("d"), F.lag(column).over(ordered).alias("p")
+    ).where(F.col("p").isNotNull())
+    return F.broadcast(pairs)
+
+
 def catalog_adds_and_drops(snapshot: DataFrame) -> DataFrame:
     """Titles that joined or left the catalogue between consecutive snapshot days.
 
@@ -147,10 +160,7 @@ def catalog_adds_and_drops(snapshot: DataFrame) -> DataFrame:
     """
     present = snapshot.select("snapshot_date", "mal_id").distinct()
     days = present.select("snapshot_date").distinct()
-    pairs = days.select(
-        F.col("snapshot_date").alias("d"),
-        F.lag("snapshot_date").over(Window.orderBy("snapshot_date")).alias("p"),
-    ).where(F.col("p").isNotNull())
+    pairs = consecutive_days(days)
     on_d = present.join(pairs, present["snapshot_date"] == pairs["d"]).select("d", "p", "mal_id")
     on_p = present.join(pairs, present["snapshot_date"] == pairs["p"]).select("d", "p", "mal_id")
     seen = present.select(F.col("snapshot_date").alias("sd"), F.col("mal_id").alias("sid"))

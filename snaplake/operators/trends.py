@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from snaplake.functions.ordering import int_part, packed_order
+from snaplake.operators.catalog import consecutive_days
 
 
 def audience_growth(consolidated: DataFrame) -> DataFrame:
@@ -43,11 +44,7 @@ def status_transitions(snapshot: DataFrame) -> DataFrame:
     each day's status taken from the title's last record in that day's files."""
     last = packed_order(int_part(F.col("page")), int_part(F.col("pos")))
     per_day = snapshot.groupBy("snapshot_date", "mal_id").agg(F.max_by("status", last).alias("status"))
-    days = per_day.select("snapshot_date").distinct()
-    pairs = days.select(
-        F.col("snapshot_date").alias("d"),
-        F.lag("snapshot_date").over(Window.orderBy("snapshot_date")).alias("p"),
-    ).where(F.col("p").isNotNull())
+    pairs = consecutive_days(per_day.select("snapshot_date").distinct())
     now = per_day.join(pairs, per_day["snapshot_date"] == pairs["d"]).select(
         "d", "p", "mal_id", F.col("status").alias("status")
     )
