@@ -16,6 +16,29 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(total_cores: int, target_partition_mb: int = 128) -> dict[str, str]:
+    """Settings for a large cluster: enough shuffle partitions for every core several times over,
+    with adaptive execution coalescing small ones and splitting skewed ones at runtime.
+
+    ``total_cores`` is executors x cores per executor. Partitions start at three per core and are
+    coalesced towards ``target_partition_mb``; a partition five times the median (and above
+    256 MB) counts as skewed and is split.
+    """
+    partitions = max(200, 3 * total_cores)
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{target_partition_mb}m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": f"{target_partition_mb}m",
+        "spark.sql.parquet.filterPushdown": "true",
+        "spark.sql.optimizer.nestedSchemaPruning.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+    }
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "snaplake") -> SparkSession:
     """A local session with the settings the jobs expect (for development and tests)."""
     builder = (
