@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from snaplake.operators import backfill, catalog
-from snaplake.operators import report as report_ops
 from snaplake.operators.responses import stats_snapshot
 from snaplake.plans.catalog import TITLE_SNAPSHOT_SQL
 from snaplake.plans.fetch import INGEST_STATS_SQL
@@ -119,13 +118,3 @@ def report_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     backfill_histories_job(pages, lookups, wh)
     return refresh_report(wh)
 
-
-def report_from_raw_unstored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The same report computed without writing anything (for inspection and planning)."""
-    pages, lookups = _inputs(spark, tables_dir)
-    stats = stats_snapshot(lookups)
-    return report_ops.stats_and_scores(
-        backfill.backfill_scores(stats).rows,
-        backfill.backfill_titles(catalog.title_snapshot(pages).rows).rows,
-        backfill.backfill_counters(stats).rows,
-    )
