@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from snaplake.functions.responses import REJECTED
 from snaplake.operators import responses, sketches
+from snaplake.session import new_work_dir
 from snaplake.sources.tables import read_table
 
 _OUTCOME = "CASE WHEN http_status = 200 THEN 'ok' WHEN http_status = 429 THEN 'retry' ELSE 'rejected' END"
@@ -83,14 +86,23 @@ def _lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stat_lookups")
 
 
+def keep_rejected(triaged: DataFrame, path: str) -> DataFrame:
+    """Write the rejected responses to their own folder (so failures are reported, not dropped)
+    and return every triaged row."""
+    triaged.where(F.col("outcome") == REJECTED).write.mode("append").parquet(path)
+    return triaged
+
+
 def triage_page_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every page response sorted into ok, retry or rejected."""
-    return responses.triage_pages(_pages(spark, tables_dir))
+    """Every page response sorted into ok, retry or rejected; rejected ones also kept apart."""
+    triaged = responses.triage_pages(_pages(spark, tables_dir))
+    return keep_rejected(triaged, f"{new_work_dir(spark, 'triage_page_responses')}/rejected")
 
 
 def triage_lookup_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every lookup response sorted into ok, retry or rejected."""
-    return responses.triage_lookups(_lookups(spark, tables_dir))
+    """Every lookup response sorted into ok, retry or rejected; rejected ones also kept apart."""
+    triaged = responses.triage_lookups(_lookups(spark, tables_dir))
+    return keep_rejected(triaged, f"{new_work_dir(spark, 'triage_lookup_responses')}/rejected")
 
 
 def fetch_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -267,26 +267,14 @@ def load_warehouse_job(wh: Warehouse) -> DataFrame:
     )
 
 
-def report_writer_options() -> dict:
-    """Parquet options of the stored report: a bloom filter on the title for point lookups."""
-    return {"parquet.bloom.filter.enabled#anime_title": "true"}
-
-
 def refresh_report(wh: Warehouse, grain: str = "entity") -> DataFrame:
-    """Recompute the report from the history tables and replace the stored report.
-
-    The stored rows are range-partitioned and sorted by (anime_id, load_date), so Parquet
-    min/max statistics skip files and row groups for lookups by id and day.
-    """
+    """Recompute the report from the warehouse's history tables and replace the stored report
+    (clustered by anime_id and load_date, see :meth:`Warehouse.store_report`)."""
     fresh = report_ops.stats_and_scores(
         wh.read(wh_tables.SCORE_HISTORY), wh.read(wh_tables.TITLE_HISTORY),
         wh.read(wh_tables.COUNTER_HISTORY), grain,
     )
-    clustered = fresh.repartitionByRange("anime_id", "load_date").sortWithinPartitions(
-        "anime_id", "load_date"
-    )
-    wh.replace(clustered, wh_tables.REPORT, report_writer_options())
-    return wh.read(wh_tables.REPORT)
+    return wh.store_report(fresh)
 
 
 def clear_staging_job(wh: Warehouse) -> DataFrame:

@@ -42,6 +42,9 @@ COUNTER_HISTORY = (schemas.HISTORY_DB, schemas.COUNTER_HISTORY_TABLE)
 SCORE_HISTORY = (schemas.HISTORY_DB, schemas.SCORE_HISTORY_TABLE)
 REPORT = (schemas.HISTORY_DB, schemas.REPORT_TABLE)
 
+# Parquet options of the stored report: a bloom filter on the title for exact-title lookups.
+REPORT_WRITER_OPTIONS = {"parquet.bloom.filter.enabled#anime_title": "true"}
+
 # The input-folder table that seeds each warehouse table.
 SEED_NAMES = {
     TITLE_STAGING: "title_staging",
@@ -79,6 +82,20 @@ class Warehouse:
             writer = writer.option(key, value)
         writer.parquet(self.path(table))
 
+    def store_report(self, report: DataFrame) -> DataFrame:
+        """Replace the stored report with ``report``, clustered for point lookups.
+
+        Rows are range-partitioned and sorted by (anime_id, load_date), so Parquet min/max
+        statistics skip files and row groups for lookups by id and day; a bloom filter on
+        ``anime_title`` lets lookups by exact title skip row groups too. The stored report stays
+        as it is until the next call.
+        """
+        clustered = report.repartitionByRange("anime_id", "load_date").sortWithinPartitions(
+            "anime_id", "load_date"
+        )
+        self.replace(clustered, REPORT, REPORT_WRITER_OPTIONS)
+        return self.read(REPORT)
+
     def materialize(self, df: DataFrame, name: str, required: list[str] | None = None) -> DataFrame:
         """Write a batch to its own folder and read it back, cutting the lineage.
 

@@ -38,7 +38,7 @@ def test_plan_has_no_cartesian_product_or_python(spark, large_table_planning, jo
     assert "EvalPython" not in plan and "MapInPandas" not in plan and "PythonUDF" not in plan
 
 
-@pytest.mark.parametrize("job", [report.stats_and_scores, fetch.consolidate_lookups,
+@pytest.mark.parametrize("job", [report.stats_and_scores_daily, report.pivot_scores, fetch.consolidate_lookups,
                                  fetch.fetch_outcome_counts, fetch.triage_lookup_responses],
                          ids=lambda j: j.__name__)
 def test_aggregates_combine_map_side(spark, large_table_planning, job):
