@@ -12,7 +12,7 @@ from snaplake.plans.catalog import TITLE_SNAPSHOT_SQL
 from snaplake.plans.fetch import INGEST_STATS_SQL
 from snaplake.plans.report import stats_and_scores_sql
 from snaplake.plans.warehouse import refresh_report, sql_iso_date, sql_iso_date_ok
-from snaplake.session import new_work_dir
+from snaplake.session import new_work_dir, run_together
 from snaplake.sources import warehouse as wh_tables
 from snaplake.sources.tables import read_table
 from snaplake.sources.warehouse import Warehouse
@@ -57,19 +57,24 @@ class RebuiltHistories:
 
 def backfill_histories_job(pages: DataFrame, lookups: DataFrame, wh: Warehouse) -> RebuiltHistories:
     """Rebuild the three history tables of ``wh`` from raw responses (replacing them) and write
-    the held-back rows to quarantine. The statistics snapshot is read once for both tables."""
+    the held-back rows to quarantine. The statistics snapshot is read once for both of its
+    tables; the three rebuilds run as concurrent jobs."""
     titles = backfill.backfill_titles(catalog.title_snapshot(pages).rows)
     stats = stats_snapshot(lookups).persist()
-    try:
-        counters = backfill.backfill_counters(stats)
-        scores = backfill.backfill_scores(stats)
-        for built, table in (
-            (titles, wh_tables.TITLE_HISTORY),
-            (counters, wh_tables.COUNTER_HISTORY),
-            (scores, wh_tables.SCORE_HISTORY),
-        ):
+
+    def rebuild(built: backfill.Backfill, table: tuple[str, str]):
+        def run() -> None:
             wh.replace(built.rows, table)
             wh.quarantine(built.quarantined, table)
+
+        return run
+
+    try:
+        run_together(
+            rebuild(titles, wh_tables.TITLE_HISTORY),
+            rebuild(backfill.backfill_counters(stats), wh_tables.COUNTER_HISTORY),
+            rebuild(backfill.backfill_scores(stats), wh_tables.SCORE_HISTORY),
+        )
     finally:
         stats.unpersist()
     return RebuiltHistories(

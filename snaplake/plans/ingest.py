@@ -24,7 +24,7 @@ from snaplake.operators.responses import stats_snapshot
 from snaplake.plans.catalog import TITLE_SNAPSHOT_SQL
 from snaplake.plans.fetch import INGEST_STATS_SQL
 from snaplake.schemas import COUNTERS, STATS_SNAPSHOT, TITLE_SNAPSHOT, TITLE_STAGING
-from snaplake.session import new_work_dir
+from snaplake.session import new_work_dir, run_together
 from snaplake.sources import raw_json
 from snaplake.sources import warehouse as wh_tables
 from snaplake.sources.tables import read_table
@@ -75,15 +75,17 @@ def ingest_catalog_job(pages: DataFrame, raw_root: str, held_root: str) -> Inges
     empty array); other days stay. NULL-``aired`` elements go to ``held_root/quarantine`` and
     pages that never succeeded to ``held_root/rejected_pages``.
     """
+    quarantine = f"{held_root}/quarantine"
+    rejected = f"{held_root}/rejected_pages"
     snapshot = catalog.title_snapshot(pages).persist()
     try:
-        days = raw_json.write_raw_snapshot(snapshot.rows, raw_root, days=_days(pages))
-        quarantine = f"{held_root}/quarantine"
-        snapshot.quarantined.write.mode("append").parquet(quarantine)
+        days, _, _ = run_together(
+            lambda: raw_json.write_raw_snapshot(snapshot.rows, raw_root, days=_days(pages)),
+            lambda: snapshot.quarantined.write.mode("append").parquet(quarantine),
+            lambda: catalog.rejected_pages(pages).write.mode("append").parquet(rejected),
+        )
     finally:
         snapshot.unpersist()
-    rejected = f"{held_root}/rejected_pages"
-    catalog.rejected_pages(pages).write.mode("append").parquet(rejected)
     return IngestResult(days, quarantine, rejected)
 
 

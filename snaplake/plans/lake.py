@@ -18,7 +18,7 @@ from snaplake.operators.responses import stats_snapshot
 from snaplake.plans.catalog import TITLE_SNAPSHOT_SQL
 from snaplake.plans.fetch import INGEST_STATS_SQL
 from snaplake.schemas import RAW_TITLE_COLUMNS
-from snaplake.session import new_work_dir
+from snaplake.session import new_work_dir, run_together
 from snaplake.sources.lake import write_keyed_table
 from snaplake.sources.tables import read_table
 
@@ -76,7 +76,8 @@ def build_lake_job(
     """Load ``day`` into the three lake tables under ``lake_root``; rows handed to each write.
 
     ``run_time`` (UTC) defaults to the next day at 00:00; all three tables get its epoch
-    milliseconds as ``update_time``. A failed write raises.
+    milliseconds as ``update_time``. The three writes are independent and run as concurrent
+    jobs; a failed write raises after the others finished.
     """
     if run_time is None:
         run_time = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
@@ -85,23 +86,25 @@ def build_lake_job(
     titles = lake.stamp(catalog.title_snapshot(pages.where(the_day)).rows, F.col("snapshot_date"), millis)
     stats = stats_snapshot(lookups.where(the_day)).persist()
     try:
-        rows_titles = write_keyed_table(
-            titles.select(*lake_title_columns(), "page", "pos"),
-            f"{lake_root}/all_anime",
-            key=[lake.LAKE_KEY],
-            partition=lake.LAKE_PARTITION,
-            order=lake.file_order(),
-            operation="upsert",
-            mode="overwrite",
-            helper_columns=["page", "pos"],
-        )
-        rows_stats = write_keyed_table(
-            lake.lake_stats(stats, millis), f"{lake_root}/anime_stats", [lake.LAKE_KEY],
-            lake.LAKE_PARTITION, F.col(lake.LAKE_PRECOMBINE), operation="insert", mode="overwrite",
-        )
-        rows_scores = write_keyed_table(
-            lake.lake_scores(stats, millis), f"{lake_root}/anime_scores", [lake.LAKE_KEY],
-            lake.LAKE_PARTITION, F.col(lake.LAKE_PRECOMBINE), operation="insert", mode="overwrite",
+        rows_titles, rows_stats, rows_scores = run_together(
+            lambda: write_keyed_table(
+                titles.select(*lake_title_columns(), "page", "pos"),
+                f"{lake_root}/all_anime",
+                key=[lake.LAKE_KEY],
+                partition=lake.LAKE_PARTITION,
+                order=lake.file_order(),
+                operation="upsert",
+                mode="overwrite",
+                helper_columns=["page", "pos"],
+            ),
+            lambda: write_keyed_table(
+                lake.lake_stats(stats, millis), f"{lake_root}/anime_stats", [lake.LAKE_KEY],
+                lake.LAKE_PARTITION, F.col(lake.LAKE_PRECOMBINE), operation="insert", mode="overwrite",
+            ),
+            lambda: write_keyed_table(
+                lake.lake_scores(stats, millis), f"{lake_root}/anime_scores", [lake.LAKE_KEY],
+                lake.LAKE_PARTITION, F.col(lake.LAKE_PRECOMBINE), operation="insert", mode="overwrite",
+            ),
         )
     finally:
         stats.unpersist()

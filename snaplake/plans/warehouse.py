@@ -20,7 +20,7 @@ from snaplake import schemas
 from snaplake.operators import report as report_ops
 from snaplake.operators import warehouse as ops
 from snaplake.plans.report import stats_and_scores_sql
-from snaplake.session import new_work_dir
+from snaplake.session import new_work_dir, run_together
 from snaplake.sources import warehouse as wh_tables
 from snaplake.sources.tables import read_table
 from snaplake.sources.warehouse import Warehouse, register_catalog
@@ -200,15 +200,18 @@ def _promote(
     wh: Warehouse,
     promotion: ops.Promotion,
     target: tuple[str, str],
-    source: tuple[str, str],
     required: list[str],
 ) -> DataFrame:
-    """Write the new rows to a batch folder, check them, hold back failures, then append.
+    """Write the new rows to a batch folder (checking them) while failures are held back, then
+    append the batch.
 
     Keys are unique by construction (one row per key), so only required columns are checked.
     """
-    batch = wh.materialize(promotion.rows, f"{target[1]}", required)
-    wh.quarantine(promotion.quarantined.withColumn("held_at", F.current_timestamp()), source)
+    held = promotion.quarantined.withColumn("held_at", F.current_timestamp())
+    batch, _ = run_together(
+        lambda: wh.materialize(promotion.rows, f"{target[1]}", required),
+        lambda: wh.quarantine(held, target),
+    )
     wh.append(batch, target)
     return batch
 
@@ -224,8 +227,7 @@ def promote_titles_job(wh: Warehouse) -> DataFrame:
     try:
         promotion = ops.promote_titles(staging, wh.read(wh_tables.TITLE_HISTORY))
         return _promote(
-            wh, promotion, wh_tables.TITLE_HISTORY, wh_tables.TITLE_STAGING,
-            schemas.TITLE_HISTORY_REQUIRED,
+            wh, promotion, wh_tables.TITLE_HISTORY, schemas.TITLE_HISTORY_REQUIRED,
         )
     finally:
         staging.unpersist()
@@ -237,8 +239,7 @@ def promote_stats_job(wh: Warehouse) -> DataFrame:
     try:
         promotion = ops.promote_stats(staging, wh.read(wh_tables.COUNTER_HISTORY))
         return _promote(
-            wh, promotion, wh_tables.COUNTER_HISTORY, wh_tables.STAT_STAGING,
-            schemas.COUNTER_HISTORY_REQUIRED,
+            wh, promotion, wh_tables.COUNTER_HISTORY, schemas.COUNTER_HISTORY_REQUIRED,
         )
     finally:
         staging.unpersist()
@@ -250,8 +251,7 @@ def promote_scores_job(wh: Warehouse) -> DataFrame:
     try:
         promotion = ops.promote_scores(staging, wh.read(wh_tables.SCORE_HISTORY))
         return _promote(
-            wh, promotion, wh_tables.SCORE_HISTORY, wh_tables.STAT_STAGING,
-            schemas.SCORE_HISTORY_REQUIRED,
+            wh, promotion, wh_tables.SCORE_HISTORY, schemas.SCORE_HISTORY_REQUIRED,
         )
     finally:
         staging.unpersist()
@@ -287,10 +287,13 @@ def clear_staging_job(wh: Warehouse) -> DataFrame:
 
 
 def warehouse_refresh_job(wh: Warehouse) -> DataFrame:
-    """Promote titles, counters and buckets, rebuild the report, then empty title staging."""
-    promote_titles_job(wh)
-    promote_stats_job(wh)
-    promote_scores_job(wh)
+    """Promote titles, counters and buckets (independent tables, run as concurrent jobs), rebuild
+    the report, then empty title staging once every promotion succeeded."""
+    run_together(
+        lambda: promote_titles_job(wh),
+        lambda: promote_stats_job(wh),
+        lambda: promote_scores_job(wh),
+    )
     report = refresh_report(wh)
     clear_staging_job(wh)
     return report

@@ -1,8 +1,8 @@
 """The warehouse as folders of Parquet tables under one root.
 
 Layout: ``<root>/<namespace>/<table>/`` for the staging tables (``anime_stage``), the insert-only
-history tables and the stored report (``anime``), plus ``<root>/_quarantine/<table>/`` for held
-back rows and ``<root>/_batches/`` for materialized batches.
+history tables and the stored report (``anime``), plus ``<root>/_quarantine/<target table>/`` for
+rows held back from a table and ``<root>/_batches/`` for materialized batches.
 
 Writes follow three rules:
 
@@ -15,6 +15,7 @@ Writes follow three rules:
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,7 +24,7 @@ from pyspark.sql import types as T
 
 from snaplake import schemas
 from snaplake.operators.history import ConstraintViolation
-from snaplake.session import path_exists
+from snaplake.session import path_exists, run_together
 from snaplake.sources.tables import read_table
 
 TABLES: dict[tuple[str, str], T.StructType] = {
@@ -116,7 +117,10 @@ class Warehouse:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def quarantine(self, df: DataFrame, table: tuple[str, str]) -> None:
-        """Append rows held back from a table, with their reasons."""
+        """Append rows held back from ``table`` (the target they were meant for), with reasons.
+
+        One folder per target table, so concurrent promotions never append to the same folder.
+        """
         df.write.mode("append").parquet(f"{self.root.rstrip('/')}/_quarantine/{table[0]}.{table[1]}")
 
     def quarantined(self, table: tuple[str, str]) -> DataFrame:
@@ -132,12 +136,18 @@ class Warehouse:
         """Load staging and history tables from a folder of ``<name>.parquet`` tables (all of
         them by default; the report starts empty)."""
         wanted = list(tables) if tables else list(TABLES)
-        for table in wanted:
-            if table in SEED_NAMES:
-                df = read_table(self.spark, tables_dir, SEED_NAMES[table])
-            else:
-                df = self.spark.createDataFrame([], TABLES[table])
-            df.write.mode("overwrite").parquet(self.path(table))
+
+        def copy(table: tuple[str, str]) -> Callable[[], None]:
+            def run() -> None:
+                if table in SEED_NAMES:
+                    df = read_table(self.spark, tables_dir, SEED_NAMES[table])
+                else:
+                    df = self.spark.createDataFrame([], TABLES[table])
+                df.write.mode("overwrite").parquet(self.path(table))
+
+            return run
+
+        run_together(*[copy(t) for t in wanted])
 
     def _exists(self, table: tuple[str, str]) -> bool:
         return path_exists(self.spark, self.path(table))

@@ -28,12 +28,11 @@ def _append_batch(
     wh: Warehouse,
     promotion: ops.Promotion,
     target: tuple[str, str],
-    source: tuple[str, str],
     required: list[str],
     batch_id: int,
 ) -> None:
     batch = wh.materialize(promotion.rows, f"{target[1]}-stream-{batch_id}", required)
-    wh.quarantine(promotion.quarantined.withColumn("batch_id", F.lit(batch_id)), source)
+    wh.quarantine(promotion.quarantined.withColumn("batch_id", F.lit(batch_id)), target)
     wh.append(batch, target)
 
 
@@ -43,8 +42,7 @@ def promote_titles_on_arrival(wh: Warehouse, checkpoint: str, clear_staging: boo
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         promotion = ops.promote_titles(batch, wh.read(wh_tables.TITLE_HISTORY))
         _append_batch(
-            wh, promotion, wh_tables.TITLE_HISTORY, wh_tables.TITLE_STAGING,
-            schemas.TITLE_HISTORY_REQUIRED, batch_id,
+            wh, promotion, wh_tables.TITLE_HISTORY, schemas.TITLE_HISTORY_REQUIRED, batch_id,
         )
 
     stream = stream_folder(wh.spark, wh.path(wh_tables.TITLE_STAGING), schemas.TITLE_STAGING)
@@ -59,8 +57,7 @@ def promote_stats_on_arrival(wh: Warehouse, checkpoint: str) -> None:
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         promotion = ops.promote_stats(batch, wh.read(wh_tables.COUNTER_HISTORY))
         _append_batch(
-            wh, promotion, wh_tables.COUNTER_HISTORY, wh_tables.STAT_STAGING,
-            schemas.COUNTER_HISTORY_REQUIRED, batch_id,
+            wh, promotion, wh_tables.COUNTER_HISTORY, schemas.COUNTER_HISTORY_REQUIRED, batch_id,
         )
 
     stream = stream_folder(wh.spark, wh.path(wh_tables.STAT_STAGING), schemas.STAT_STAGING)

@@ -49,7 +49,7 @@ def test_quarantine_keeps_failed_staging_rows(spark):
     wh = Warehouse(spark, new_work_dir(spark, "test-quarantine"))
     wh.seed(root)
     warehouse.promote_titles_job(wh)
-    held = wh.quarantined(wh_tables.TITLE_STAGING)
+    held = wh.quarantined(wh_tables.TITLE_HISTORY)
     assert held.count() > 0
     assert held.where("size(reasons) = 0").count() == 0
 
