@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snaplake.operators.history import upsert_latest
-from snaplake.session import path_exists
+from snaplake.session import path_exists, remove_run_folder
 
 OPERATIONS = ("insert", "upsert")
 MODES = ("overwrite", "append")
@@ -80,6 +80,7 @@ def write_keyed_table(
         .partitionBy(partition)
         .parquet(path)
     )
+    remove_run_folder(spark, staging)
     return int(observation.get["rows"])
 
 
