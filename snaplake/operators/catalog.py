@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 from snaplake.functions.ordering import int_part, packed_order, ts_part
 from snaplake.functions.responses import STATUS_OK
 from snaplake.functions.urls import DEFAULT_PAGE_URL, request_url
-from snaplake.operators.nested import LIFTED, select_fields
+from snaplake.operators.nested import LIFTED, explode_positions, select_fields
 from snaplake.schemas import RAW_TITLE_COLUMNS, TITLE_ELEMENT, TITLE_FIELDS
 
 SNAPSHOT_KEY = ["snapshot_date", "page", "pos"]
@@ -76,8 +76,7 @@ def trim_elements(pages: DataFrame, fields: list[str]) -> DataFrame:
 
 def page_elements(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per title element with its 0-based position; element fields as a struct ``e``."""
-    keep = keep or ["snapshot_date", "page"]
-    return responses.select(*keep, F.posexplode("data").alias("pos", "e"))
+    return explode_positions(responses, "data", keep or ["snapshot_date", "page"], "e")
 
 
 def title_snapshot(pages: DataFrame, fields: list[str] = TITLE_FIELDS) -> TitleSnapshot:
@@ -187,6 +186,12 @@ def duplicate_catalog_entries(snapshot: DataFrame) -> DataFrame:
     return per_key.where("copies >= 2")
 
 
+def extract_keys(snapshot: DataFrame) -> DataFrame:
+    """The keys of a snapshot to look up: every row's mal_id with its file position, duplicates
+    kept (a title listed twice is looked up twice)."""
+    return snapshot.select("snapshot_date", "page", "pos", "mal_id")
+
+
 def first_n_keys(snapshot: DataFrame, day: Column, n: int = 100) -> DataFrame:
     """The first n keys of a day's snapshot in file order, duplicates kept, ranked 1..n.
 

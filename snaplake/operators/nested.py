@@ -73,3 +73,15 @@ def flatten_struct(
 def explode_positions(df: DataFrame, array: str, keep: list[str], element: str = "e") -> DataFrame:
     """One row per array element with its 0-based position ``pos``; NULL or empty arrays give none."""
     return df.select(*keep, F.posexplode(array).alias("pos", element))
+
+
+def parse_json_records(df: DataFrame, column: str, schema: T.StructType, keep: list[str] | None = None) -> DataFrame:
+    """Turn a column of JSON text records into typed columns (fields missing from a record are
+    NULL; text that does not parse gives a row of NULLs)."""
+    keep = keep or []
+    return df.select(*keep, F.from_json(F.col(column), schema).alias("_r")).select(*keep, "_r.*")
+
+
+def to_json_text(columns: list[str]) -> Column:
+    """The listed columns as one JSON object, NULL members written out as ``null``."""
+    return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})

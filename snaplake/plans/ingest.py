@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from snaplake.functions.json_values import INT_MAX, INT_MIN
 from snaplake.operators import catalog
+from snaplake.operators.nested import to_json_text
 from snaplake.operators.responses import stats_snapshot
 from snaplake.plans.catalog import TITLE_SNAPSHOT_SQL
 from snaplake.plans.fetch import INGEST_STATS_SQL
 from snaplake.schemas import COUNTERS, STATS_SNAPSHOT, TITLE_SNAPSHOT, TITLE_STAGING
 from snaplake.session import new_work_dir, run_together
-from snaplake.sources import raw_json
+from snaplake.sources import paged, raw_json
+from snaplake.sources.lookup import LOOKUP_SCHEMA, lookup_enrich, parse_lookup_responses
 from snaplake.sources import warehouse as wh_tables
 from snaplake.sources.tables import read_table
 from snaplake.sources.warehouse import Warehouse
@@ -122,10 +124,9 @@ def stage_titles_rows(snapshot_day: DataFrame, load_date: Column) -> DataFrame:
 
 def stage_stats_rows(stats_day: DataFrame, load_date: Column) -> DataFrame:
     """A day's statistics documents as JSON text of the whole data object (NULLs written)."""
-    document = F.struct(*[F.col(c) for c in COUNTERS], F.col("scores"))
     return stats_day.select(
         F.col("mal_id").alias("anime_id"),
-        F.to_json(document, {"ignoreNullFields": "false"}).alias("scores"),
+        to_json_text(COUNTERS + ["scores"]).alias("scores"),
         load_date.alias("load_date"),
     )
 
@@ -144,6 +145,61 @@ def stage_stats_job(wh: Warehouse, stats_day: DataFrame, load_date: Column) -> D
     return batch
 
 
+def ingest_catalog_from_api(
+    spark: SparkSession,
+    work_root: str,
+    day: dt.date,
+    transport: str = "http",
+    max_pages: int | None = None,
+    rate: float = 2.0,
+    partitions: int = 8,
+) -> IngestResult:
+    """The whole catalogue ingest: fetch every page (or the first ``max_pages``) through the paged
+    source, land the responses once, then build and land the day's title snapshot.
+
+    Responses go to ``work_root/responses/snapshot_date=...``; the snapshot to ``work_root/raw``.
+    """
+    paged.register(spark)
+    reader = (
+        spark.read.format("paged_catalog")
+        .option("transport", transport)
+        .option("snapshot_date", day.isoformat())
+        .option("rate", str(rate))
+        .option("partitions", str(partitions))
+    )
+    if max_pages is not None:
+        reader = reader.option("max_pages", str(max_pages))
+    responses = f"{work_root}/responses"
+    (
+        reader.load().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("snapshot_date").parquet(responses)
+    )
+    landed = spark.read.parquet(responses).where(F.col("snapshot_date") == F.lit(day))
+    pages = paged.parse_page_responses(landed.select(*[c for c in paged.RESPONSE_FIELDS]))
+    return ingest_catalog_job(pages, f"{work_root}/raw", work_root)
+
+
+def ingest_stats_from_api(
+    spark: SparkSession,
+    snapshot_root: str,
+    work_root: str,
+    day: dt.date,
+    transport: str = "http",
+    rate: float = 2.0,
+    partitions: int = 8,
+) -> IngestResult:
+    """The whole statistics ingest: look up every key of the day's landed title snapshot (no
+    sample), land the responses once, then land one document per successful lookup."""
+    snapshot = raw_json.read_snapshot_day(spark, snapshot_root, day)
+    fetched = lookup_enrich(
+        catalog.extract_keys(snapshot), transport=transport, rate=rate, partitions=partitions
+    )
+    responses = f"{work_root}/responses/snapshot_date={day.isoformat()}"
+    fetched.write.mode("overwrite").parquet(responses)
+    landed = spark.read.schema(LOOKUP_SCHEMA).parquet(responses)
+    return ingest_stats_job(parse_lookup_responses(landed, day), f"{work_root}/raw")
+
+
 # ---------------------------------------------------------------------------------------------
 # Entry points over a table folder.
 

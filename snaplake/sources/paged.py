@@ -34,6 +34,8 @@ RESPONSE_SCHEMA = (
     "snapshot_date date, page int, attempt int, http_status int, fetched_at timestamp, body string"
 )
 
+RESPONSE_FIELDS = ["snapshot_date", "page", "attempt", "http_status", "fetched_at", "body"]
+
 STATUS_OK = 200
 STATUS_RATE_LIMITED = 429
 

@@ -94,13 +94,16 @@ def snapshot_read_schema(schema: T.StructType = TITLE_SNAPSHOT) -> T.StructType:
 
 
 def read_raw_snapshot(
-    spark: SparkSession, root: str, schema: T.StructType = TITLE_SNAPSHOT
+    spark: SparkSession, root: str, schema: T.StructType = TITLE_SNAPSHOT, infer: bool = False
 ) -> DataFrame:
     """Read a landing folder into typed rows plus year, month, day from the folder names.
 
     A line holding one JSON array yields one row per element; ``[]`` yields none. Unknown fields
-    are ignored and missing fields read as NULL. The schema is never inferred.
+    are ignored and missing fields read as NULL. The schema is given, never inferred, unless
+    ``infer`` asks for a scan that infers it (an extra pass over the data; for exploration).
     """
+    if infer:
+        return spark.read.options(**JSON_OPTIONS).option("basePath", root).json(root)
     return (
         spark.read.schema(snapshot_read_schema(schema))
         .options(**JSON_OPTIONS)

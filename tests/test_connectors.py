@@ -106,3 +106,48 @@ def test_recorded_transport_repeats_last_answer():
     assert t.get("u", 1) == (429, None)
     assert t.get("u", 5) == (200, "{}")
     assert t.get("missing", 1).status == 404
+
+
+def test_catalog_and_stats_ingest_end_to_end(spark, recorded_pages):
+    import datetime as dt
+
+    from snaplake.plans import ingest
+    from snaplake.sources import raw_json
+
+    work = new_work_dir(spark, "test-api-ingest")
+    day = dt.date(2026, 4, 20)
+    result = ingest.ingest_catalog_from_api(
+        spark, f"{work}/catalog", day, transport=f"recorded:{recorded_pages}", rate=100000, partitions=2
+    )
+    assert [(r.relpath, r.rows) for r in result.days.collect()] == [("year=2026/month=4/day=20", 3)]
+    rejected = spark.read.parquet(result.rejected_path).collect()
+    assert [(r.page, r.last_status) for r in rejected] == [(3, 500)]
+    # made-up statistics answers for the three landed titles
+    doc = json.dumps({"data": {"watching": 1, "completed": 1, "on_hold": 1, "dropped": 1,
+                               "plan_to_watch": 1, "total": 5, "scores": []}})
+    rows = [(STATS_URL % 1, 1, 200, doc), (STATS_URL % 2, 1, 429, None), (STATS_URL % 2, 2, 200, doc),
+            (STATS_URL % 3, 1, 404, None)]
+    recorded = new_work_dir(spark, "test-api-stats")
+    spark.createDataFrame(rows, "url string, attempt int, http_status int, body string").write.parquet(recorded)
+    stats = ingest.ingest_stats_from_api(
+        spark, f"{work}/catalog/raw", f"{work}/stats", day, transport=f"recorded:{recorded}", rate=100000, partitions=2
+    )
+    assert [r.rows for r in stats.days.collect()] == [2]
+    from snaplake.schemas import STATS_SNAPSHOT
+
+    landed = raw_json.read_raw_snapshot(spark, f"{work}/stats/raw", STATS_SNAPSHOT)
+    assert sorted(r.mal_id for r in landed.collect()) == [1, 2]
+
+
+def test_inferred_read_finds_the_fields(spark, recorded_pages):
+    import datetime as dt
+
+    from snaplake.plans import ingest
+    from snaplake.sources import raw_json
+
+    work = new_work_dir(spark, "test-infer")
+    ingest.ingest_catalog_from_api(
+        spark, work, dt.date(2026, 4, 20), transport=f"recorded:{recorded_pages}", rate=100000
+    )
+    inferred = raw_json.read_raw_snapshot(spark, f"{work}/raw", infer=True)
+    assert {"mal_id", "title", "aired_from", "year", "month", "day"} <= set(inferred.columns)
