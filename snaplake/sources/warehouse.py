@@ -88,11 +88,16 @@ class Warehouse:
 
         Rows are range-partitioned and sorted by (anime_id, load_date), so Parquet min/max
         statistics skip files and row groups for lookups by id and day; a bloom filter on
-        ``anime_title`` lets lookups by exact title skip row groups too. The stored report stays
-        as it is until the next call.
+        ``anime_title`` lets lookups by exact title skip row groups too. A hash of the whole row
+        is the last range key, so one title with a huge fan-out is split over several partitions
+        instead of filling one. The stored report stays as it is until the next call.
         """
-        clustered = report.repartitionByRange("anime_id", "load_date").sortWithinPartitions(
-            "anime_id", "load_date"
+        row_hash = F.xxhash64(*[F.col(c) for c in report.columns]).alias("_row_hash")
+        clustered = (
+            report.withColumn("_row_hash", row_hash)
+            .repartitionByRange("anime_id", "load_date", "_row_hash")
+            .sortWithinPartitions("anime_id", "load_date")
+            .drop("_row_hash")
         )
         self.replace(clustered, REPORT, REPORT_WRITER_OPTIONS)
         return self.read(REPORT)

@@ -82,3 +82,22 @@ def test_batch_with_null_in_required_column_is_refused(spark):
     with pytest.raises(ConstraintViolation):
         wh.materialize(bad, "all_anime", ["id", "title", "airing"])
     assert wh.read(wh_tables.TITLE_HISTORY).count() == 0
+
+
+def test_stored_report_splits_a_hot_title_over_several_files(spark):
+    from pyspark.sql import functions as F
+
+    from snaplake import schemas
+
+    wh = Warehouse(spark, new_work_dir(spark, "test-hot-report"))
+    # one made-up title fanning out to many report rows on one day
+    hot = spark.range(20000).select(
+        F.lit(7).cast("long").alias("anime_id"),
+        F.concat(F.lit("t"), F.col("id").cast("string")).alias("anime_title"),
+        *[F.col("id").cast("int").alias(c) if c == "total" else F.lit(1).alias(c) for c in schemas.COUNTERS],
+        *[F.lit(None).cast("int").alias(str(k)) for k in range(1, 11)],
+        F.lit("2026-04-20").cast("date").alias("load_date"),
+    )
+    stored = wh.store_report(hot)
+    files = stored.select(F.input_file_name()).distinct().count()
+    assert stored.count() == 20000 and files > 1
