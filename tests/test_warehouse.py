@@ -98,6 +98,11 @@ def test_stored_report_splits_a_hot_title_over_several_files(spark):
         *[F.lit(None).cast("int").alias(str(k)) for k in range(1, 11)],
         F.lit("2026-04-20").cast("date").alias("load_date"),
     )
-    stored = wh.store_report(hot)
+    # partitions stay at their planned size, as they would with data far above the coalescing target
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stored = wh.store_report(hot)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     files = stored.select(F.input_file_name()).distinct().count()
     assert stored.count() == 20000 and files > 1
