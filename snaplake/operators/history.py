@@ -65,7 +65,9 @@ def upsert_latest(
     winners = batch.groupBy(partition, *key).agg(F.max_by(record, order).alias("_rec")).select("_rec.*")
     if stored is None:
         return winners.select(*cols)
-    touched = winners.select(partition).distinct()
+    # The partitions a batch touches are few (one per day loaded): broadcast them, so selecting
+    # the stored rows of those partitions never hashes a whole partition into one task.
+    touched = F.broadcast(winners.select(partition).distinct())
     kept = (
         stored.join(touched, partition, "left_semi")
         .join(winners.select(partition, *key), [partition, *key], "left_anti")

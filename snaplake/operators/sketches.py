@@ -53,12 +53,13 @@ def approx_total_quantiles(lookups: DataFrame) -> DataFrame:
 def frequent_lookup_keys(lookups: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Keys whose share of a day's lookup rows is at least ``min_share`` (exact counts).
 
-    Per-key and per-day counts are partial hash aggregates; the per-day totals are one row per
-    calendar day.
+    Per-key and per-day counts are partial hash aggregates. The per-day totals (one row per
+    calendar day, a bound independent of the data) are broadcast, so joining them on the day
+    alone never gathers a whole day's keys in one task.
     """
     per_key = lookups.groupBy("snapshot_date", "mal_id").agg(F.count(F.lit(1)).alias("rows"))
     per_day = lookups.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("day_rows"))
-    shares = per_key.join(per_day, "snapshot_date").select(
+    shares = per_key.join(F.broadcast(per_day), "snapshot_date").select(
         "snapshot_date", "mal_id", (F.col("rows") / F.col("day_rows")).alias("share")
     )
     return shares.where(F.col("share") >= F.lit(min_share))
