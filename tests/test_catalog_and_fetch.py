@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from snaplake.plans import catalog, fetch
 from tests.oracle import assert_same, data_dir, duck_rows

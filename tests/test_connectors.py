@@ -1,7 +1,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from snaplake.session import new_work_dir
 from snaplake.sources import lookup, paged

@@ -106,3 +106,15 @@ def test_stored_report_splits_a_hot_title_over_several_files(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     files = stored.select(F.input_file_name()).distinct().count()
     assert stored.count() == 20000 and files > 1
+
+
+def test_strict_promotion_refuses_a_batch_with_a_failing_row(spark):
+    from snaplake.operators.history import ConstraintViolation
+
+    root = data_dir("odd")
+    wh = Warehouse(spark, new_work_dir(spark, "test-strict"))
+    wh.seed(root, [wh_tables.TITLE_STAGING, wh_tables.TITLE_HISTORY])
+    before = wh.read(wh_tables.TITLE_HISTORY).count()
+    with pytest.raises(ConstraintViolation):
+        warehouse.promote_titles_job(wh, strict=True)
+    assert wh.read(wh_tables.TITLE_HISTORY).count() == before
