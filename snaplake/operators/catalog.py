@@ -138,40 +138,62 @@ def latest_titles(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def consecutive_days(days: DataFrame, column: str = "snapshot_date") -> DataFrame:
-    """Pairs (d, p) of each distinct day and the day before it in the data, broadcast.
+def day_neighbours(days: DataFrame, column: str = "snapshot_date") -> DataFrame:
+    """Each distinct day with the day before and the day after it in the data, broadcast.
 
-    One row per calendar day present: a size bounded by the calendar, never by the data. Joining
-    per-title rows to it on the day alone would otherwise hash every row of a day into one task.
+    One row per calendar day present: a size bounded by the calendar, never by the data, so
+    broadcasting it is safe and joining per-title rows to it never gathers a day in one task.
     """
     ordered = Window.orderBy(column)
-    pairs = days.select(
-        F.col(column).alias("d"), F.lag(column).over(ordered).alias("p")
-    ).where(F.col("p").isNotNull())
-    return F.broadcast(pairs)
+    neighbours = days.select(
+        F.col(column).alias("day"),
+        F.lag(column).over(ordered).alias("day_before"),
+        F.lead(column).over(ordered).alias("day_after"),
+    )
+    return F.broadcast(neighbours)
+
+
+def with_presence(per_day: DataFrame, key: str = "mal_id") -> DataFrame:
+    """Per-key rows (one per key and day) with the key's previous and next listed day and the
+    data's neighbouring days. The per-key window holds at most one row per calendar day."""
+    by_key = Window.partitionBy(key).orderBy("snapshot_date")
+    days = per_day.select("snapshot_date").distinct()
+    listed = per_day.select(
+        "*",
+        F.lag("snapshot_date").over(by_key).alias("listed_before"),
+        F.lead("snapshot_date").over(by_key).alias("listed_after"),
+    )
+    return listed.join(day_neighbours(days), listed["snapshot_date"] == F.col("day")).drop("day")
 
 
 def catalog_adds_and_drops(snapshot: DataFrame) -> DataFrame:
     """Titles that joined or left the catalogue between consecutive snapshot days.
 
-    The day pairs come from the distinct snapshot dates (one row per calendar day, tiny); the
-    titles are compared with anti-joins on (day, mal_id).
+    One pass: per title, its listed days in order. A title listed on day d but not on the data's
+    previous day p was added on d; a title listed on p but not on the next day d was dropped on d.
+    Each listed (day, title) emits its 'added' and 'dropped' rows from the same pass.
     """
-    present = snapshot.select("snapshot_date", "mal_id").distinct()
-    days = present.select("snapshot_date").distinct()
-    pairs = consecutive_days(days)
-    on_d = present.join(pairs, present["snapshot_date"] == pairs["d"]).select("d", "p", "mal_id")
-    on_p = present.join(pairs, present["snapshot_date"] == pairs["p"]).select("d", "p", "mal_id")
-    seen = present.select(F.col("snapshot_date").alias("sd"), F.col("mal_id").alias("sid"))
-    added = on_d.join(
-        seen, (F.col("p") == F.col("sd")) & (F.col("mal_id") == F.col("sid")), "left_anti"
-    ).withColumn("change", F.lit("added"))
-    dropped = on_p.join(
-        seen, (F.col("d") == F.col("sd")) & (F.col("mal_id") == F.col("sid")), "left_anti"
-    ).withColumn("change", F.lit("dropped"))
-    return added.unionByName(dropped).select(
-        F.col("d").alias("snapshot_date"), F.col("p").alias("previous_date"), "mal_id", "change"
+    present = with_presence(snapshot.select("snapshot_date", "mal_id").distinct())
+    added = F.when(
+        F.col("day_before").isNotNull() & ~F.col("listed_before").eqNullSafe(F.col("day_before")),
+        F.struct(
+            F.col("snapshot_date").alias("snapshot_date"),
+            F.col("day_before").alias("previous_date"),
+            F.lit("added").alias("change"),
+        ),
+    )
+    dropped = F.when(
+        F.col("day_after").isNotNull() & ~F.col("listed_after").eqNullSafe(F.col("day_after")),
+        F.struct(
+            F.col("day_after").alias("snapshot_date"),
+            F.col("snapshot_date").alias("previous_date"),
+            F.lit("dropped").alias("change"),
+        ),
+    )
+    changes = present.select("mal_id", F.explode(F.array(added, dropped)).alias("c")).where(
+        F.col("c").isNotNull()
     )
+    return changes.select("c.snapshot_date", "c.previous_date", "mal_id", "c.change")
 
 
 def duplicate_catalog_entries(snapshot: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from snaplake.functions.ordering import int_part, packed_order
-from snaplake.operators.catalog import consecutive_days
+from snaplake.operators.catalog import with_presence
 
 
 def audience_growth(consolidated: DataFrame) -> DataFrame:
@@ -41,18 +41,22 @@ def score_histogram_daily(consolidated: DataFrame) -> DataFrame:
 
 def status_transitions(snapshot: DataFrame) -> DataFrame:
     """Titles whose status differs between consecutive snapshot days (NULL counts as a value),
-    each day's status taken from the title's last record in that day's files."""
+    each day's status taken from the title's last record in that day's files.
+
+    One pass: per title, its listed days in order with the previous day's status; a row counts
+    when the previous listed day is the data's previous day and the status changed.
+    """
     last = packed_order(int_part(F.col("page")), int_part(F.col("pos")))
     per_day = snapshot.groupBy("snapshot_date", "mal_id").agg(F.max_by("status", last).alias("status"))
-    pairs = consecutive_days(per_day.select("snapshot_date").distinct())
-    now = per_day.join(pairs, per_day["snapshot_date"] == pairs["d"]).select(
-        "d", "p", "mal_id", F.col("status").alias("status")
+    by_title = Window.partitionBy("mal_id").orderBy("snapshot_date")
+    listed = with_presence(
+        per_day.withColumn("previous_status", F.lag("status").over(by_title))
     )
-    before = per_day.select(
-        F.col("snapshot_date").alias("p"), "mal_id", F.col("status").alias("previous_status")
+    moved = listed.where(
+        F.col("listed_before").isNotNull()
+        & (F.col("listed_before") == F.col("day_before"))
+        & ~F.col("status").eqNullSafe(F.col("previous_status"))
     )
-    moved = now.join(before, ["p", "mal_id"]).where(~F.col("status").eqNullSafe(F.col("previous_status")))
     return moved.select(
-        F.col("d").alias("snapshot_date"), F.col("p").alias("previous_date"), "mal_id",
-        "previous_status", "status",
+        "snapshot_date", F.col("day_before").alias("previous_date"), "mal_id", "previous_status", "status"
     )
