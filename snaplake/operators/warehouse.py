@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.dates import iso_date_ok, parse_iso_date
@@ -18,6 +18,7 @@ from snaplake.functions.evaluation import evaluate_once
 from snaplake.functions.json_values import (
     int_in_range,
     json_double,
+    json_int,
     json_member,
     json_rounded,
     parse_document,
@@ -206,35 +207,65 @@ def promote_scores(staging: DataFrame, history: DataFrame) -> Promotion:
     return Promotion(rows, bad_docs.unionByName(bad_elements))
 
 
+def _element_rules(element: Column) -> Column:
+    """Rule names an element of a bucket array breaks (score and votes by the integer rule,
+    percentage as any JSON number)."""
+    failures = [
+        F.when(json_int(json_member(element, m)).isNull(), F.lit(f"bad_value:{m}"))
+        for m in ("score", "votes")
+    ] + [F.when(json_double(json_member(element, "percentage")).isNull(), F.lit("bad_value:percentage"))]
+    return F.filter(F.array(*failures), lambda x: x.isNotNull())
+
+
 def constraint_report(title_staging: DataFrame, stat_staging: DataFrame) -> DataFrame:
     """Staging rows (elements for bucket members) that would break a history rule, counted per
-    target table and rule; rules without violations are left out."""
+    target table and rule; rules without violations are left out.
+
+    Each staged statistics document is parsed once: its counter failures, its document-level
+    failure and its elements' failures become one array of (target, rule) per row.
+    """
     _, title_bad = title_candidates(title_staging)
-    titles = title_bad.select(F.lit("all_anime").alias("target"), F.explode("reasons").alias("rule"))
-
-    counters = _counters_with_doc(stat_staging)
-    stats = counters.select(
-        F.lit("anime_stats").alias("target"),
-        F.explode(
-            F.when(F.col("_bad_json"), F.array(F.lit("bad_json")))
-            .otherwise(F.transform("bad", lambda c: F.concat(F.lit("bad_value:"), c)))
-        ).alias("rule"),
-    )
-
-    docs = _staged_buckets(stat_staging)
-    doc_rules = docs.where(F.col("_buckets").isNull()).select(
-        F.lit("anime_scores").alias("target"),
-        F.when(F.col("_bad_json"), F.lit("bad_json")).otherwise(F.lit("bad_scores")).alias("rule"),
-    )
-    elements = explode_staged_scores(stat_staging)
-    element_rules = elements.select(
-        F.lit("anime_scores").alias("target"),
-        F.explode(
-            F.filter(
-                F.array(*[F.when(F.col(m).isNull(), F.lit(f"bad_value:{m}")) for m in BUCKET_MEMBERS]),
-                lambda x: x.isNotNull(),
-            )
-        ).alias("rule"),
-    )
-    rules = titles.unionByName(stats).unionByName(doc_rules).unionByName(element_rules)
-    return rules.groupBy("target", "rule").agg(F.count(F.lit(1)).alias("violations"))
+    titles = title_bad.select(
+        F.explode(F.transform("reasons", lambda r: F.struct(F.lit("all_anime").alias("target"), r.alias("rule")))).alias("v")
+    )
+
+    parsed = stat_staging.select(
+        "anime_id", "load_date", parse_document(F.col("scores")).alias("_doc")
+    ).select(
+        "anime_id",
+        "load_date",
+        "_doc",
+        F.col("_doc").isNull().alias("_bad_json"),
+        F.try_variant_get(F.col("_doc"), "$.scores", "array<variant>").alias("_buckets"),
+    )
+    values = _integer_members(parsed, "_doc", COUNTERS, ["_bad_json", "_buckets"])
+
+    def tagged(target: str, rules):
+        return F.transform(rules, lambda r: F.struct(F.lit(target).alias("target"), r.alias("rule")))
+
+    counter_failures = F.filter(
+        F.array(*[F.when(F.col(c).isNull(), F.lit(f"bad_value:{c}")) for c in COUNTERS]),
+        lambda x: x.isNotNull(),
+    )
+    element_failures = F.flatten(F.transform("_buckets", _element_rules))
+    rules = F.when(
+        F.col("_bad_json"),
+        F.array(
+            F.struct(F.lit("anime_stats").alias("target"), F.lit("bad_json").alias("rule")),
+            F.struct(F.lit("anime_scores").alias("target"), F.lit("bad_json").alias("rule")),
+        ),
+    ).otherwise(
+        F.concat(
+            tagged("anime_stats", counter_failures),
+            F.when(
+                F.col("_buckets").isNull(),
+                F.array(F.struct(F.lit("anime_scores").alias("target"), F.lit("bad_scores").alias("rule"))),
+            ).otherwise(tagged("anime_scores", element_failures)),
+        )
+    )
+    stats = values.select(F.explode(rules).alias("v"))
+    return (
+        titles.unionByName(stats)
+        .groupBy(F.col("v.target").alias("target"), F.col("v.rule").alias("rule"))
+        .agg(F.count(F.lit(1)).alias("violations"))
+    )

@@ -69,3 +69,8 @@ def test_promotion_reads_only_history_keys_and_parses_once(spark, large_table_pl
     history_scan = [line for line in plan.splitlines() if "ReadSchema" in line and "watching" in line]
     assert history_scan and all("load_date" not in line for line in history_scan)
     assert plan.count("parseJson") == 1
+
+
+def test_constraint_report_parses_each_document_once(spark, large_table_planning):
+    plan = formatted_plan(warehouse.constraint_report(spark, data_dir("sf0.01")))
+    assert plan.count("parseJson") == 1
