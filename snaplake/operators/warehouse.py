@@ -8,7 +8,7 @@ are quarantined with a reason instead of aborting the whole batch.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,10 +39,34 @@ BUCKET_MEMBERS = ["score", "votes", "percentage"]
 
 @dataclass
 class Promotion:
-    """Rows a history table gains, and the staging rows (or elements) held back with a reason."""
+    """One promotion of staging into a history table.
 
-    rows: DataFrame
-    quarantined: DataFrame
+    ``checked`` holds every staging row (or bucket element) parsed and typed once, with a
+    ``reasons`` array that is empty when the row passes; ``rows`` (what the history table gains)
+    and ``quarantined`` (what is held back) are both derived from it, so a job can cache
+    ``checked`` and parse the staging once.
+    """
+
+    checked: DataFrame
+    history: DataFrame
+    key: list[str]
+    columns: list[str]
+    held: list[Column]
+
+    @property
+    def rows(self) -> DataFrame:
+        valid = self.checked.where(F.size("reasons") == 0).select(*self.columns)
+        return insert_if_absent(valid, self.history, self.key).select(*self.columns)
+
+    @property
+    def quarantined(self) -> DataFrame:
+        return self.checked.where(F.size("reasons") > 0).select(*self.held, "reasons")
+
+    def persist(self) -> Promotion:
+        return replace(self, checked=self.checked.persist())
+
+    def unpersist(self) -> None:
+        self.checked.unpersist()
 
 
 def parse_aired_dates(staging: DataFrame) -> DataFrame:
@@ -123,11 +147,9 @@ def explode_staged_scores(staging: DataFrame) -> DataFrame:
     )
 
 
-def title_candidates(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Staged titles typed for history, split into valid rows and quarantined rows.
-
-    A row fails when id, title or airing is NULL or an aired text fails the date rule.
-    """
+def _checked_titles(staging: DataFrame) -> DataFrame:
+    """Staged titles typed for history with the rules each breaks: NULL id, title or airing, or
+    aired text failing the date rule."""
     checks = {
         "not_null:id": F.col("id").isNull(),
         "not_null:title": F.col("title").isNull(),
@@ -139,72 +161,75 @@ def title_candidates(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()]),
         lambda x: x.isNotNull(),
     )
-    typed = evaluate_once(
+    return evaluate_once(
         staging.select(
             *[
                 parse_iso_date(F.col(c)).alias(c) if c in ("aired_from", "aired_to")
                 else F.col(c).cast(TITLE_HISTORY[c].dataType).alias(c)
                 for c in TITLE_HISTORY.fieldNames()
             ],
-            reasons.alias("_reasons"),
+            reasons.alias("reasons"),
             F.col("aired_from").alias("_aired_from_text"),
             F.col("aired_to").alias("_aired_to_text"),
         )
     )
-    valid = typed.where(F.size("_reasons") == 0).select(*TITLE_HISTORY.fieldNames())
-    quarantined = typed.where(F.size("_reasons") > 0).select(
-        "id", "title", "load_date", "airing",
-        F.col("_aired_from_text").alias("aired_from"), F.col("_aired_to_text").alias("aired_to"),
-        F.col("_reasons").alias("reasons"),
-    )
-    return valid, quarantined
 
 
 def promote_titles(staging: DataFrame, history: DataFrame) -> Promotion:
     """Staged titles whose (id, title, airing) is not in history, earliest staged row winning."""
-    valid, quarantined = title_candidates(staging)
-    rows = insert_if_absent(valid, history, TITLE_HISTORY_KEY).select(*TITLE_HISTORY.fieldNames())
-    return Promotion(rows, quarantined)
+    held = [
+        F.col("id"), F.col("title"), F.col("load_date"), F.col("airing"),
+        F.col("_aired_from_text").alias("aired_from"), F.col("_aired_to_text").alias("aired_to"),
+    ]
+    return Promotion(
+        _checked_titles(staging), history, TITLE_HISTORY_KEY, TITLE_HISTORY.fieldNames(), held
+    )
 
 
 def promote_stats(staging: DataFrame, history: DataFrame) -> Promotion:
     """Unseen counter states of staged documents; documents with a failed counter are held back."""
     parsed = _counters_with_doc(staging)
-    valid = parsed.where(F.size("bad") == 0).select(*COUNTER_HISTORY.fieldNames())
-    quarantined = parsed.where(F.size("bad") > 0).select(
-        "anime_id",
-        "load_date",
-        F.when(F.col("_bad_json"), F.array(F.lit("bad_json")))
-        .otherwise(F.transform("bad", lambda c: F.concat(F.lit("bad_value:"), c)))
-        .alias("reasons"),
+    checked = parsed.withColumn(
+        "reasons",
+        F.when(F.col("_bad_json"), F.array(F.lit("bad_json"))).otherwise(
+            F.transform("bad", lambda c: F.concat(F.lit("bad_value:"), c))
+        ),
     )
-    rows = insert_if_absent(valid, history, COUNTER_HISTORY_KEY).select(*COUNTER_HISTORY.fieldNames())
-    return Promotion(rows, quarantined)
+    held = [F.col("anime_id"), F.col("load_date")]
+    return Promotion(checked, history, COUNTER_HISTORY_KEY, COUNTER_HISTORY.fieldNames(), held)
 
 
 def promote_scores(staging: DataFrame, history: DataFrame) -> Promotion:
     """Unseen bucket states of staged documents.
 
-    Documents with NULL or unparseable text, or without a ``scores`` array, are held back whole;
-    elements with a failed member are held back one by one. Counter problems do not matter here.
+    Documents with NULL or unparseable text, or without a ``scores`` array, are held back whole
+    (one row with a NULL position); elements with a failed member are held back one by one;
+    an empty array gives nothing. Counter problems do not matter here.
     """
-    docs = _staged_buckets(staging)
-    bad_docs = docs.where(F.col("_buckets").isNull()).select(
-        "anime_id",
-        "load_date",
-        F.lit(None).cast("int").alias("pos"),
-        F.array(F.when(F.col("_bad_json"), F.lit("bad_json")).otherwise(F.lit("bad_scores"))).alias("reasons"),
+    docs = _staged_buckets(staging).select(
+        "anime_id", "load_date", "_bad_json", "_buckets",
+        F.posexplode_outer("_buckets").alias("pos", "_el"),
+    ).where(F.col("_buckets").isNull() | F.col("pos").isNotNull())
+    keep = ["anime_id", "load_date", "_bad_json", "_buckets", "pos", "_el"]
+    ints = _integer_members(docs, "_el", ["score", "votes"], keep)
+    values = ints.select(
+        *keep[:-1], "score", "votes", json_double(json_member(F.col("_el"), "percentage")).alias("percentage")
     )
-    elements = explode_staged_scores(staging)
-    reasons = F.filter(
+    member_failures = F.filter(
         F.array(*[F.when(F.col(m).isNull(), F.lit(f"bad_value:{m}")) for m in BUCKET_MEMBERS]),
         lambda x: x.isNotNull(),
     )
-    checked = elements.withColumn("reasons", reasons)
-    valid = checked.where(F.size("reasons") == 0).select(*SCORE_HISTORY.fieldNames())
-    bad_elements = checked.where(F.size("reasons") > 0).select("anime_id", "load_date", "pos", "reasons")
-    rows = insert_if_absent(valid, history, SCORE_HISTORY_KEY).select(*SCORE_HISTORY.fieldNames())
-    return Promotion(rows, bad_docs.unionByName(bad_elements))
+    reasons = F.when(F.col("_bad_json"), F.array(F.lit("bad_json"))).when(
+        F.col("_buckets").isNull(), F.array(F.lit("bad_scores"))
+    ).otherwise(member_failures)
+    checked = evaluate_once(
+        values.select(
+            "anime_id", "load_date", F.col("pos").cast("int").alias("pos"), "score", "votes",
+            "percentage", reasons.alias("reasons"),
+        )
+    )
+    held = [F.col("anime_id"), F.col("load_date"), F.col("pos")]
+    return Promotion(checked, history, SCORE_HISTORY_KEY, SCORE_HISTORY.fieldNames(), held)
 
 
 def _element_rules(element: Column) -> Column:
@@ -224,8 +249,7 @@ def constraint_report(title_staging: DataFrame, stat_staging: DataFrame) -> Data
     Each staged statistics document is parsed once: its counter failures, its document-level
     failure and its elements' failures become one array of (target, rule) per row.
     """
-    _, title_bad = title_candidates(title_staging)
-    titles = title_bad.select(
+    titles = _checked_titles(title_staging).select(
         F.explode(F.transform("reasons", lambda r: F.struct(F.lit("all_anime").alias("target"), r.alias("rule")))).alias("v")
     )
 

@@ -205,62 +205,43 @@ def _promote(
     strict: bool = False,
 ) -> DataFrame:
     """Write the new rows to a batch folder (checking them) while failures are held back, then
-    append the batch.
+    append the batch. The parsed staging is cached for the two writes, so it is parsed once.
 
     Keys are unique by construction (one row per key), so only required columns are checked.
     With ``strict`` a batch holding any failing staging row is refused whole before anything is
     written, as a database constraint would refuse the insert.
     """
-    if strict and not promotion.quarantined.isEmpty():
-        raise ConstraintViolation(f"staging rows fail the rules of {target[0]}.{target[1]}")
-    held = promotion.quarantined.withColumn("held_at", F.current_timestamp())
-    batch, _ = run_together(
-        lambda: wh.materialize(promotion.rows, f"{target[1]}", required),
-        lambda: wh.quarantine(held, target),
-    )
+    promotion = promotion.persist()
+    try:
+        if strict and not promotion.quarantined.isEmpty():
+            raise ConstraintViolation(f"staging rows fail the rules of {target[0]}.{target[1]}")
+        held = promotion.quarantined.withColumn("held_at", F.current_timestamp())
+        batch, _ = run_together(
+            lambda: wh.materialize(promotion.rows, f"{target[1]}", required),
+            lambda: wh.quarantine(held, target),
+        )
+    finally:
+        promotion.unpersist()
     wh.append(batch, target)
     return batch
 
 
-def _parsed_staging(wh: Warehouse, table: tuple[str, str]) -> DataFrame:
-    """Staging rows cached for one promotion: new rows and held-back rows come from one read."""
-    return wh.read(table).persist()
-
-
 def promote_titles_job(wh: Warehouse, strict: bool = False) -> DataFrame:
     """Append unseen (id, title, airing) keys from title staging to title history."""
-    staging = _parsed_staging(wh, wh_tables.TITLE_STAGING)
-    try:
-        promotion = ops.promote_titles(staging, wh.read(wh_tables.TITLE_HISTORY))
-        return _promote(
-            wh, promotion, wh_tables.TITLE_HISTORY, schemas.TITLE_HISTORY_REQUIRED, strict,
-        )
-    finally:
-        staging.unpersist()
+    promotion = ops.promote_titles(wh.read(wh_tables.TITLE_STAGING), wh.read(wh_tables.TITLE_HISTORY))
+    return _promote(wh, promotion, wh_tables.TITLE_HISTORY, schemas.TITLE_HISTORY_REQUIRED, strict)
 
 
 def promote_stats_job(wh: Warehouse, strict: bool = False) -> DataFrame:
     """Append unseen counter states from statistics staging to counter history."""
-    staging = _parsed_staging(wh, wh_tables.STAT_STAGING)
-    try:
-        promotion = ops.promote_stats(staging, wh.read(wh_tables.COUNTER_HISTORY))
-        return _promote(
-            wh, promotion, wh_tables.COUNTER_HISTORY, schemas.COUNTER_HISTORY_REQUIRED, strict,
-        )
-    finally:
-        staging.unpersist()
+    promotion = ops.promote_stats(wh.read(wh_tables.STAT_STAGING), wh.read(wh_tables.COUNTER_HISTORY))
+    return _promote(wh, promotion, wh_tables.COUNTER_HISTORY, schemas.COUNTER_HISTORY_REQUIRED, strict)
 
 
 def promote_scores_job(wh: Warehouse, strict: bool = False) -> DataFrame:
     """Append unseen bucket states from statistics staging to score history."""
-    staging = _parsed_staging(wh, wh_tables.STAT_STAGING)
-    try:
-        promotion = ops.promote_scores(staging, wh.read(wh_tables.SCORE_HISTORY))
-        return _promote(
-            wh, promotion, wh_tables.SCORE_HISTORY, schemas.SCORE_HISTORY_REQUIRED, strict,
-        )
-    finally:
-        staging.unpersist()
+    promotion = ops.promote_scores(wh.read(wh_tables.STAT_STAGING), wh.read(wh_tables.SCORE_HISTORY))
+    return _promote(wh, promotion, wh_tables.SCORE_HISTORY, schemas.SCORE_HISTORY_REQUIRED, strict)
 
 
 def load_warehouse_job(wh: Warehouse) -> DataFrame:

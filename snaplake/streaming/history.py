@@ -31,8 +31,12 @@ def _append_batch(
     required: list[str],
     batch_id: int,
 ) -> None:
-    batch = wh.materialize(promotion.rows, f"{target[1]}-stream-{batch_id}", required)
-    wh.quarantine(promotion.quarantined.withColumn("batch_id", F.lit(batch_id)), target)
+    promotion = promotion.persist()
+    try:
+        batch = wh.materialize(promotion.rows, f"{target[1]}-stream-{batch_id}", required)
+        wh.quarantine(promotion.quarantined.withColumn("batch_id", F.lit(batch_id)), target)
+    finally:
+        promotion.unpersist()
     wh.append(batch, target)
 
 
