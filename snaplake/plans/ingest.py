@@ -200,6 +200,28 @@ def ingest_stats_from_api(
     return ingest_stats_job(parse_lookup_responses(landed, day), f"{work_root}/raw")
 
 
+def resume_stats_ingest(
+    spark: SparkSession,
+    pending: DataFrame,
+    work_root: str,
+    day: dt.date,
+    transport: str = "http",
+    rate: float = 2.0,
+    partitions: int = 8,
+) -> IngestResult:
+    """Resume a stopped statistics ingest: look up only the ``pending`` keys of ``day`` (see
+    ``pending_lookups``), append their responses and successful documents to what the day
+    already landed; every other landed file stays as it is."""
+    keys = pending.where(F.col("snapshot_date") == F.lit(day)).select("mal_id")
+    fetched = lookup_enrich(keys, transport=transport, rate=rate, partitions=partitions)
+    responses = f"{work_root}/responses/snapshot_date={day.isoformat()}"
+    fetched.write.mode("append").parquet(responses)
+    landed = spark.read.schema(LOOKUP_SCHEMA).parquet(responses)
+    resumed = landed.join(keys.withColumnRenamed("mal_id", "key"), "key", "left_semi")
+    documents = stats_snapshot(parse_lookup_responses(resumed, day))
+    return IngestResult(raw_json.write_raw_snapshot(documents, f"{work_root}/raw", append=True))
+
+
 # ---------------------------------------------------------------------------------------------
 # Entry points over a table folder.
 

@@ -44,13 +44,15 @@ def write_raw_snapshot(
     root: str,
     date_col: str = "snapshot_date",
     days: list[dt.date] | None = None,
+    append: bool = False,
 ) -> DataFrame:
     """Land rows as JSON by day and return one report row per written day.
 
     ``days`` lists the days this write covers (default: the days present in ``df``). A listed day
     without rows is written as an empty JSON array, so a rerun that finds nothing still replaces
-    that day. Days not listed are left as they are. Per-day row counts are one small aggregate
-    over the cached input (one row per day).
+    that day. Days not listed are left as they are. With ``append`` the rows are added to the
+    days' existing files instead (a resumed run), and nothing is replaced. Per-day row counts are
+    one small aggregate over the cached input (one row per day).
     """
     spark = df.sparkSession
     rows = with_day_partitions(df, date_col).persist()
@@ -61,7 +63,7 @@ def write_raw_snapshot(
         }
         if counts:
             (
-                rows.write.mode("overwrite")
+                rows.write.mode("append" if append else "overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .option("ignoreNullFields", "false")
                 .options(**JSON_OPTIONS)
@@ -72,7 +74,7 @@ def write_raw_snapshot(
         rows.unpersist()
     written = sorted(set(counts) | set(days or []))
     for day in written:
-        if day not in counts:
+        if day not in counts and not append:
             write_empty_day(spark, root, day)
     report = [
         (d.year, d.month, d.day, day_relpath(d), int(counts.get(d, 0))) for d in written

@@ -150,3 +150,23 @@ def test_inferred_read_finds_the_fields(spark, recorded_pages):
     )
     inferred = raw_json.read_raw_snapshot(spark, f"{work}/raw", infer=True)
     assert {"mal_id", "title", "aired_from", "year", "month", "day"} <= set(inferred.columns)
+
+
+def test_resume_fetches_only_pending_keys_and_keeps_landed_files(spark, recorded_stats):
+    import datetime as dt
+
+    from snaplake.plans import ingest
+    from snaplake.schemas import STATS_SNAPSHOT
+    from snaplake.sources import raw_json
+
+    work = new_work_dir(spark, "test-resume")
+    day = dt.date(2026, 4, 20)
+    keys = spark.createDataFrame([(day, 1), (day, 2)], "snapshot_date date, mal_id long")
+    first = keys.where("mal_id = 1")
+    ingest.resume_stats_ingest(spark, first, work, day, transport=f"recorded:{recorded_stats}", rate=100000)
+    landed = raw_json.read_raw_snapshot(spark, f"{work}/raw", STATS_SNAPSHOT)
+    assert [r.mal_id for r in landed.collect()] == [1]
+    pending = keys.where("mal_id = 2")
+    ingest.resume_stats_ingest(spark, pending, work, day, transport=f"recorded:{recorded_stats}", rate=100000)
+    landed = raw_json.read_raw_snapshot(spark, f"{work}/raw", STATS_SNAPSHOT)
+    assert sorted(r.mal_id for r in landed.collect()) == [1, 2]
