@@ -53,6 +53,7 @@ def test_stage_stats_documents_parse_back(spark, folder):
 
 
 def _day_rows(spark, day, titles):
+    # made-up snapshot rows for the test
     rows = [(day, 1, i, 100 + i, t, "Finished Airing", None, None, None, False, None, None)
             for i, t in enumerate(titles)]
     return spark.createDataFrame(rows, TITLE_SNAPSHOT)

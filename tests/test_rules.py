@@ -100,6 +100,7 @@ D1, D2 = dt.datetime(2022, 10, 11, 8), dt.datetime(2022, 10, 12, 8)
 
 
 def _golden_tables(spark):
+    # made-up titles, counters and buckets for the test (two load days)
     titles = spark.createDataFrame(
         [(1, "Alpha", False), (2, "Beta", True), (2, "Beta", False), (3, "Gamma", False)],
         "id long, title string, airing boolean",
