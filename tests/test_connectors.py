@@ -56,6 +56,7 @@ def test_paged_source_page_cap(spark, recorded_pages):
 
 @pytest.fixture(scope="module")
 def recorded_stats(spark):
+    # made-up statistics responses for the test
     doc = json.dumps({"data": {"watching": 1, "completed": 2, "on_hold": 0, "dropped": 0,
                                "plan_to_watch": 1, "total": 4,
                                "scores": [{"score": 9, "votes": 1, "percentage": 100.0}]}})
