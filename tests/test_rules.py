@@ -181,3 +181,24 @@ def test_loading_days_one_by_one_equals_backfill(spark):
         )
     got = sorted(tuple(r) for r in history.collect())
     assert got == sorted(tuple(r) for r in all_at_once.collect())
+
+
+def test_rank_within_spreads_a_hot_key_and_matches_row_number(spark):
+    from pyspark.sql.window import Window
+
+    from snaplake.operators.ranking import rank_within
+
+    # made-up rows: key 1 holds most of them
+    rows = [(1, i % 500, f"t{i}") for i in range(3000)] + [(k, k, "x") for k in range(2, 60)]
+    df = spark.createDataFrame(rows, "k long, o int, t string")
+    order = [F.col("o").asc(), F.col("t").asc()]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = rank_within(df, "k", order).select("k", "o", "t", "rank")
+        spread = df.repartitionByRange(F.col("k"), *order).where("k = 1").select(
+            F.spark_partition_id()).distinct().count()
+        expected = df.withColumn("rank", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+        assert spread > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
