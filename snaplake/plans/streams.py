@@ -75,7 +75,7 @@ def stream_catalog_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream page responses into the raw title snapshot; the landed rows."""
     work = new_work_dir(spark, "stream_catalog_snapshot")
     ingest.catalog_snapshot_stream(
-        tables_dir, f"{work}/raw", f"{work}/quarantine", f"{work}/checkpoint", spark
+        spark, tables_dir, f"{work}/raw", f"{work}/quarantine", f"{work}/checkpoint"
     )
     return ingest.landed_snapshot(spark, f"{work}/raw")
 

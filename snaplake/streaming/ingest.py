@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.functions.responses import STATUS_OK, outcome_of
@@ -23,7 +23,7 @@ from snaplake.sources import raw_json
 from snaplake.streaming.sources import drain, stream_table
 
 
-def _landed_pages(spark, landing: str, days: list) -> DataFrame | None:
+def _landed_pages(spark: SparkSession, landing: str, days: list) -> DataFrame | None:
     if not days or not path_exists(spark, landing):
         return None
     landed = raw_json.read_raw_snapshot(spark, landing)
@@ -34,7 +34,12 @@ def _landed_pages(spark, landing: str, days: list) -> DataFrame | None:
 
 
 def catalog_snapshot_stream(
-    pages_folder: str, landing: str, quarantine: str, checkpoint: str, spark, max_files_per_trigger=None
+    spark: SparkSession,
+    pages_folder: str,
+    landing: str,
+    quarantine: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Land snapshot rows of arriving page responses under ``landing/year=/month=/day=``."""
 
@@ -62,7 +67,7 @@ def catalog_snapshot_stream(
     drain(stream, on_batch, checkpoint)
 
 
-def landed_snapshot(spark, landing: str) -> DataFrame:
+def landed_snapshot(spark: SparkSession, landing: str) -> DataFrame:
     """The rows landed by :func:`catalog_snapshot_stream`."""
     return raw_json.read_raw_snapshot(spark, landing).select(*TITLE_SNAPSHOT.fieldNames())
 
@@ -76,7 +81,13 @@ def _attempt_keys(df: DataFrame, source: str, key: str) -> DataFrame:
     )
 
 
-def fetch_outcome_stream(spark, tables_folder: str, state: str, checkpoint: str, max_files_per_trigger=None) -> None:
+def fetch_outcome_stream(
+    spark: SparkSession,
+    tables_folder: str,
+    state: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> None:
     """Keep per-key attempt counts of arriving page and lookup responses under ``state``."""
     pages = _attempt_keys(stream_table(spark, tables_folder, "catalog_pages", max_files_per_trigger), "pages", "page")
     lookups = _attempt_keys(stream_table(spark, tables_folder, "stat_lookups", max_files_per_trigger), "lookups", "mal_id")
@@ -96,7 +107,7 @@ def fetch_outcome_stream(spark, tables_folder: str, state: str, checkpoint: str,
     drain(pages.unionByName(lookups), on_batch, checkpoint)
 
 
-def outcome_summary(spark, state: str) -> DataFrame:
+def outcome_summary(spark: SparkSession, state: str) -> DataFrame:
     """Attempts and distinct keys per source, day and outcome from the per-key counts."""
     counts = spark.read.parquet(state)
     return counts.groupBy("source", "snapshot_date", "outcome").agg(
