@@ -101,3 +101,34 @@ def test_lake_upsert_replaces_stored_key_and_keeps_other_days(spark):
     assert got == {("2022/3/4", 1): "c", ("2022/3/4", 3): "y", ("2022/3/5", 2): "x"}
     write_keyed_table(again, path, ["mal_id"], "partition_path", F.col("update_time"), "insert", "overwrite")
     assert spark.read.parquet(path).count() == 2
+
+
+def test_raw_json_writes_nulls_explicitly(spark):
+    import glob
+
+    root = new_work_dir(spark, "test-nulls") + "/raw"
+    raw_json.write_raw_snapshot(_day_rows(spark, dt.date(2022, 3, 4), ["a"]), root)
+    local = root[len("file:"):] if root.startswith("file:") else root
+    text = "".join(open(p).read() for p in glob.glob(f"{local}/year=2022/month=3/day=4/*.json"))
+    assert '"rating":null' in text and '"aired_to":null' in text
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_catalog_holds_back_null_aired_and_reports_failed_pages(spark, folder):
+    from snaplake.plans.ingest import ingest_catalog_job
+    from snaplake.sources.tables import read_table
+    from tests.oracle import duck_rows
+
+    root = data_dir(folder)
+    work = new_work_dir(spark, "test-ingest-held")
+    result = ingest_catalog_job(read_table(spark, root, "catalog_pages"), f"{work}/raw", work)
+    _, held = duck_rows(root, """
+        SELECT count(*) FROM (
+          SELECT unnest(data) AS t FROM catalog_pages WHERE http_status = 200
+          QUALIFY row_number() OVER (PARTITION BY snapshot_date, page ORDER BY attempt, fetched_at) = 1
+        ) WHERE t.aired IS NULL""")
+    _, failed = duck_rows(root, """
+        SELECT count(*) FROM (SELECT snapshot_date, page FROM catalog_pages GROUP BY ALL
+                              HAVING NOT bool_or(http_status = 200))""")
+    assert spark.read.parquet(result.quarantine_path).count() == held[0][0]
+    assert spark.read.parquet(result.rejected_path).count() == failed[0][0]
