@@ -17,24 +17,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def rank_within(df: DataFrame, key: str, order: list[Column], name: str = "rank") -> DataFrame:
+def rank_within(
+    df: DataFrame, key: str | list[str], order: list[Column], name: str = "rank"
+) -> DataFrame:
     """``df`` with ``name`` = 1-based row number of each row within its key by ``order``.
 
     Rows equal in every ``order`` column get distinct, arbitrary consecutive numbers, as with
     ``row_number``.
     """
-    spread = df.repartitionByRange(F.col(key), *order).withColumn("_part", F.spark_partition_id())
+    keys = [key] if isinstance(key, str) else list(key)
+    spread = df.repartitionByRange(*[F.col(k) for k in keys], *order).withColumn(
+        "_part", F.spark_partition_id()
+    )
     local = spread.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(key, "_part").orderBy(*order))
+        "_local", F.row_number().over(Window.partitionBy(*keys, "_part").orderBy(*order))
     )
-    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        spread.groupBy(key, "_part")
+        spread.groupBy(*keys, "_part")
         .agg(F.count(F.lit(1)).alias("_rows"))
         .withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
         .drop("_rows")
     )
-    ranked = local.join(offsets, [key, "_part"])
+    ranked = local.join(offsets, [*keys, "_part"])
     return ranked.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop(
         "_part", "_local", "_offset"
     )
+
+
+def with_previous(
+    df: DataFrame, key: str | list[str], order: list[Column], columns: list[str]
+) -> DataFrame:
+    """``df`` with ``previous_<c>`` for each of ``columns``: the value of the row before it in
+    its key by ``order`` (NULL for a key's first row).
+
+    A distributed ``lag``: rows are ranked within the key (see :func:`rank_within`) and each
+    rank is joined to the rank before it, a one-to-one equi-join on (key, rank) that spreads a
+    hot key over many tasks.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    ranked = rank_within(df, keys, order, "_rank")
+    previous = ranked.select(
+        *keys,
+        (F.col("_rank") + F.lit(1)).alias("_rank"),
+        *[F.col(c).alias(f"previous_{c}") for c in columns],
+    )
+    return ranked.join(previous, [*keys, "_rank"], "left").drop("_rank")

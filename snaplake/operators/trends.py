@@ -12,6 +12,7 @@ from pyspark.sql.window import Window
 
 from snaplake.functions.ordering import int_part, packed_order
 from snaplake.operators.catalog import with_presence
+from snaplake.operators.ranking import with_previous
 
 
 def audience_growth(consolidated: DataFrame) -> DataFrame:
@@ -60,3 +61,17 @@ def status_transitions(snapshot: DataFrame) -> DataFrame:
     return moved.select(
         "snapshot_date", F.col("day_before").alias("previous_date"), "mal_id", "previous_status", "status"
     )
+
+
+def score_history_gaps(score_history: DataFrame) -> DataFrame:
+    """Bucket states whose votes are lower than the bucket's previous state (by load_date, then
+    votes), with both states: a retracted or corrupted vote count.
+
+    The previous state comes from a distributed lag, so a title with a huge history is spread.
+    """
+    order = [F.col("load_date").asc_nulls_last(), F.col("votes").asc(), F.col("percentage").asc()]
+    states = score_history.select("anime_id", "score", "votes", "percentage", "load_date")
+    paired = with_previous(states, ["anime_id", "score"], order, ["votes", "load_date"])
+    return paired.where(F.col("votes") < F.col("previous_votes")).select(
+        "anime_id", "score", "previous_load_date", "previous_votes", "load_date", "votes"
+    )

@@ -41,6 +41,20 @@ JOIN per_day o ON o.snapshot_date = days.p AND o.mal_id = n.mal_id
 WHERE n.status IS DISTINCT FROM o.status"""
 
 
+SCORE_HISTORY_GAPS_SQL = """
+SELECT anime_id, score, previous_load_date, previous_votes, load_date, votes FROM (
+  SELECT anime_id, score, votes, load_date,
+         lag(votes) OVER w AS previous_votes, lag(load_date) OVER w AS previous_load_date
+  FROM score_history
+  WINDOW w AS (PARTITION BY anime_id, score ORDER BY load_date ASC NULLS LAST, votes, percentage)
+) WHERE votes < previous_votes"""
+
+
+def score_history_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bucket states whose votes fell below the bucket's previous state."""
+    return trends.score_history_gaps(read_table(spark, tables_dir, "score_history"))
+
+
 def audience_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day-over-day change of each title's total audience."""
     return trends.audience_growth(consolidate_lookups(read_table(spark, tables_dir, "stat_lookups")))

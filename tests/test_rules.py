@@ -202,3 +202,18 @@ def test_rank_within_spreads_a_hot_key_and_matches_row_number(spark):
         assert spread > 1
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_distributed_previous_matches_lag_on_a_hot_key(spark):
+    from pyspark.sql.window import Window
+
+    from snaplake.operators.ranking import with_previous
+
+    # made-up rows: key (1, 1) holds most of them
+    rows = [(1, 1, i, i * 7 % 13) for i in range(2000)] + [(k, 2, k, k) for k in range(2, 50)]
+    df = spark.createDataFrame(rows, "a long, b int, o int, v int")
+    order = [F.col("o").asc()]
+    got = with_previous(df, ["a", "b"], order, ["v"]).select("a", "b", "o", "v", "previous_v")
+    w = Window.partitionBy("a", "b").orderBy(*order)
+    expected = df.withColumn("previous_v", F.lag("v").over(w))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))

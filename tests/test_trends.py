@@ -7,6 +7,7 @@ CASES = [
     ("audience_growth", trends.audience_growth, trends.AUDIENCE_GROWTH_SQL),
     ("score_histogram_daily", trends.score_histogram_daily, trends.SCORE_HISTOGRAM_DAILY_SQL),
     ("status_transitions", trends.status_transitions, trends.STATUS_TRANSITIONS_SQL),
+    ("score_history_gaps", trends.score_history_gaps, trends.SCORE_HISTORY_GAPS_SQL),
 ]
 
 
