@@ -186,15 +186,20 @@ def promote_titles(staging: DataFrame, history: DataFrame) -> Promotion:
     )
 
 
+def _missing_key() -> Column:
+    """['not_null:anime_id'] for a staged document without a key, else an empty array."""
+    return F.when(F.col("anime_id").isNull(), F.array(F.lit("not_null:anime_id"))).otherwise(
+        F.array().cast("array<string>")
+    )
+
+
 def promote_stats(staging: DataFrame, history: DataFrame) -> Promotion:
     """Unseen counter states of staged documents; documents with a failed counter are held back."""
     parsed = _counters_with_doc(staging)
-    checked = parsed.withColumn(
-        "reasons",
-        F.when(F.col("_bad_json"), F.array(F.lit("bad_json"))).otherwise(
-            F.transform("bad", lambda c: F.concat(F.lit("bad_value:"), c))
-        ),
+    value_reasons = F.when(F.col("_bad_json"), F.array(F.lit("bad_json"))).otherwise(
+        F.transform("bad", lambda c: F.concat(F.lit("bad_value:"), c))
     )
+    checked = parsed.withColumn("reasons", F.concat(_missing_key(), value_reasons))
     held = [F.col("anime_id"), F.col("load_date")]
     return Promotion(checked, history, COUNTER_HISTORY_KEY, COUNTER_HISTORY.fieldNames(), held)
 
@@ -219,9 +224,12 @@ def promote_scores(staging: DataFrame, history: DataFrame) -> Promotion:
         F.array(*[F.when(F.col(m).isNull(), F.lit(f"bad_value:{m}")) for m in BUCKET_MEMBERS]),
         lambda x: x.isNotNull(),
     )
-    reasons = F.when(F.col("_bad_json"), F.array(F.lit("bad_json"))).when(
-        F.col("_buckets").isNull(), F.array(F.lit("bad_scores"))
-    ).otherwise(member_failures)
+    reasons = F.concat(
+        _missing_key(),
+        F.when(F.col("_bad_json"), F.array(F.lit("bad_json")))
+        .when(F.col("_buckets").isNull(), F.array(F.lit("bad_scores")))
+        .otherwise(member_failures),
+    )
     checked = evaluate_once(
         values.select(
             "anime_id", "load_date", F.col("pos").cast("int").alias("pos"), "score", "votes",

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from snaplake.plans import report, warehouse
@@ -118,3 +120,19 @@ def test_strict_promotion_refuses_a_batch_with_a_failing_row(spark):
     with pytest.raises(ConstraintViolation):
         warehouse.promote_titles_job(wh, strict=True)
     assert wh.read(wh_tables.TITLE_HISTORY).count() == before
+
+
+def test_staged_document_without_key_is_held_back(spark):
+    from snaplake import schemas
+    from snaplake.operators import warehouse as ops
+
+    # made-up staged statistics documents for the test
+    doc = '{"watching": 1, "completed": 2, "on_hold": 0, "dropped": 0, "plan_to_watch": 1, "total": 4, "scores": [{"score": 9, "votes": 1, "percentage": 100.0}]}'
+    staging = spark.createDataFrame(
+        [(None, doc, dt.datetime(2026, 4, 29)), (5, doc, dt.datetime(2026, 4, 29))], schemas.STAT_STAGING
+    )
+    for promote, history in ((ops.promote_stats, schemas.COUNTER_HISTORY), (ops.promote_scores, schemas.SCORE_HISTORY)):
+        promotion = promote(staging, spark.createDataFrame([], history))
+        assert [r.anime_id for r in promotion.rows.collect()] == [5]
+        held = promotion.quarantined.collect()
+        assert len(held) == 1 and "not_null:anime_id" in held[0].reasons
