@@ -291,20 +291,22 @@ def lookup_report(
 ) -> DataFrame:
     """Stored report rows for (anime_id, day), or for an exact title.
 
-    Defaults: the smallest anime_id in the report and its load_date. Filters on the stored
-    columns reach the Parquet scan (min/max and bloom-filter skipping).
+    Defaults: the smallest anime_id in the report and its load_date, looked up first so that
+    every lookup is a literal filter that reaches the Parquet scan (min/max and bloom-filter
+    skipping of row groups).
     """
     stored = wh.read(wh_tables.REPORT)
     if title is not None:
         return stored.where(F.col("anime_title") == F.lit(title))
     if anime_id is None:
-        first = stored.select(F.min("anime_id")).scalar()
-        anime_id_col = first
-        day_col = stored.where(F.col("anime_id") == first).select(F.min("load_date")).scalar()
-    else:
-        anime_id_col = F.lit(anime_id).cast("long")
-        day_col = F.lit(day).cast("date")
-    return stored.where((F.col("anime_id") == anime_id_col) & (F.col("load_date") == day_col))
+        first = stored.groupBy().agg(F.min("anime_id").alias("a")).first().a
+        if first is None:
+            return stored.limit(0)
+        anime_id = first
+        day = stored.where(F.col("anime_id") == F.lit(first)).agg(F.min("load_date")).first()[0]
+    return stored.where(
+        (F.col("anime_id") == F.lit(anime_id).cast("long")) & (F.col("load_date") == F.lit(day).cast("date"))
+    )
 
 
 def init_warehouse_job(wh: Warehouse, reset: bool = False, register: bool = True) -> DataFrame:

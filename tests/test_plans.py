@@ -74,3 +74,17 @@ def test_promotion_reads_only_history_keys_and_parses_once(spark, large_table_pl
 def test_constraint_report_parses_each_document_once(spark, large_table_planning):
     plan = formatted_plan(warehouse.constraint_report(spark, data_dir("sf0.01")))
     assert plan.count("parseJson") == 1
+
+
+def test_report_lookups_push_their_filters_to_the_scan(spark):
+    from snaplake.session import new_work_dir
+    from snaplake.sources import warehouse as wh_tables
+    from snaplake.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, new_work_dir(spark, "test-lookup-pushdown"))
+    wh.seed(data_dir("sf0.01"), [wh_tables.TITLE_HISTORY, wh_tables.COUNTER_HISTORY, wh_tables.SCORE_HISTORY])
+    warehouse.refresh_report(wh)
+    by_id = formatted_plan(warehouse.lookup_report(wh))
+    by_title = formatted_plan(warehouse.lookup_report(wh, title="x"))
+    assert "PushedFilters: [IsNotNull(anime_id), IsNotNull(load_date), EqualTo(anime_id," in by_id
+    assert "EqualTo(anime_title,x)" in by_title
