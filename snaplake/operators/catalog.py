@@ -106,10 +106,14 @@ def rejected_pages(pages: DataFrame) -> DataFrame:
 
 
 def day_of(df: DataFrame, day=None, column: str = "snapshot_date") -> Column:
-    """The given day as a literal, or the latest value of ``column`` as a scalar subquery."""
-    if day is not None:
-        return F.lit(day).cast("date")
-    return df.select(F.max(column)).scalar()
+    """The given day, or the latest value of ``column``, as a date literal.
+
+    A literal (rather than a subquery) lets a filter on the day prune Parquet row groups and pass
+    below windows partitioned by the day.
+    """
+    if day is None:
+        day = df.agg(F.max(column)).first()[0]
+    return F.lit(day).cast("date")
 
 
 def latest_titles(snapshot: DataFrame) -> DataFrame:
