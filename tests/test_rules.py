@@ -217,3 +217,19 @@ def test_distributed_previous_matches_lag_on_a_hot_key(spark):
     w = Window.partitionBy("a", "b").orderBy(*order)
     expected = df.withColumn("previous_v", F.lag("v").over(w))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.integers(min_value=1, max_value=17), st.integers(min_value=0, max_value=10**6))
+def test_report_ignores_input_partitioning(spark, partitions, seed):
+    root = data_dir("odd")
+    scores = spark.read.parquet(f"{root}/score_history.parquet")
+    titles = spark.read.parquet(f"{root}/title_history.parquet")
+    counters = spark.read.parquet(f"{root}/counter_history.parquet")
+
+    def shuffled(df):
+        return df.withColumn("_r", F.rand(seed)).repartition(partitions, "_r").drop("_r")
+
+    base = sorted(map(tuple, report.stats_and_scores(scores, titles, counters).collect()), key=str)
+    again = report.stats_and_scores(shuffled(scores), shuffled(titles), shuffled(counters))
+    assert sorted(map(tuple, again.collect()), key=str) == base
