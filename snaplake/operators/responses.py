@@ -99,6 +99,18 @@ def late_fetch_report(pages: DataFrame, lookups: DataFrame) -> DataFrame:
     )
 
 
+def ok_documents(lookups: DataFrame) -> DataFrame:
+    """Every successful lookup's document as columns, copies included (for rules such as "first
+    fetched" that copies cannot change; no shuffle, and unused columns are pruned at the scan)."""
+    return lookups.where(F.col("http_status") == STATUS_OK).select(
+        "snapshot_date",
+        "mal_id",
+        "fetched_at",
+        *[F.col(f"data.{c}").alias(c) for c in COUNTERS],
+        F.col("data.scores").alias("scores"),
+    )
+
+
 def stats_snapshot(lookups: DataFrame) -> DataFrame:
     """The daily raw statistics snapshot: one document per successful lookup.
 
@@ -106,13 +118,7 @@ def stats_snapshot(lookups: DataFrame) -> DataFrame:
     collapse before the shuffle); repeated successes of a key are all kept.
     """
     ok = lookups.where(F.col("http_status") == STATUS_OK).dropDuplicates()
-    return ok.select(
-        "snapshot_date",
-        "mal_id",
-        "fetched_at",
-        *[F.col(f"data.{c}").alias(c) for c in COUNTERS],
-        F.col("data.scores").alias("scores"),
-    )
+    return ok_documents(ok)
 
 
 def flatten_lookups(lookups: DataFrame) -> DataFrame:

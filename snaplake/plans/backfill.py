@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from snaplake.operators import backfill, catalog
-from snaplake.operators.responses import stats_snapshot
+from snaplake.operators.responses import ok_documents
 from snaplake.plans.catalog import TITLE_SNAPSHOT_SQL
 from snaplake.plans.fetch import INGEST_STATS_SQL
 from snaplake.plans.report import stats_and_scores_sql
@@ -57,10 +57,11 @@ class RebuiltHistories:
 
 def backfill_histories_job(pages: DataFrame, lookups: DataFrame, wh: Warehouse) -> RebuiltHistories:
     """Rebuild the three history tables of ``wh`` from raw responses (replacing them) and write
-    the held-back rows to quarantine. The statistics snapshot is read once for both of its
-    tables; the three rebuilds run as concurrent jobs."""
+    the held-back rows to quarantine. First sightings do not change with copies of a response,
+    so the lookups are read without deduplication, each rebuild pruning to the columns it needs;
+    the three rebuilds run as concurrent jobs."""
     titles = backfill.backfill_titles(catalog.title_snapshot(pages).rows)
-    stats = stats_snapshot(lookups).persist()
+    documents = ok_documents(lookups)
 
     def rebuild(built: backfill.Backfill, table: tuple[str, str]):
         def run() -> None:
@@ -69,14 +70,11 @@ def backfill_histories_job(pages: DataFrame, lookups: DataFrame, wh: Warehouse)
 
         return run
 
-    try:
-        run_together(
-            rebuild(titles, wh_tables.TITLE_HISTORY),
-            rebuild(backfill.backfill_counters(stats), wh_tables.COUNTER_HISTORY),
-            rebuild(backfill.backfill_scores(stats), wh_tables.SCORE_HISTORY),
-        )
-    finally:
-        stats.unpersist()
+    run_together(
+        rebuild(titles, wh_tables.TITLE_HISTORY),
+        rebuild(backfill.backfill_counters(documents), wh_tables.COUNTER_HISTORY),
+        rebuild(backfill.backfill_scores(documents), wh_tables.SCORE_HISTORY),
+    )
     return RebuiltHistories(
         wh.read(wh_tables.TITLE_HISTORY), wh.read(wh_tables.COUNTER_HISTORY), wh.read(wh_tables.SCORE_HISTORY)
     )
@@ -99,7 +97,7 @@ def backfill_title_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_counter_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counter history rebuilt from every successful lookup (written to a new warehouse)."""
     _, lookups = _inputs(spark, tables_dir)
-    built = backfill.backfill_counters(stats_snapshot(lookups))
+    built = backfill.backfill_counters(ok_documents(lookups))
     wh = Warehouse(spark, new_work_dir(spark, "backfill_counter_history"))
     wh.replace(built.rows, wh_tables.COUNTER_HISTORY)
     wh.quarantine(built.quarantined, wh_tables.COUNTER_HISTORY)
@@ -109,7 +107,7 @@ def backfill_counter_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score history rebuilt from every successful lookup (written to a new warehouse)."""
     _, lookups = _inputs(spark, tables_dir)
-    built = backfill.backfill_scores(stats_snapshot(lookups))
+    built = backfill.backfill_scores(ok_documents(lookups))
     wh = Warehouse(spark, new_work_dir(spark, "backfill_score_history"))
     wh.replace(built.rows, wh_tables.SCORE_HISTORY)
     wh.quarantine(built.quarantined, wh_tables.SCORE_HISTORY)
