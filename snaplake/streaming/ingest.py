@@ -7,7 +7,8 @@
 * ``fetch_outcome_stream``: running counts of attempts and distinct keys per source, day and
   outcome. Each micro-batch writes its per-key counts into its own ``batch_id`` partition
   (replays overwrite their own partition); the running summary is an aggregate over that table.
-  No watermark: late rows update their day's counts.
+  ``compact_key_counts`` folds the batches so far into one table, after which summaries read it
+  plus the newer batches only. No watermark: late rows update their day's counts.
 """
 
 from __future__ import annotations
@@ -94,7 +95,7 @@ def fetch_outcome_stream(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("source", "snapshot_date", "outcome", "key").agg(
-            F.count(F.lit(1)).alias("attempts")
+            F.count(F.lit(1)).cast("long").alias("attempts")
         )
         (
             counts.withColumn("batch_id", F.lit(batch_id))
@@ -107,9 +108,58 @@ def fetch_outcome_stream(
     drain(pages.unionByName(lookups), on_batch, checkpoint)
 
 
+KEY_COUNTS_SCHEMA = "source string, snapshot_date date, outcome string, key bigint, attempts bigint, batch_id int"
+
+
+def _compacted_through(spark: SparkSession, state: str) -> int | None:
+    """The last batch folded into the newest compaction of ``state``, if any."""
+    root = f"{state.rstrip('/')}_compacted"
+    if not path_exists(spark, root):
+        return None
+    ends = spark.read.parquet(root).select(F.max("through").alias("t")).first().t
+    return None if ends is None else int(ends)
+
+
+def current_key_counts(spark: SparkSession, state: str) -> DataFrame:
+    """Per-key attempt counts so far: the newest compaction plus the batches after it (older
+    batch folders are skipped by partition pruning, never deleted)."""
+    through = _compacted_through(spark, state)
+    batches = spark.read.schema(KEY_COUNTS_SCHEMA).parquet(state).drop("batch_id")
+    if through is None:
+        return batches
+    batches = spark.read.schema(KEY_COUNTS_SCHEMA).parquet(state).where(
+        F.col("batch_id") > F.lit(through)
+    ).drop("batch_id")
+    compacted = (
+        spark.read.parquet(f"{state.rstrip('/')}_compacted")
+        .where(F.col("through") == F.lit(through))
+        .drop("through")
+    )
+    return compacted.unionByName(batches)
+
+
+def compact_key_counts(spark: SparkSession, state: str) -> int:
+    """Fold every batch so far into one per-key count table (a new ``through=<batch>``
+    partition of ``<state>_compacted``) and return the last batch folded in."""
+    last = spark.read.schema(KEY_COUNTS_SCHEMA).parquet(state).select(F.max("batch_id")).first()[0]
+    if last is None:
+        return -1
+    folded = current_key_counts(spark, state).groupBy("source", "snapshot_date", "outcome", "key").agg(
+        F.sum("attempts").cast("long").alias("attempts")
+    )
+    (
+        folded.withColumn("through", F.lit(int(last)))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("through")
+        .parquet(f"{state.rstrip('/')}_compacted")
+    )
+    return int(last)
+
+
 def outcome_summary(spark: SparkSession, state: str) -> DataFrame:
     """Attempts and distinct keys per source, day and outcome from the per-key counts."""
-    counts = spark.read.parquet(state)
+    counts = current_key_counts(spark, state)
     return counts.groupBy("source", "snapshot_date", "outcome").agg(
         F.sum("attempts").cast("long").alias("attempts"), F.count_distinct("key").alias("keys")
     )

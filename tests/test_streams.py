@@ -50,3 +50,18 @@ def test_restart_and_replay_add_nothing(spark):
     # a fresh checkpoint replays every file; the history table absorbs it
     history.promote_titles_on_arrival(wh, f"{work}/cp2", clear_staging=False)
     assert wh.read(wh_tables.TITLE_HISTORY).count() == expected
+
+
+def test_compacted_outcome_counts_give_the_same_summary(spark):
+    from snaplake.session import new_work_dir
+    from snaplake.streaming import ingest as stream_ingest
+
+    root = data_dir("sf0.01")
+    work = new_work_dir(spark, "test-compact")
+    stream_ingest.fetch_outcome_stream(spark, root, f"{work}/state", f"{work}/cp", max_files_per_trigger=1)
+    before = sorted(map(tuple, stream_ingest.outcome_summary(spark, f"{work}/state").collect()))
+    through = stream_ingest.compact_key_counts(spark, f"{work}/state")
+    assert through >= 0
+    after = sorted(map(tuple, stream_ingest.outcome_summary(spark, f"{work}/state").collect()))
+    assert after == before
+    assert_same(stream_ingest.outcome_summary(spark, f"{work}/state"), fetch.FETCH_OUTCOME_COUNTS_SQL, root)
