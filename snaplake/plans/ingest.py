@@ -82,7 +82,7 @@ def ingest_catalog_job(pages: DataFrame, raw_root: str, held_root: str) -> Inges
     snapshot = catalog.title_snapshot(pages).persist()
     try:
         days, _, _ = run_together(
-            lambda: raw_json.write_raw_snapshot(snapshot.rows, raw_root, days=_days(pages)),
+            lambda: raw_json.write_raw_snapshot(snapshot.rows, raw_root, days=_days(pages), cache=False),
             lambda: snapshot.quarantined.write.mode("append").parquet(quarantine),
             lambda: catalog.rejected_pages(pages).write.mode("append").parquet(rejected),
         )

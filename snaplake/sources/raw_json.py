@@ -45,6 +45,7 @@ def write_raw_snapshot(
     date_col: str = "snapshot_date",
     days: list[dt.date] | None = None,
     append: bool = False,
+    cache: bool = True,
 ) -> DataFrame:
     """Land rows as JSON by day and return one report row per written day.
 
@@ -52,10 +53,13 @@ def write_raw_snapshot(
     without rows is written as an empty JSON array, so a rerun that finds nothing still replaces
     that day. Days not listed are left as they are. With ``append`` the rows are added to the
     days' existing files instead (a resumed run), and nothing is replaced. Per-day row counts are
-    one small aggregate over the cached input (one row per day).
+    one small aggregate over the input, which is cached for the count and the write unless
+    ``cache`` is False (the caller already cached it).
     """
     spark = df.sparkSession
-    rows = with_day_partitions(df, date_col).persist()
+    rows = with_day_partitions(df, date_col)
+    if cache:
+        rows = rows.persist()
     try:
         counts = {
             r[date_col]: r["rows"]
@@ -71,7 +75,8 @@ def write_raw_snapshot(
                 .json(root)
             )
     finally:
-        rows.unpersist()
+        if cache:
+            rows.unpersist()
     written = sorted(set(counts) | set(days or []))
     for day in written:
         if day not in counts and not append:
