@@ -14,7 +14,8 @@ def _page_body(last, ids):
     # made-up catalogue page for the test
     return json.dumps({
         "pagination": {"last_visible_page": last, "has_next_page": True},
-        "data": [{"mal_id": i, "title": f"Title {i}", "aired": {"from": "1998-04-03T00:00:00+00:00", "to": None}}
+        "data": [{"mal_id": i, "title": f"Title {i}", "airing": False,
+                  "aired": {"from": "1998-04-03T00:00:00+00:00", "to": None}}
                  for i in ids],
     })
 
@@ -171,3 +172,36 @@ def test_resume_fetches_only_pending_keys_and_keeps_landed_files(spark, recorded
     ingest.resume_stats_ingest(spark, pending, work, day, transport=f"recorded:{recorded_stats}", rate=100000)
     landed = raw_json.read_raw_snapshot(spark, f"{work}/raw", STATS_SNAPSHOT)
     assert sorted(r.mal_id for r in landed.collect()) == [1, 2]
+
+
+def test_daily_run_from_api_to_report(spark, recorded_pages):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from snaplake.plans import ingest, warehouse
+    from snaplake.schemas import STATS_SNAPSHOT
+    from snaplake.sources import raw_json
+    from snaplake.sources.warehouse import Warehouse
+
+    day = dt.date(2026, 4, 20)
+    work = new_work_dir(spark, "test-daily-run")
+    # made-up statistics answers for the titles on the recorded pages
+    doc = json.dumps({"data": {"watching": 1, "completed": 2, "on_hold": 0, "dropped": 0,
+                               "plan_to_watch": 1, "total": 4,
+                               "scores": [{"score": 9, "votes": 3, "percentage": 100.0}]}})
+    rows = [(STATS_URL % k, 1, 200, doc) for k in (1, 2, 3)]
+    recorded = new_work_dir(spark, "test-daily-stats")
+    spark.createDataFrame(rows, "url string, attempt int, http_status int, body string").write.parquet(recorded)
+
+    ingest.ingest_catalog_from_api(spark, f"{work}/catalog", day, transport=f"recorded:{recorded_pages}", rate=100000)
+    ingest.ingest_stats_from_api(spark, f"{work}/catalog/raw", f"{work}/stats", day, transport=f"recorded:{recorded}", rate=100000)
+    wh = Warehouse(spark, f"{work}/warehouse")
+    wh.create()
+    ingest.stage_titles_job(wh, raw_json.read_snapshot_day(spark, f"{work}/catalog/raw", day), ingest.load_time(F.lit(day), 4))
+    stats = raw_json.read_snapshot_day(spark, f"{work}/stats/raw", day, STATS_SNAPSHOT)
+    ingest.stage_stats_job(wh, stats, ingest.load_time(F.lit(day), 5))
+    report = warehouse.warehouse_refresh_job(wh).orderBy("anime_id").collect()
+    assert [(r.anime_id, r.anime_title, r.total, r["9"]) for r in report] == [
+        (1, "Title 1", 4, 3), (2, "Title 2", 4, 3), (3, "Title 3", 4, 3)
+    ]
