@@ -58,11 +58,13 @@ WHERE snapshot_date = (SELECT max(snapshot_date) FROM stat_lookups)"""
 
 @dataclass
 class IngestResult:
-    """Report of the days written, plus the folders of held-back rows."""
+    """Report of the days written, the folders of held-back rows, and (for runs against the API)
+    the landed responses in the fetch-table shape, ready for the lake build."""
 
     days: DataFrame
     quarantine_path: str | None = None
     rejected_path: str | None = None
+    responses: DataFrame | None = None
 
 
 def _days(df: DataFrame) -> list[dt.date]:
@@ -175,8 +177,10 @@ def ingest_catalog_from_api(
         .partitionBy("snapshot_date").parquet(responses)
     )
     landed = spark.read.parquet(responses).where(F.col("snapshot_date") == F.lit(day))
-    pages = paged.parse_page_responses(landed.select(*[c for c in paged.RESPONSE_FIELDS]))
-    return ingest_catalog_job(pages, f"{work_root}/raw", work_root)
+    pages = paged.parse_page_responses(landed.select(*paged.RESPONSE_FIELDS))
+    result = ingest_catalog_job(pages, f"{work_root}/raw", work_root)
+    result.responses = pages
+    return result
 
 
 def ingest_stats_from_api(
@@ -196,8 +200,10 @@ def ingest_stats_from_api(
     )
     responses = f"{work_root}/responses/snapshot_date={day.isoformat()}"
     fetched.write.mode("overwrite").parquet(responses)
-    landed = spark.read.schema(LOOKUP_SCHEMA).parquet(responses)
-    return ingest_stats_job(parse_lookup_responses(landed, day), f"{work_root}/raw")
+    landed = parse_lookup_responses(spark.read.schema(LOOKUP_SCHEMA).parquet(responses), day)
+    result = ingest_stats_job(landed, f"{work_root}/raw")
+    result.responses = landed
+    return result
 
 
 def resume_stats_ingest(

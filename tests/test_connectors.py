@@ -179,7 +179,7 @@ def test_daily_run_from_api_to_report(spark, recorded_pages):
 
     from pyspark.sql import functions as F
 
-    from snaplake.plans import ingest, warehouse
+    from snaplake.plans import ingest, lake, warehouse
     from snaplake.schemas import STATS_SNAPSHOT
     from snaplake.sources import raw_json
     from snaplake.sources.warehouse import Warehouse
@@ -194,8 +194,14 @@ def test_daily_run_from_api_to_report(spark, recorded_pages):
     recorded = new_work_dir(spark, "test-daily-stats")
     spark.createDataFrame(rows, "url string, attempt int, http_status int, body string").write.parquet(recorded)
 
-    ingest.ingest_catalog_from_api(spark, f"{work}/catalog", day, transport=f"recorded:{recorded_pages}", rate=100000)
-    ingest.ingest_stats_from_api(spark, f"{work}/catalog/raw", f"{work}/stats", day, transport=f"recorded:{recorded}", rate=100000)
+    catalog = ingest.ingest_catalog_from_api(
+        spark, f"{work}/catalog", day, transport=f"recorded:{recorded_pages}", rate=100000
+    )
+    lookups = ingest.ingest_stats_from_api(
+        spark, f"{work}/catalog/raw", f"{work}/stats", day, transport=f"recorded:{recorded}", rate=100000
+    )
+    counts = lake.build_lake_job(catalog.responses, lookups.responses, f"{work}/lake", day).collect()
+    assert {r.table_name: r.rows_in for r in counts} == {"all_anime": 3, "anime_stats": 3, "anime_scores": 3}
     wh = Warehouse(spark, f"{work}/warehouse")
     wh.create()
     ingest.stage_titles_job(wh, raw_json.read_snapshot_day(spark, f"{work}/catalog/raw", day), ingest.load_time(F.lit(day), 4))
