@@ -77,10 +77,23 @@ def _attempt_keys(pages: DataFrame, lookups: DataFrame) -> DataFrame:
     )
 
 
+def rows_and_keys(df: DataFrame, groups: list, key: str, rows: str, keys: str) -> DataFrame:
+    """Per group: the row count and the number of distinct non-NULL keys.
+
+    Two aggregations instead of ``count(DISTINCT key)`` next to ``count(*)`` (which Spark plans
+    by doubling every row): first rows per (group, key), where copies of a hot key combine
+    map-side, then per group the sum of those counts and the number of keys.
+    """
+    per_key = df.groupBy(*groups, key).agg(F.count(F.lit(1)).alias("_n"))
+    return per_key.groupBy(*groups).agg(
+        F.sum("_n").cast("long").alias(rows), F.count(key).alias(keys)
+    )
+
+
 def fetch_outcome_counts(pages: DataFrame, lookups: DataFrame) -> DataFrame:
     """Per source, day and outcome: attempts (rows) and distinct keys."""
-    return _attempt_keys(pages, lookups).groupBy("source", "snapshot_date", "outcome").agg(
-        F.count(F.lit(1)).alias("attempts"), F.count_distinct("key").alias("keys")
+    return rows_and_keys(
+        _attempt_keys(pages, lookups), ["source", "snapshot_date", "outcome"], "key", "attempts", "keys"
     )
 
 

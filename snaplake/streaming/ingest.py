@@ -159,7 +159,9 @@ def compact_key_counts(spark: SparkSession, state: str) -> int:
 
 def outcome_summary(spark: SparkSession, state: str) -> DataFrame:
     """Attempts and distinct keys per source, day and outcome from the per-key counts."""
-    counts = current_key_counts(spark, state)
-    return counts.groupBy("source", "snapshot_date", "outcome").agg(
-        F.sum("attempts").cast("long").alias("attempts"), F.count_distinct("key").alias("keys")
+    per_key = current_key_counts(spark, state).groupBy("source", "snapshot_date", "outcome", "key").agg(
+        F.sum("attempts").alias("attempts")
+    )
+    return per_key.groupBy("source", "snapshot_date", "outcome").agg(
+        F.sum("attempts").cast("long").alias("attempts"), F.count("key").alias("keys")
     )

@@ -88,3 +88,9 @@ def test_report_lookups_push_their_filters_to_the_scan(spark):
     by_title = formatted_plan(warehouse.lookup_report(wh, title="x"))
     assert "PushedFilters: [IsNotNull(anime_id), IsNotNull(load_date), EqualTo(anime_id," in by_id
     assert "EqualTo(anime_title,x)" in by_title
+
+
+def test_distinct_counts_need_no_expand(spark):
+    for job in (fetch.fetch_outcome_counts, report.history_growth):
+        plan = formatted_plan(job(spark, data_dir("sf0.01")))
+        assert "Expand" not in plan
