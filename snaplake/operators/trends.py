@@ -32,11 +32,13 @@ def audience_growth(consolidated: DataFrame) -> DataFrame:
 def score_histogram_daily(consolidated: DataFrame) -> DataFrame:
     """Per day and score bucket: titles with votes in it and their summed votes."""
     buckets = consolidated.select("snapshot_date", "mal_id", F.explode("scores").alias("b"))
-    return buckets.where(F.col("b.score").isNotNull()).groupBy(
-        "snapshot_date", F.col("b.score").alias("score")
-    ).agg(
-        F.count_distinct("mal_id").alias("titles"),
-        F.sum(F.col("b.votes").cast("long")).alias("votes"),
+    per_title = (
+        buckets.where(F.col("b.score").isNotNull())
+        .groupBy("snapshot_date", F.col("b.score").alias("score"), "mal_id")
+        .agg(F.sum(F.col("b.votes").cast("long")).alias("votes"))
+    )
+    return per_title.groupBy("snapshot_date", "score").agg(
+        F.count("mal_id").alias("titles"), F.sum("votes").alias("votes")
     )
 
 
