@@ -9,12 +9,13 @@ from snaplake.functions.dates import (
     utc_day,
     utc_wall_clock,
 )
+from snaplake.functions.evaluation import evaluate_once
 from snaplake.functions.json_values import (
     int_in_range,
     json_double,
     json_int,
-    json_rounded,
     json_member,
+    json_rounded,
     json_type,
     parse_document,
 )
@@ -32,22 +33,23 @@ __all__ = [
     "date_part",
     "date_partition_text",
     "descending",
+    "epoch_millis",
+    "evaluate_once",
+    "int_in_range",
     "int_part",
     "iso_date_ok",
-    "start_of_day",
-    "ts_part",
-    "epoch_millis",
     "json_double",
-    "int_in_range",
     "json_int",
-    "json_rounded",
     "json_member",
+    "json_rounded",
     "json_type",
     "outcome_of",
     "packed_order",
     "parse_document",
     "parse_iso_date",
     "request_url",
+    "start_of_day",
+    "ts_part",
     "utc_day",
     "utc_wall_clock",
 ]
