@@ -6,17 +6,26 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snaplake.session import is_folder
 from snaplake.sources.tables import INPUT_SCHEMAS
 
 
 def stream_table(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A file-source stream over ``<folder>/<name>.parquet`` files as they land in ``folder``."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """A file-source stream over the table ``<name>.parquet`` of ``folder``.
+
+    When ``<folder>/<name>.parquet`` is a folder (a table Spark wrote or keeps appending to), every
+    file landing in it is streamed; otherwise files named ``<name>.parquet`` landing directly in
+    ``folder`` are.
+    """
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    table = f"{folder.rstrip('/')}/{name}.parquet"
+    if is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def stream_folder(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:

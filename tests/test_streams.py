@@ -65,3 +65,32 @@ def test_compacted_outcome_counts_give_the_same_summary(spark):
     after = sorted(map(tuple, stream_ingest.outcome_summary(spark, f"{work}/state").collect()))
     assert after == before
     assert_same(stream_ingest.outcome_summary(spark, f"{work}/state"), fetch.FETCH_OUTCOME_COUNTS_SQL, root)
+
+
+def test_lookup_stream_restart_adds_nothing_twice(spark):
+    from pyspark.sql import functions as F
+
+    from snaplake.schemas import COUNTER_HISTORY_KEY
+    from snaplake.session import new_work_dir
+    from snaplake.sources import warehouse as wh_tables
+    from snaplake.sources.warehouse import Warehouse
+    from snaplake.streaming import history
+
+    root = data_dir("sf0.01")
+    work = new_work_dir(spark, "test-lookup-restart")
+    wh = Warehouse(spark, f"{work}/wh")
+    wh.seed(root, [wh_tables.COUNTER_HISTORY])
+    lookups = spark.read.parquet(f"{root}/stat_lookups.parquet")
+    days = sorted(r[0] for r in lookups.select("snapshot_date").distinct().collect())
+    landing = f"{work}/landing"
+    lookups.where(F.col("snapshot_date") <= days[4]).write.mode("append").parquet(f"{landing}/stat_lookups.parquet")
+    history.lookups_to_counter_history(wh, landing, f"{work}/cp")
+    first = wh.read(wh_tables.COUNTER_HISTORY).count()
+    history.lookups_to_counter_history(wh, landing, f"{work}/cp")
+    assert wh.read(wh_tables.COUNTER_HISTORY).count() == first
+    lookups.where(F.col("snapshot_date") > days[4]).write.mode("append").parquet(f"{landing}/stat_lookups.parquet")
+    history.lookups_to_counter_history(wh, landing, f"{work}/cp")
+    final = wh.read(wh_tables.COUNTER_HISTORY)
+    assert final.count() == final.select(*COUNTER_HISTORY_KEY).distinct().count()
+    expected = spark.read.parquet(f"{root}/counter_history.parquet").count() + streams.stream_lookups_to_counter_history(spark, root).count()
+    assert final.count() == expected
