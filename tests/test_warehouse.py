@@ -136,3 +136,24 @@ def test_staged_document_without_key_is_held_back(spark):
         assert [r.anime_id for r in promotion.rows.collect()] == [5]
         held = promotion.quarantined.collect()
         assert len(held) == 1 and "not_null:anime_id" in held[0].reasons
+
+
+def test_title_lookup_is_exact_about_case_blanks_and_unicode(spark):
+    from pyspark.sql import functions as F
+
+    from snaplake import schemas
+
+    wh = Warehouse(spark, new_work_dir(spark, "test-exact-title"))
+    # made-up report rows whose titles differ only in case, a trailing blank or a Unicode mark
+    titles = ["Gintama", "GINTAMA", "Gintama ", "Gintama☆"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(titles)], "anime_id long, anime_title string").select(
+        "anime_id", "anime_title",
+        *[F.lit(1).alias(c) for c in schemas.COUNTERS],
+        *[F.lit(None).cast("int").alias(str(k)) for k in range(1, 11)],
+        F.lit("2026-04-20").cast("date").alias("load_date"),
+    )
+    wh.store_report(rows)
+    for title in titles:
+        got = warehouse.lookup_report(wh, title=title).collect()
+        assert [r.anime_title for r in got] == [title]
+    assert warehouse.lookup_report(wh, title="gintama").count() == 0
