@@ -25,6 +25,7 @@ from snaplake.functions.ordering import (
     int_part,
     packed_order,
     ts_part,
+    wall_clock_part,
 )
 from snaplake.functions.responses import outcome_of
 from snaplake.functions.urls import request_url
@@ -50,6 +51,7 @@ __all__ = [
     "request_url",
     "start_of_day",
     "ts_part",
+    "wall_clock_part",
     "utc_day",
     "utc_wall_clock",
 ]

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A calendar date, optionally followed by 'T', a time and a UTC offset.
-ISO_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
+# A calendar date, optionally followed by 'T', a time and a UTC offset, and nothing else ("$" would
+# let a final newline pass).
+ISO_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?(?![\s\S])"
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -36,7 +37,9 @@ def utc_day(ts: Column) -> Column:
 
 def utc_wall_clock(ts: Column) -> Column:
     """An instant as UTC wall-clock time without zone (TIMESTAMP_NTZ)."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    seconds = (F.unix_micros(ts).cast("decimal(18,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    zero = F.lit(0)
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(zero, zero, zero, seconds)
 
 
 def epoch_millis(ts: Column) -> Column:

@@ -21,8 +21,16 @@ _INT_OFFSET = 2**31 + 1  # every int becomes 1..2**32, 10 digits
 
 
 def ts_part(ts: Column) -> Part:
-    """A TIMESTAMP or TIMESTAMP_NTZ as an ordering part (microsecond precision)."""
-    micros = F.unix_micros(ts.cast("timestamp"))
+    """A TIMESTAMP as an ordering part (microsecond precision)."""
+    micros = F.unix_micros(ts)
+    return F.coalesce(micros.cast("decimal(38,0)") + F.lit(_TS_OFFSET), F.lit(0)), 17
+
+
+def wall_clock_part(ts: Column) -> Part:
+    """A TIMESTAMP_NTZ as an ordering part: its own microseconds, free of any time zone."""
+    day = F.unix_date(F.to_date(ts)).cast("decimal(38,0)") * F.lit(86_400)
+    second = day + F.hour(ts) * 3600 + F.minute(ts) * 60
+    micros = (second + F.date_part(F.lit("SECOND"), ts)) * F.lit(1_000_000)
     return F.coalesce(micros.cast("decimal(38,0)") + F.lit(_TS_OFFSET), F.lit(0)), 17
 
 

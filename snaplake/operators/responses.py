@@ -8,7 +8,7 @@ one task; adaptive execution splits a skewed join partition if one remains.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.dates import utc_day
@@ -160,6 +160,30 @@ def consolidate_lookups(lookups: DataFrame) -> DataFrame:
     )
 
 
+def catalogue_documents(keys: DataFrame, lookups: DataFrame) -> DataFrame:
+    """The consolidated statistics document of each catalogue key (snapshot_date, mal_id), once per
+    day; keys without a successful lookup have none and are left to a later run."""
+    return consolidate_lookups(lookups).join(keys.distinct(), ["snapshot_date", "mal_id"], "left_semi")
+
+
+def answers_by_round(responses: DataFrame, source: str, key: str, document: Column, max_rounds: int) -> DataFrame:
+    """How each requested key of a day ended after at most ``max_rounds`` rounds of requests.
+
+    The attempt number is the round. ``state`` is "done" with the round, fetch time and document of
+    the first success, "failed" if the last answer was final, or "unfinished" if it was rate-limited.
+    """
+    tried = responses.where(F.col("attempt") <= max_rounds)
+    ok = F.col("http_status") == STATUS_OK
+    order = packed_order(int_part(F.col("attempt")), ts_part(F.col("fetched_at")))
+    answer = F.struct(F.col("attempt").alias("round"), "fetched_at", document.alias("document"))
+    ended = tried.groupBy("snapshot_date", F.col(key).cast("long").alias("key")).agg(
+        F.min_by(F.when(ok, answer), F.when(ok, order)).alias("done"), F.max_by("http_status", order).alias("last_status")
+    )
+    limited = outcome_of(F.col("last_status")) == "retry"
+    state = F.when(F.col("done").isNotNull(), "done").when(limited, "unfinished").otherwise("failed")
+    return ended.select(F.lit(source).alias("source"), "snapshot_date", "key", state.alias("state"), "done.*")
+
+
 def merge_rounds(*rounds: DataFrame) -> DataFrame:
     """Concatenate the results of several fetch rounds, keeping duplicates; columns missing from
     a round are NULL."""

@@ -6,11 +6,12 @@ title's last record in the day's files), so per-title windows hold at most one r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from snaplake.functions.ordering import int_part, packed_order
+from snaplake.functions.ordering import int_part, packed_order, ts_part
+from snaplake.functions.responses import STATUS_OK
 from snaplake.operators.catalog import with_presence
 from snaplake.operators.ranking import with_previous
 
@@ -71,9 +72,38 @@ def score_history_gaps(score_history: DataFrame) -> DataFrame:
 
     The previous state comes from a distributed lag, so a title with a huge history is spread.
     """
-    order = [F.col("load_date").asc_nulls_last(), F.col("votes").asc(), F.col("percentage").asc()]
     states = score_history.select("anime_id", "score", "votes", "percentage", "load_date")
-    paired = with_previous(states, ["anime_id", "score"], order, ["votes", "load_date"])
+    paired = with_previous(
+        states, ["anime_id", "score"], "load_date", [F.col("votes"), F.col("percentage")], ["votes", "load_date"]
+    )
     return paired.where(F.col("votes") < F.col("previous_votes")).select(
         "anime_id", "score", "previous_load_date", "previous_votes", "load_date", "votes"
     )
+
+
+def audience_drops(lookups: DataFrame) -> DataFrame:
+    """Per title and day, a total audience below that of the title's previous day with a total.
+
+    A day's total is that of its latest successful response; days without one are skipped.
+    """
+    latest = packed_order(ts_part(F.col("fetched_at")), int_part(F.col("attempt")), int_part(F.col("data.total")))
+    totals = (
+        lookups.where(F.col("http_status") == STATUS_OK)
+        .groupBy("mal_id", "snapshot_date").agg(F.max_by("data.total", latest).alias("total"))
+        .where("total IS NOT NULL")
+    )
+    fall = (F.col("previous_total").cast("long") - F.col("total")).alias("fall")
+    return audience_growth(totals).where("total < previous_total").select(
+        "snapshot_date", "mal_id", "previous_date", "total", "previous_total", fall
+    )
+
+
+def stale_titles(listed: DataFrame, lookups: DataFrame, latest_day: Column, days: int) -> DataFrame:
+    """Listed titles without a successful lookup in the last ``days`` days before ``latest_day``."""
+    titles = listed.groupBy("mal_id").agg(F.max("snapshot_date").alias("last_listed"))
+    answered = (
+        lookups.where(F.col("http_status") == STATUS_OK)
+        .groupBy("mal_id").agg(F.max("snapshot_date").alias("last_success"))
+    )
+    aged = titles.join(answered, "mal_id", "left").withColumn("days_old", F.datediff(latest_day, "last_success"))
+    return aged.where(F.col("days_old").isNull() | (F.col("days_old") > days))

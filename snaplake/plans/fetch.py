@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.functions.responses import REJECTED
-from snaplake.operators import responses, sketches
+from snaplake.operators import catalog, responses, sketches
 from snaplake.session import new_work_dir
 from snaplake.sources.tables import read_table
 
@@ -138,3 +138,24 @@ def approx_total_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def frequent_lookup_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys holding at least 1% of a day's lookup rows."""
     return sketches.frequent_lookup_keys(_lookups(spark, tables_dir))
+
+
+def successful_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue as fetched: each day's pages with the response that counts, titles whole."""
+    return catalog.final_page_responses(_pages(spark, tables_dir))
+
+
+def catalogue_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One statistics document per catalogue key and day."""
+    keys = catalog.title_snapshot(_pages(spark, tables_dir)).shaped.select("snapshot_date", "mal_id")
+    return responses.catalogue_documents(keys, _lookups(spark, tables_dir))
+
+
+def fetch_rounds(spark: SparkSession, tables_dir: str, max_rounds: int = 5) -> DataFrame:
+    """Every requested page and key with its document as JSON, or why it has none after
+    ``max_rounds`` rounds of requests."""
+    pages, lookups = _pages(spark, tables_dir), _lookups(spark, tables_dir)
+    return responses.merge_rounds(
+        responses.answers_by_round(pages, "pages", "page", F.to_json(F.struct("pagination", "data")), max_rounds),
+        responses.answers_by_round(lookups, "lookups", "mal_id", F.to_json(F.struct("data")), max_rounds),
+    )

@@ -1,8 +1,7 @@
 """Streaming jobs over a table folder, each run until everything available is processed.
 
-The entry points copy the target history tables into a new warehouse under the session's
-checkpoint folder, stream the folder's input tables into it, and return the rows the stream
-added (or landed).
+The entry points read the folder's history tables in place, stream its input tables into a new
+warehouse under the session's checkpoint folder, and return the rows the stream added (or landed).
 """
 
 from __future__ import annotations

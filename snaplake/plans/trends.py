@@ -69,3 +69,45 @@ def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles whose airing status changed between consecutive snapshot days."""
     pages = read_table(spark, tables_dir, "catalog_pages")
     return trends.status_transitions(catalog.title_snapshot(pages).rows)
+
+
+AUDIENCE_DROPS_SQL = """
+SELECT snapshot_date, mal_id, previous_date, total, previous_total, CAST(previous_total AS BIGINT) - total AS fall
+FROM (SELECT *, lag(snapshot_date) OVER w AS previous_date, lag(total) OVER w AS previous_total
+      FROM (SELECT mal_id, snapshot_date, data.total AS total
+            FROM (SELECT * FROM stat_lookups UNION ALL SELECT * FROM stat_rechecks) WHERE http_status = 200
+            QUALIFY row_number() OVER (PARTITION BY mal_id, snapshot_date
+                                       ORDER BY fetched_at DESC, attempt DESC, data.total DESC NULLS LAST) = 1)
+      WHERE total IS NOT NULL
+      WINDOW w AS (PARTITION BY mal_id ORDER BY snapshot_date))
+WHERE total < previous_total"""
+
+STALE_TITLES_SQL = """
+WITH lookups AS (SELECT mal_id, snapshot_date, http_status FROM stat_lookups
+                 UNION ALL SELECT mal_id, snapshot_date, http_status FROM stat_rechecks),
+latest AS (SELECT max(d) AS d FROM (SELECT max(snapshot_date) AS d FROM lookups
+                                    UNION ALL SELECT max(snapshot_date) FROM catalog_pages)),
+first AS (SELECT * FROM catalog_pages WHERE http_status = 200
+          QUALIFY row_number() OVER (PARTITION BY snapshot_date, page ORDER BY attempt, fetched_at) = 1),
+listed AS (SELECT t.mal_id AS mal_id, max(snapshot_date) AS last_listed
+           FROM (SELECT snapshot_date, unnest(data) AS t FROM first) GROUP BY t.mal_id),
+answered AS (SELECT mal_id, max(snapshot_date) AS last_success FROM lookups WHERE http_status = 200 GROUP BY mal_id)
+SELECT mal_id, last_listed, last_success, CAST((SELECT d FROM latest) - last_success AS INTEGER) AS days_old
+FROM listed LEFT JOIN answered USING (mal_id)
+WHERE last_success IS NULL OR (SELECT d FROM latest) - last_success > 7"""
+
+
+def _all_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "stat_lookups").unionByName(read_table(spark, tables_dir, "stat_rechecks"))
+
+
+def audience_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles whose total audience fell, to spot purges at the source and corrupted counters."""
+    return trends.audience_drops(_all_lookups(spark, tables_dir))
+
+
+def stale_titles(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Listed titles whose statistics are older than ``days`` days, to be looked up again first."""
+    pages, lookups = read_table(spark, tables_dir, "catalog_pages"), _all_lookups(spark, tables_dir)
+    seen = pages.select("snapshot_date").union(lookups.select("snapshot_date"))
+    return trends.stale_titles(catalog.snapshot_keys(pages), lookups, catalog.day_of(seen), days)

@@ -226,9 +226,11 @@ def _promote(
     return batch
 
 
-def promote_titles_job(wh: Warehouse, strict: bool = False) -> DataFrame:
-    """Append unseen (id, title, airing) keys from title staging to title history."""
-    promotion = ops.promote_titles(wh.read(wh_tables.TITLE_STAGING), wh.read(wh_tables.TITLE_HISTORY))
+def promote_titles_job(wh: Warehouse, strict: bool = False, staged: DataFrame | None = None) -> DataFrame:
+    """Append unseen (id, title, airing) keys from title staging (or ``staged`` rows of it) to
+    title history."""
+    staged = wh.read(wh_tables.TITLE_STAGING) if staged is None else staged
+    promotion = ops.promote_titles(staged, wh.read(wh_tables.TITLE_HISTORY))
     return _promote(wh, promotion, wh_tables.TITLE_HISTORY, schemas.TITLE_HISTORY_REQUIRED, strict)
 
 
@@ -266,8 +268,9 @@ def refresh_report(wh: Warehouse, grain: str = "entity") -> DataFrame:
 
 def clear_staging_job(wh: Warehouse) -> DataFrame:
     """Empty title staging (statistics staging is left alone); report the rows removed."""
-    removed = wh.read(wh_tables.TITLE_STAGING).count()
-    wh.truncate(wh_tables.TITLE_STAGING)
+    staged = wh.read_files(wh_tables.TITLE_STAGING)
+    removed = staged.count()
+    wh.clear(wh_tables.TITLE_STAGING, staged)
     return wh.spark.createDataFrame(
         [("anime_stage.all_anime", removed)], "table_name string, rows_removed bigint"
     )
@@ -275,14 +278,15 @@ def clear_staging_job(wh: Warehouse) -> DataFrame:
 
 def warehouse_refresh_job(wh: Warehouse) -> DataFrame:
     """Promote titles, counters and buckets (independent tables, run as concurrent jobs), rebuild
-    the report, then empty title staging once every promotion succeeded."""
+    the report, then clear the promoted files of title staging. Rows staged meanwhile stay."""
+    staged = wh.read_files(wh_tables.TITLE_STAGING)
     run_together(
-        lambda: promote_titles_job(wh),
+        lambda: promote_titles_job(wh, staged=staged.drop("_file")),
         lambda: promote_stats_job(wh),
         lambda: promote_scores_job(wh),
     )
     report = refresh_report(wh)
-    clear_staging_job(wh)
+    wh.clear(wh_tables.TITLE_STAGING, staged)
     return report
 
 

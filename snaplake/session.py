@@ -62,8 +62,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Reads ``spark.checkpoint.dir`` (or the directory set with ``setCheckpointDir``). When neither is
-    set it falls back to the session's warehouse directory, which a cluster also keeps on shared
-    storage; it never picks a machine-local temporary folder.
+    set, a local session uses its warehouse directory; on a cluster that is an error, as only the
+    operator knows which folder all executors share.
     """
     root = spark.sparkContext.getCheckpointDir()
     if root:
@@ -73,6 +73,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root:
         spark.sparkContext.setCheckpointDir(root)
         return spark.sparkContext.getCheckpointDir().rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_snaplake"
 
 

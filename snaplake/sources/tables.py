@@ -15,6 +15,7 @@ from snaplake import schemas
 INPUT_SCHEMAS: dict[str, T.StructType] = {
     "catalog_pages": schemas.CATALOG_PAGES,
     "stat_lookups": schemas.STAT_LOOKUPS,
+    "stat_rechecks": schemas.STAT_LOOKUPS,
     "title_staging": schemas.TITLE_STAGING,
     "stat_staging": schemas.STAT_STAGING,
     "title_history": schemas.TITLE_HISTORY,

@@ -8,15 +8,15 @@ Writes follow three rules:
 
 * history tables are only appended to, from a batch that was first written to its own folder,
   so a table is never read and written by the same job;
-* staging is emptied with an overwrite of an empty, typed DataFrame;
+* staging is cleared file by file: files that a job has read are noted as done and no longer read,
+  so rows that land meanwhile stay;
 * the report is replaced as a whole (it is derived data).
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +24,8 @@ from pyspark.sql import types as T
 
 from snaplake import schemas
 from snaplake.operators.history import ConstraintViolation
-from snaplake.session import path_exists, run_together
-from snaplake.sources.tables import read_table
+from snaplake.session import path_exists
+from snaplake.sources.tables import table_path
 
 TABLES: dict[tuple[str, str], T.StructType] = {
     (schemas.STAGE_DB, schemas.TITLE_STAGING_TABLE): schemas.TITLE_STAGING,
@@ -58,25 +58,46 @@ SEED_NAMES = {
 
 @dataclass
 class Warehouse:
-    """Path-addressed warehouse tables under ``root``."""
+    """Path-addressed warehouse tables under ``root``.
+
+    ``given`` has tables that lie elsewhere and are read in place, as (folder, name); what is added
+    to them goes under ``root``.
+    """
 
     spark: SparkSession
     root: str
+    given: dict[tuple[str, str], tuple[str, str]] = field(default_factory=dict)
 
     def path(self, table: tuple[str, str]) -> str:
         db, name = table
         return f"{self.root.rstrip('/')}/{db}/{name}"
 
     def read(self, table: tuple[str, str]) -> DataFrame:
-        return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
+        return self.read_files(table).drop("_file")
+
+    def read_files(self, table: tuple[str, str]) -> DataFrame:
+        """The table's rows, each with the file it lies in (``_file``), less the files cleared.
+
+        The files are listed now: rows that land later are not in this DataFrame.
+        """
+        paths = [self.path(table)] + ([table_path(*self.given[table])] if table in self.given else [])
+        rows = self.spark.read.schema(TABLES[table]).parquet(*paths)
+        rows = rows.select("*", F.col("_metadata.file_path").alias("_file"))
+        if not path_exists(self.spark, self._cleared(table)):
+            return rows
+        cleared = self.spark.read.schema("_file string").parquet(self._cleared(table))
+        return rows.join(cleared, "_file", "left_anti")
+
+    def clear(self, table: tuple[str, str], read: DataFrame) -> None:
+        """Stop reading the files that ``read`` (of :meth:`read_files`) came from."""
+        read.select("_file").distinct().coalesce(1).write.mode("append").parquet(self._cleared(table))
+
+    def _cleared(self, table: tuple[str, str]) -> str:
+        return f"{self.root.rstrip('/')}/_cleared/{table[0]}.{table[1]}"
 
     def append(self, df: DataFrame, table: tuple[str, str]) -> None:
         df.select(*TABLES[table].fieldNames()).write.mode("append").parquet(self.path(table))
 
-    def truncate(self, table: tuple[str, str]) -> None:
-        empty = self.spark.createDataFrame([], TABLES[table])
-        empty.write.mode("overwrite").parquet(self.path(table))
-
     def replace(self, df: DataFrame, table: tuple[str, str], writer_options: dict | None = None) -> None:
         writer = df.select(*TABLES[table].fieldNames()).write.mode("overwrite")
         for key, value in (writer_options or {}).items():
@@ -138,21 +159,12 @@ class Warehouse:
                 self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(table))
 
     def seed(self, tables_dir: str, tables: list[tuple[str, str]] | None = None) -> None:
-        """Load staging and history tables from a folder of ``<name>.parquet`` tables (all of
-        them by default; the report starts empty)."""
-        wanted = list(tables) if tables else list(TABLES)
-
-        def copy(table: tuple[str, str]) -> Callable[[], None]:
-            def run() -> None:
-                if table in SEED_NAMES:
-                    df = read_table(self.spark, tables_dir, SEED_NAMES[table])
-                else:
-                    df = self.spark.createDataFrame([], TABLES[table])
-                df.write.mode("overwrite").parquet(self.path(table))
-
-            return run
-
-        run_together(*[copy(t) for t in wanted])
+        """Take staging and history tables from a folder of ``<name>.parquet`` tables (all of them
+        by default), without copying them. The report starts empty."""
+        for table in tables or TABLES:
+            if table in SEED_NAMES:
+                self.given[table] = (tables_dir, SEED_NAMES[table])
+            self.spark.createDataFrame([], TABLES[table]).write.mode("overwrite").parquet(self.path(table))
 
     def _exists(self, table: tuple[str, str]) -> bool:
         return path_exists(self.spark, self.path(table))

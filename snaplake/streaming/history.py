@@ -24,6 +24,13 @@ from snaplake.sources.warehouse import Warehouse
 from snaplake.streaming.sources import drain, stream_folder, stream_table
 
 
+def _arrivals(wh: Warehouse, table: tuple[str, str]) -> DataFrame:
+    """Rows of a staging table as its files land, where the table is kept."""
+    if table in wh.given:
+        return stream_table(wh.spark, *wh.given[table])
+    return stream_folder(wh.spark, wh.path(table), wh_tables.TABLES[table])
+
+
 def _append_batch(
     wh: Warehouse,
     promotion: ops.Promotion,
@@ -41,18 +48,18 @@ def _append_batch(
 
 
 def promote_titles_on_arrival(wh: Warehouse, checkpoint: str, clear_staging: bool = True) -> None:
-    """Promote title staging to title history as files land; empty staging once drained."""
+    """Promote title staging to title history as files land, and clear each file once promoted."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        promotion = ops.promote_titles(batch, wh.read(wh_tables.TITLE_HISTORY))
+        promotion = ops.promote_titles(batch.drop("_file"), wh.read(wh_tables.TITLE_HISTORY))
         _append_batch(
             wh, promotion, wh_tables.TITLE_HISTORY, schemas.TITLE_HISTORY_REQUIRED, batch_id,
         )
+        if clear_staging:
+            wh.clear(wh_tables.TITLE_STAGING, batch)
 
-    stream = stream_folder(wh.spark, wh.path(wh_tables.TITLE_STAGING), schemas.TITLE_STAGING)
-    drain(stream, on_batch, checkpoint)
-    if clear_staging:
-        wh.truncate(wh_tables.TITLE_STAGING)
+    stream = _arrivals(wh, wh_tables.TITLE_STAGING)
+    drain(stream.select("*", F.col("_metadata.file_path").alias("_file")), on_batch, checkpoint)
 
 
 def promote_stats_on_arrival(wh: Warehouse, checkpoint: str) -> None:
@@ -64,8 +71,7 @@ def promote_stats_on_arrival(wh: Warehouse, checkpoint: str) -> None:
             wh, promotion, wh_tables.COUNTER_HISTORY, schemas.COUNTER_HISTORY_REQUIRED, batch_id,
         )
 
-    stream = stream_folder(wh.spark, wh.path(wh_tables.STAT_STAGING), schemas.STAT_STAGING)
-    drain(stream, on_batch, checkpoint)
+    drain(_arrivals(wh, wh_tables.STAT_STAGING), on_batch, checkpoint)
 
 
 def counter_candidates(lookups: DataFrame) -> DataFrame:

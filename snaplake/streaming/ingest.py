@@ -42,17 +42,34 @@ def catalog_snapshot_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Land snapshot rows of arriving page responses under ``landing/year=/month=/day=``."""
+    """Land snapshot rows of arriving page responses under ``landing/year=/month=/day=``.
+
+    The first successful response for a page counts, even if none of its titles could be landed.
+    Which pages have been answered is noted last, in a table beside ``quarantine``. A replayed batch
+    replaces its own quarantined titles and lands only pages that it had not landed before.
+    """
+    answered = f"{quarantine.rstrip('/')}_answered"
+
+    def replace_batch(df: DataFrame, batch_id: int, path: str) -> None:
+        (
+            df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+        )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         ok = batch.where(F.col("http_status") == STATUS_OK)
         first = catalog.final_page_responses(ok).persist()
         try:
             days = [r[0] for r in first.select("snapshot_date").distinct().collect()]
-            landed = _landed_pages(spark, landing, days)
-            fresh = first if landed is None else first.join(landed, ["snapshot_date", "page"], "left_anti")
+            fresh = first
+            if path_exists(spark, answered):
+                known = spark.read.schema("snapshot_date date, page int, batch_id int").parquet(answered)
+                fresh = first.join(known.where(F.col("batch_id") != batch_id), ["snapshot_date", "page"], "left_anti")
             snapshot = catalog.title_snapshot(fresh)
-            rows = raw_json.with_day_partitions(snapshot.rows)
+            replace_batch(snapshot.quarantined, batch_id, quarantine)
+            landed = _landed_pages(spark, landing, days)
+            rows = snapshot.rows if landed is None else snapshot.rows.join(landed, ["snapshot_date", "page"], "left_anti")
+            rows = raw_json.with_day_partitions(rows)
             (
                 rows.write.mode("append")
                 .option("ignoreNullFields", "false")
@@ -60,7 +77,7 @@ def catalog_snapshot_stream(
                 .partitionBy(*raw_json.PARTITIONS)
                 .json(landing)
             )
-            snapshot.quarantined.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(quarantine)
+            replace_batch(fresh.select("snapshot_date", "page"), batch_id, answered)
         finally:
             first.unpersist()
 

@@ -11,7 +11,7 @@ import duckdb
 
 PROJECT_TABLES = [
     "catalog_pages",
-    "stat_lookups",
+    "stat_lookups", "stat_rechecks",
     "title_staging",
     "stat_staging",
     "title_history",

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from snaplake.plans import catalog, fetch
 from tests.oracle import assert_same, data_dir, duck_rows
@@ -92,3 +93,24 @@ def test_first_n_keys_zero_and_prefix(spark):
     top = [r.mal_id for r in catalog.first_n_keys(spark, root, n=7).orderBy("rank").collect()]
     full = [r.mal_id for r in catalog.first_n_keys(spark, root, n=30).orderBy("rank").collect()]
     assert top == full[:7]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fetch_results_cover_every_day_with_documents(spark, folder):
+    root = data_dir(folder)
+    rounds = fetch.fetch_rounds(spark, root, max_rounds=3)
+    for source, table, key in (("pages", "catalog_pages", "page"), ("lookups", "stat_lookups", "mal_id")):
+        answers = {}
+        for day, k, attempt, status in spark.read.parquet(f"{root}/{table}.parquet").select("snapshot_date", key, "attempt", "http_status").collect():
+            if attempt <= 3:
+                answers.setdefault((day, k), []).append((attempt, status))
+        found = {(r.snapshot_date, r.key): r for r in rounds.where(F.col("source") == source).collect()}
+        assert found.keys() == answers.keys()
+        for k, tried in answers.items():
+            first = min((attempt for attempt, status in tried if status == 200), default=None)
+            assert found[k].round == first and (found[k].document is None) == (first is None)
+            assert (found[k].state == "done") == (first is not None)
+    documents = fetch.catalogue_documents(spark, root)
+    assert documents.groupBy("snapshot_date", "mal_id").count().where("count > 1").isEmpty()
+    assert documents.select("snapshot_date").distinct().count() > 1
+    assert fetch.successful_pages(spark, root).select("snapshot_date").distinct().count() > 1

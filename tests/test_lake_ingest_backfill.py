@@ -49,7 +49,6 @@ def test_stage_stats_documents_parse_back(spark, folder):
                                   data.plan_to_watch, data.total, data.scores)
              WHERE snapshot_date = (SELECT max(snapshot_date) FROM stat_lookups)"""
     assert_same(parsed, sql, root)
-    assert staged.where(F.col("scores").contains('":null')).count() >= 0
 
 
 def _day_rows(spark, day, titles):

@@ -3,13 +3,14 @@ import json
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from snaplake.functions.dates import ISO_DATE_TEXT, iso_date_ok, parse_iso_date
 from snaplake.functions.json_values import json_int, json_member, parse_document
-from snaplake.functions.ordering import descending, int_part, packed_order, ts_part
+from snaplake.functions.ordering import descending, int_part, packed_order, wall_clock_part
 from snaplake.operators import backfill, report
 from snaplake.operators.history import insert_if_absent
 from snaplake.operators.responses import stats_snapshot
@@ -86,7 +87,7 @@ def test_packed_order_sorts_like_the_tuple(spark, rows):
     df = spark.createDataFrame(rows, "ts timestamp_ntz, v int, p int")
     packed = df.select(
         "ts", "v", "p",
-        packed_order(ts_part(F.col("ts")), int_part(F.col("v")), descending(int_part(F.col("p")))).alias("k"),
+        packed_order(wall_clock_part(F.col("ts")), int_part(F.col("v")), descending(int_part(F.col("p")))).alias("k"),
     ).collect()
     by_packed = [(r.ts, r.v, r.p) for r in sorted(packed, key=lambda r: r.k)]
 
@@ -183,42 +184,31 @@ def test_loading_days_one_by_one_equals_backfill(spark):
     assert got == sorted(tuple(r) for r in all_at_once.collect())
 
 
-def test_rank_within_spreads_a_hot_key_and_matches_row_number(spark):
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_ranks_and_previous_rows_match_window_functions(spark, coalesce):
     from pyspark.sql.window import Window
 
-    from snaplake.operators.ranking import rank_within
+    from snaplake.operators.ranking import rank_within, with_previous
 
-    # made-up rows: key 1 holds most of them
-    rows = [(1, i % 500, f"t{i}") for i in range(3000)] + [(k, k, "x") for k in range(2, 60)]
-    df = spark.createDataFrame(rows, "k long, o int, t string")
-    order = [F.col("o").asc(), F.col("t").asc()]
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # made-up rows: many keys, key 1 with most rows, some without a time or a key, and another column
+    rows = spark.range(20_000).selectExpr(
+        "CASE WHEN id % 2 = 0 THEN 1 WHEN id % 97 = 0 THEN NULL ELSE id % 700 END AS k",
+        "CASE WHEN id % 31 != 0 THEN timestamp_ntz'2026-03-01' + make_dt_interval(cast(id % 40 AS int), cast(id % 7 AS int)) END AS at",
+        "id AS tie", "concat('row ', id) AS other",
+    ).repartition(16)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
     try:
-        got = rank_within(df, "k", order).select("k", "o", "t", "rank")
-        spread = df.repartitionByRange(F.col("k"), *order).where("k = 1").select(
-            F.spark_partition_id()).distinct().count()
-        expected = df.withColumn("rank", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
-        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
-        assert spread > 1
+        window = Window.partitionBy("k").orderBy(F.col("at").asc_nulls_last(), "tie")
+        ranked = rank_within(rows, "k", "at", [F.col("tie")])
+        expected = rows.withColumn("rank", F.row_number().over(window))
+        assert ranked.count() == 20_000 and ranked.exceptAll(expected).isEmpty()
+        keyed = rows.where("k IS NOT NULL")
+        previous = with_previous(keyed, "k", "at", [F.col("tie")], ["other"])
+        assert previous.exceptAll(keyed.withColumn("previous_other", F.lag("other").over(window))).isEmpty()
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
-def test_distributed_previous_matches_lag_on_a_hot_key(spark):
-    from pyspark.sql.window import Window
-
-    from snaplake.operators.ranking import with_previous
-
-    # made-up rows: key (1, 1) holds most of them
-    rows = [(1, 1, i, i * 7 % 13) for i in range(2000)] + [(k, 2, k, k) for k in range(2, 50)]
-    df = spark.createDataFrame(rows, "a long, b int, o int, v int")
-    order = [F.col("o").asc()]
-    got = with_previous(df, ["a", "b"], order, ["v"]).select("a", "b", "o", "v", "previous_v")
-    w = Window.partitionBy("a", "b").orderBy(*order)
-    expected = df.withColumn("previous_v", F.lag("v").over(w))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
-
-
 @settings(max_examples=4, deadline=None)
 @given(st.integers(min_value=1, max_value=17), st.integers(min_value=0, max_value=10**6))
 def test_report_ignores_input_partitioning(spark, partitions, seed):

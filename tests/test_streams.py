@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from snaplake.plans import catalog, fetch, streams, warehouse
@@ -36,7 +38,7 @@ def test_restart_and_replay_add_nothing(spark):
     loads = sorted(r[0] for r in staging.select("load_date").distinct().collect())
     # land the first load, drain, then land the second load and drain again from the checkpoint
     staging.where(F.col("load_date") == loads[0]).write.mode("append").parquet(wh.path(wh_tables.TITLE_STAGING))
-    history.promote_titles_on_arrival(wh, f"{work}/cp", clear_staging=False)
+    history.promote_titles_on_arrival(wh, f"{work}/cp", clear_staging=True)
     after_first = wh.read(wh_tables.TITLE_HISTORY).count()
     history.promote_titles_on_arrival(wh, f"{work}/cp", clear_staging=False)
     assert wh.read(wh_tables.TITLE_HISTORY).count() == after_first
@@ -52,6 +54,41 @@ def test_restart_and_replay_add_nothing(spark):
     assert wh.read(wh_tables.TITLE_HISTORY).count() == expected
 
 
+def test_rows_staged_during_a_refresh_stay_staged(spark):
+    from snaplake.session import new_work_dir
+    from snaplake.sources import warehouse as wh_tables
+    from snaplake.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, new_work_dir(spark, "test-late-rows"))
+    wh.create()
+    def stage(title_id):
+        row = (title_id, "a title", None, None, 1.0, 1, dt.datetime(2026, 4, 1), True, None, None)
+        wh.append(spark.createDataFrame([row], wh_tables.TABLES[wh_tables.TITLE_STAGING]), wh_tables.TITLE_STAGING)
+
+    stage(1)
+    read = wh.read_files(wh_tables.TITLE_STAGING)
+    stage(2)
+    wh.clear(wh_tables.TITLE_STAGING, read)
+    assert [r.id for r in wh.read(wh_tables.TITLE_STAGING).collect()] == [2]
+
+
+def test_a_page_counts_as_answered_even_if_all_its_titles_are_held_back(spark):
+    from snaplake.schemas import CATALOG_PAGES
+    from snaplake.session import new_work_dir
+    from snaplake.streaming import ingest as stream_ingest
+
+    work = new_work_dir(spark, "test-answered")
+    answer = """DATE'2026-04-20' AS snapshot_date, 1 AS page, {} AS attempt, 200 AS http_status, timestamp'2026-04-20' AS fetched_at,
+        from_json('{{"pagination":null,"data":[{{"mal_id":5,"aired":{}}}]}}', '{}') AS body"""
+    shape = f"pagination {CATALOG_PAGES['pagination'].dataType.simpleString()}, data {CATALOG_PAGES['data'].dataType.simpleString()}"
+    for attempt, aired in ((1, "null"), (2, '{"from":"2020-01-01"}')):  # made up: only the first lacks dates
+        page = spark.sql("SELECT " + answer.format(attempt, aired, shape)).select("*", "body.*").drop("body")
+        page.write.mode("append").parquet(f"{work}/in/catalog_pages.parquet")
+        stream_ingest.catalog_snapshot_stream(spark, f"{work}/in", f"{work}/raw", f"{work}/held", f"{work}/cp")
+    assert spark.read.parquet(f"{work}/held").count() == 1
+    assert not spark.read.text(f"{work}/raw", recursiveFileLookup=True).where("length(value) > 2").count()
+
+
 def test_compacted_outcome_counts_give_the_same_summary(spark):
     from snaplake.session import new_work_dir
     from snaplake.streaming import ingest as stream_ingest

@@ -14,6 +14,22 @@ CASES = [
 ]
 
 
+def test_wall_clock_times_survive_clock_changes(new_york_session):
+    from pyspark.sql import functions as F
+
+    from snaplake.functions.dates import iso_date_ok, utc_wall_clock
+    from snaplake.operators.report import pivot_scores
+
+    spark = new_york_session
+    instants = spark.createDataFrame([(1793514600,), (1793518200,), (1772953800,)], "s long")
+    clock = instants.select(utc_wall_clock(F.timestamp_seconds("s")).cast("string").alias("t"))
+    assert [r.t for r in clock.collect()] == ["2026-11-01 06:30:00", "2026-11-01 07:30:00", "2026-03-08 07:10:00"]
+    states = spark.sql("""SELECT 1L AS anime_id, 5 AS score, votes, 1.0D AS percentage, load_date FROM VALUES
+        (9, timestamp_ntz'2026-03-08 02:50:00'), (4, timestamp_ntz'2026-03-08 03:10:00') AS t(votes, load_date)""")
+    assert pivot_scores(states).first()["5"] == 4
+    assert not spark.range(1).select(iso_date_ok(F.lit("1998-04-03\n")).alias("ok")).first().ok
+
+
 @pytest.fixture
 def new_york_session(spark):
     before = spark.conf.get("spark.sql.session.timeZone")

@@ -7,6 +7,8 @@ CASES = [
     ("audience_growth", trends.audience_growth, trends.AUDIENCE_GROWTH_SQL),
     ("score_histogram_daily", trends.score_histogram_daily, trends.SCORE_HISTOGRAM_DAILY_SQL),
     ("status_transitions", trends.status_transitions, trends.STATUS_TRANSITIONS_SQL),
+    ("audience_drops", trends.audience_drops, trends.AUDIENCE_DROPS_SQL),
+    ("stale_titles", trends.stale_titles, trends.STALE_TITLES_SQL),
     ("score_history_gaps", trends.score_history_gaps, trends.SCORE_HISTORY_GAPS_SQL),
 ]
 

@@ -72,7 +72,7 @@ def test_init_warehouse_registers_tables(spark):
     assert listing.count() == 6
     assert spark.catalog.tableExists("anime.anime_scores")
     comment = [r for r in spark.sql("DESCRIBE TABLE anime.anime_stats").collect() if r.col_name == "watching"][0]
-    assert comment.comment.startswith("Number of users")
+    assert comment.comment.startswith("List entries")
 
 
 def test_batch_with_null_in_required_column_is_refused(spark):
