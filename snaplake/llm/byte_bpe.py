@@ -79,8 +79,8 @@ class ByteBpe(dict):
         self.pattern = regex.compile(pattern)
 
     def _encode(self, text: str) -> bytes:
-        pretokens = [as_chars(part.encode()) for part in self.pattern.findall(text)]
-        ids = [i for part in self.model.encode(pretokens, num_threads=1) for i in part]
+        # One by one: for a list of texts, sentencepiece would start threads each time.
+        ids = [i for part in self.pattern.findall(text) for i in self.model.encode(as_chars(part.encode()))]
         return np.array(ids, dtype="<u4").tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
