@@ -7,11 +7,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from snaplake.operators import backfill, catalog
+from snaplake.operators.report import history_growth
 from snaplake.operators.responses import ok_documents
 from snaplake.plans.catalog import TITLE_SNAPSHOT_SQL
 from snaplake.plans.fetch import INGEST_STATS_SQL
 from snaplake.plans.report import stats_and_scores_sql
 from snaplake.plans.warehouse import refresh_report, sql_iso_date, sql_iso_date_ok
+from snaplake.schemas import (
+    COUNTER_HISTORY_KEY,
+    COUNTER_HISTORY_TABLE,
+    SCORE_HISTORY_KEY,
+    SCORE_HISTORY_TABLE,
+    TITLE_HISTORY_KEY,
+    TITLE_HISTORY_TABLE,
+)
 from snaplake.session import new_work_dir, run_together
 from snaplake.sources import warehouse as wh_tables
 from snaplake.sources.tables import read_table
@@ -48,6 +57,22 @@ REPORT_FROM_RAW_SQL = (
 )
 
 
+
+def _sql_gained(rebuilt: str, stored: str, key: list[str]) -> str:
+    return f"SELECT * FROM ({rebuilt}) n WHERE NOT EXISTS (SELECT 1 FROM {stored} h WHERE {' AND '.join(f'h.{c} = n.{c}' for c in key)})"
+
+
+CATCH_UP_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, CAST(load_date AS DATE) AS load_day, count(*) AS rows_added, count(DISTINCT {key[0]}) AS titles "
+    f"FROM ({_sql_gained(rebuilt, stored, key)}) GROUP BY 1, 2"
+    for name, rebuilt, stored, key in [
+        (TITLE_HISTORY_TABLE, BACKFILL_TITLE_HISTORY_SQL, "title_history", TITLE_HISTORY_KEY),
+        (COUNTER_HISTORY_TABLE, BACKFILL_COUNTER_HISTORY_SQL, "counter_history", COUNTER_HISTORY_KEY),
+        (SCORE_HISTORY_TABLE, BACKFILL_SCORE_HISTORY_SQL, "score_history", SCORE_HISTORY_KEY),
+    ]
+)
+
+
 @dataclass
 class RebuiltHistories:
     titles: DataFrame
@@ -80,6 +105,32 @@ def backfill_histories_job(pages: DataFrame, lookups: DataFrame, wh: Warehouse)
     )
 
 
+def catch_up_job(pages: DataFrame, lookups: DataFrame, wh: Warehouse) -> DataFrame:
+    """Append to the histories of ``wh`` what the raw responses hold beyond them, and store the
+    report anew. Returns rows and titles gained per table and load day.
+
+    Stored rows never change, so a run that stopped between two tables is completed by the next.
+    """
+    documents = ok_documents(lookups)
+
+    def gain(built: backfill.Backfill, table: tuple[str, str], key: list[str]):
+        def run() -> DataFrame:
+            wh.quarantine(built.quarantined, table)
+            new = wh.materialize(built.rows.join(wh.read(table).select(*key), key, "left_anti"), table[1])
+            wh.append(new, table)
+            return new
+
+        return run
+
+    gained = run_together(
+        gain(backfill.backfill_titles(catalog.title_snapshot(pages).rows), wh_tables.TITLE_HISTORY, TITLE_HISTORY_KEY),
+        gain(backfill.backfill_counters(documents), wh_tables.COUNTER_HISTORY, COUNTER_HISTORY_KEY),
+        gain(backfill.backfill_scores(documents), wh_tables.SCORE_HISTORY, SCORE_HISTORY_KEY),
+    )
+    refresh_report(wh)
+    return history_growth(*gained).withColumnRenamed("rows", "rows_added")
+
+
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, tables_dir, "catalog_pages"), read_table(spark, tables_dir, "stat_lookups")
 
@@ -121,3 +172,10 @@ def report_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     backfill_histories_job(pages, lookups, wh)
     return refresh_report(wh)
 
+
+
+def catch_up_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the folder's histories up to date from its raw responses; what each table gained."""
+    wh = Warehouse(spark, new_work_dir(spark, "catch_up_warehouse"))
+    wh.seed(tables_dir, [wh_tables.TITLE_HISTORY, wh_tables.COUNTER_HISTORY, wh_tables.SCORE_HISTORY])
+    return catch_up_job(*_inputs(spark, tables_dir), wh)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from snaplake import schemas
 from snaplake.operators import report as report_ops
+from snaplake.operators import staged_json
 from snaplake.operators import warehouse as ops
 from snaplake.operators.history import ConstraintViolation
 from snaplake.plans.report import stats_and_scores_sql
@@ -89,6 +90,42 @@ SELECT anime_id, load_date, CAST(pos AS INTEGER) AS pos,
        {_sql_double('el', '$.percentage')} AS percentage
 FROM ({_STAGED_ELEMENTS})"""
 
+
+
+def _sql_whole(doc: str, path: str) -> str:
+    return (
+        f"CASE WHEN json_type({doc}, '{path}') IN ('BIGINT', 'UBIGINT') "
+        f"THEN TRY_CAST(json_extract_string({doc}, '{path}') AS INTEGER) END"
+    )
+
+
+_STAGED_OBJECTS = """
+SELECT * FROM stat_staging WHERE CASE WHEN json_valid(scores) THEN json_type(scores) = 'OBJECT' END"""
+
+PARSE_JSON_RECORDS_SQL = f"""
+SELECT anime_id, load_date, {", ".join(f"{_sql_whole('scores', '$.' + c)} AS {c}" for c in schemas.COUNTERS)},
+       CASE WHEN json_type(scores, '$.scores') = 'ARRAY' THEN list_transform(
+         CAST(json_extract(scores, '$.scores') AS JSON[]), lambda b: CASE WHEN json_type(b) = 'OBJECT' THEN
+           {{'score': {_sql_whole('b', '$.score')}, 'votes': {_sql_whole('b', '$.votes')},
+            'percentage': {_sql_double('b', '$.percentage')}}} END) END AS scores
+FROM ({_STAGED_OBJECTS})"""
+
+JSON_STRUCTURE_SQL = f"""
+WITH found AS (
+  SELECT regexp_replace(substr(t.fullkey, 3), '\\[\\d+\\]', '[]', 'g') AS path, t.type AS json
+  FROM ({_STAGED_OBJECTS}) s, json_tree(s.scores) t WHERE t.fullkey != '$'
+),
+kinds AS (
+  SELECT path, CASE WHEN json IN ('BIGINT', 'UBIGINT', 'HUGEINT') THEN 'bigint' WHEN json = 'DOUBLE' THEN 'double'
+                    WHEN json = 'VARCHAR' THEN 'string' WHEN json = 'OBJECT' THEN 'struct'
+                    WHEN json != 'NULL' THEN lower(json) END AS kind FROM found
+),
+listed AS (SELECT path, list_sort(list(DISTINCT kind) FILTER (kind IS NOT NULL)) AS kinds, count(kind) AS filled,
+                  count(*) - count(kind) AS nulls FROM kinds GROUP BY path)
+SELECT path, CASE WHEN kinds = ['bigint', 'double'] THEN 'double' WHEN len(kinds) > 1 THEN 'string' ELSE kinds[1] END AS type,
+       coalesce(len(kinds) > 1 AND kinds != ['bigint', 'double'], false) AS mixed, filled, nulls
+FROM listed"""
+
 PARSE_AIRED_DATES_SQL = f"""
 SELECT id, load_date, aired_from AS aired_from_text, aired_to AS aired_to_text,
        {sql_iso_date('aired_from')} AS aired_from, {sql_iso_date('aired_to')} AS aired_to,
@@ -346,6 +383,26 @@ def explode_staged_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.explode_staged_scores(read_table(spark, tables_dir, "stat_staging"))
 
 
+def _hold_unreadable(staging: DataFrame, name: str) -> DataFrame:
+    """Staged statistics as typed documents; records without a JSON object go to quarantine."""
+    records = staged_json.parse_json_records(staging)
+    held = records.where(~F.col("readable")).select("anime_id", "load_date", F.lit("no_json_object").alias("reason"))
+    Warehouse(staging.sparkSession, new_work_dir(staging.sparkSession, name)).quarantine(held, wh_tables.STAT_STAGING)
+    return records.where("readable").drop("readable")
+
+
+def parse_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged statistics as whole typed documents, unreadable records set aside."""
+    return _hold_unreadable(read_table(spark, tables_dir, "stat_staging"), "parse_json_records")
+
+
+def json_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the staged statistics text holds, path by path, so that drifting types show."""
+    staging = read_table(spark, tables_dir, "stat_staging")
+    _hold_unreadable(staging, "json_structure")
+    return staged_json.json_structure(staging.select("scores"))
+
+
 def parse_aired_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged aired text converted to dates, with validity flags."""
     return ops.parse_aired_dates(read_table(spark, tables_dir, "title_staging"))
