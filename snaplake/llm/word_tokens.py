@@ -10,37 +10,59 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 400_000  # twice this many are kept
 LONGEST_KNOWN = 64
 
+# Byte-level vocabularies write bytes as characters; those without a printable one are moved up.
+_MOVED = {byte: 289 + i for i, byte in enumerate([*range(127, 161), 173])}
+
 
 class WordTokens(dict):
-    """Maps a piece of text without blanks to its ids as little-endian unsigned 32-bit integers."""
+    """Maps a piece of text without blanks to its ids as little-endian unsigned 32-bit integers.
+
+    When it is full, its words are set aside, and those that occur again come back.
+    """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.model = self.tokenizer.model
+        self.set_aside: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        bare = piece.rstrip(".,;:!?")
-        if bare != piece and bare[-1:].isalnum():
-            ids = self[bare] + self[piece[len(bare) :]]
-        elif piece.isascii() and piece.lower() != piece:
-            ids = self[piece.lower()]
-        else:
-            ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        ids = self.set_aside.get(piece)
+        if ids is None:
+            ids = self._encoded(piece)
         if len(self) >= KNOWN_WORDS:
+            self.set_aside = dict(self)
             self.clear()
         if len(piece) <= LONGEST_KNOWN:
             self[piece] = ids
         return ids
 
+    def _encoded(self, piece: str) -> bytes:
+        bare = piece.rstrip(".,;:!?")
+        if bare != piece and bare[-1:].isalnum() and bare[-1] != "\u0130":  # lower-cased, it ends in a mark
+            return self[bare] + self[piece[len(bare) :]]
+        if piece.isascii() and piece.lower() != piece:
+            return self[piece.lower()]
+        if _is_plain_word(piece):
+            found = self.model.tokenize(piece.encode().decode("latin-1").translate(_MOVED))
+            return np.array([token.id for token in found], dtype="<u4").tobytes()
+        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a whole text, as the tokenizer gives them; none for NULL."""
         pieces = (text or "").replace("\n", " ").split(" ")
         return np.frombuffer(b"".join(map(self.__getitem__, pieces)), dtype="<u4")
 
 
+def _is_plain_word(piece: str) -> bool:
+    """Whether a piece is one word that normalising leaves as it is: lower-case Latin letters, none
+    of them combining. Such words go straight to the vocabulary's merges."""
+    return piece.isalpha() and max(piece) < "\u0250" and piece.lower() == piece
+
+
 @lru_cache(maxsize=2)
 def word_tokens(definition: str) -> WordTokens:
     """The worker's one tokenizer for a definition.
