@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from snaplake.functions.dates import utc_day
 from snaplake.functions.ordering import int_part, packed_order, ts_part
-from snaplake.functions.responses import STATUS_OK, outcome_of
+from snaplake.functions.responses import REJECTED, STATUS_OK, outcome_of
 from snaplake.operators.nested import flatten_struct
 from snaplake.schemas import COUNTERS
 
@@ -166,6 +166,23 @@ def catalogue_documents(keys: DataFrame, lookups: DataFrame) -> DataFrame:
     return consolidate_lookups(lookups).join(keys.distinct(), ["snapshot_date", "mal_id"], "left_semi")
 
 
+def lookup_outcomes(keys: DataFrame, answers: DataFrame) -> DataFrame:
+    """How the lookup of each (snapshot_date, mal_id) of ``keys`` ended: "landed" with its first
+    document, "failed" if the last answer was final, else "unfinished" (also without an answer)."""
+    ok = F.col("http_status") == STATUS_OK
+    order = packed_order(ts_part(F.col("fetched_at")), int_part(F.col("attempt")), int_part(F.col("http_status")))
+    per_key = answers.groupBy("snapshot_date", "mal_id").agg(
+        F.min_by(F.when(ok, F.struct("fetched_at", "data")), F.when(ok, order)).alias("done"),
+        F.max_by("http_status", order).alias("last_status"),
+    )
+    final = F.col("last_status").isNotNull() & (outcome_of(F.col("last_status")) == REJECTED)
+    outcome = F.when(F.col("done").isNotNull(), "landed").when(final, "failed").otherwise("unfinished")
+    return keys.join(per_key, ["snapshot_date", "mal_id"], "left").select(
+        "snapshot_date", "mal_id", outcome.alias("outcome"), "done.fetched_at",
+        *[F.col(f"done.data.{c}").alias(c) for c in [*COUNTERS, "scores"]],
+    )
+
+
 def answers_by_round(responses: DataFrame, source: str, key: str, document: Column, max_rounds: int) -> DataFrame:
     """How each requested key of a day ended after at most ``max_rounds`` rounds of requests.
 

@@ -13,19 +13,21 @@ folder under the session's checkpoint root.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.functions.json_values import INT_MAX, INT_MIN
+from snaplake.functions.responses import STATUS_OK
 from snaplake.operators import catalog
 from snaplake.operators.nested import to_json_text
-from snaplake.operators.responses import stats_snapshot
+from snaplake.operators.responses import lookup_outcomes, stats_snapshot
 from snaplake.plans.catalog import TITLE_SNAPSHOT_SQL
 from snaplake.plans.fetch import INGEST_STATS_SQL
-from snaplake.schemas import COUNTERS, STATS_SNAPSHOT, TITLE_SNAPSHOT, TITLE_STAGING
-from snaplake.session import new_work_dir, run_together
+from snaplake.schemas import COUNTERS, STAT_LOOKUPS, STATS_SNAPSHOT, TITLE_SNAPSHOT, TITLE_STAGING
+from snaplake.session import new_work_dir, path_exists, run_together
 from snaplake.sources import paged, raw_json
 from snaplake.sources.lookup import LOOKUP_SCHEMA, lookup_enrich, parse_lookup_responses
 from snaplake.sources import warehouse as wh_tables
@@ -55,6 +57,24 @@ SELECT mal_id AS anime_id,
 FROM ({INGEST_STATS_SQL})
 WHERE snapshot_date = (SELECT max(snapshot_date) FROM stat_lookups)"""
 
+LOOKUP_OUTCOMES_SQL = """
+WITH first AS (
+  SELECT * FROM catalog_pages WHERE http_status = 200
+  QUALIFY row_number() OVER (PARTITION BY snapshot_date, page ORDER BY attempt, fetched_at) = 1
+),
+keys AS (SELECT DISTINCT snapshot_date, t.mal_id AS mal_id FROM (SELECT snapshot_date, unnest(data) AS t FROM first)),
+last AS (SELECT snapshot_date, mal_id, http_status FROM stat_lookups
+         QUALIFY row_number() OVER (PARTITION BY snapshot_date, mal_id
+                                    ORDER BY fetched_at DESC, attempt DESC, http_status DESC) = 1),
+done AS (SELECT * FROM stat_lookups WHERE http_status = 200
+         QUALIFY row_number() OVER (PARTITION BY snapshot_date, mal_id ORDER BY fetched_at, attempt) = 1)
+SELECT k.snapshot_date, k.mal_id,
+       CASE WHEN d.mal_id IS NOT NULL THEN 'landed' WHEN l.http_status != 429 THEN 'failed' ELSE 'unfinished' END AS outcome,
+       d.fetched_at, d.data.watching, d.data.completed, d.data.on_hold, d.data.dropped, d.data.plan_to_watch, d.data.total,
+       d.data.scores
+FROM keys k LEFT JOIN done d ON d.snapshot_date = k.snapshot_date AND d.mal_id = k.mal_id
+LEFT JOIN last l ON l.snapshot_date = k.snapshot_date AND l.mal_id = k.mal_id"""
+
 
 @dataclass
 class IngestResult:
@@ -183,6 +203,48 @@ def ingest_catalog_from_api(
     return result
 
 
+def land_in_waves(keys: DataFrame, ask: Callable[[DataFrame], DataFrame], path: str, wave_keys: int) -> None:
+    """Ask for ``keys`` (column ``key``) in waves of about ``wave_keys``, each landed before the next.
+
+    ``ask`` turns keys into responses (key, http_status, ...). Keys with a successful response
+    under ``path`` are not asked again, so a run that stopped goes on where it was.
+    """
+    pending = keys.select("key").distinct()
+    if path_exists(keys.sparkSession, path):
+        landed = keys.sparkSession.read.parquet(path).where(F.col("http_status") == STATUS_OK)
+        pending = pending.join(landed.select("key"), "key", "left_anti")
+    waves = -(-pending.count() // wave_keys) or 1
+    for wave in range(waves):
+        in_wave = F.pmod(F.xxhash64("key"), F.lit(waves)) == wave
+        ask(pending.where(in_wave)).write.mode("append").parquet(path)
+
+
+def finish_lookups(keys: DataFrame, lookups: DataFrame, work_root: str, wave_keys: int = 10_000_000) -> DataFrame:
+    """Land the recorded answers for ``keys`` (snapshot_date, mal_id) day by day and in waves, and
+    account for every key (see :func:`~snaplake.operators.responses.lookup_outcomes`).
+
+    The account is kept under ``work_root/outcomes``, by outcome and day. After a stop, the same
+    call asks only for what has not landed.
+    """
+    spark = keys.sparkSession
+    answers = spark.createDataFrame([], STAT_LOOKUPS)
+    for day in _days(keys.where("snapshot_date IS NOT NULL")):
+        of_day = F.col("snapshot_date") == F.lit(day)
+        recorded = lookups.where(of_day).withColumnRenamed("mal_id", "key")
+        path = f"{work_root}/answers/{day}"
+        land_in_waves(
+            keys.where(of_day).select(F.col("mal_id").alias("key")),
+            lambda asked: recorded.join(asked, "key", "left_semi"), path, wave_keys,
+        )
+        answers = answers.unionByName(spark.read.parquet(path).withColumnRenamed("key", "mal_id"))
+    outcomes = lookup_outcomes(keys, answers)
+    folder = f"{work_root}/outcomes"
+    outcomes.hint("rebalance", "outcome", "snapshot_date").write.mode("overwrite").partitionBy(
+        "outcome", "snapshot_date"
+    ).parquet(folder)
+    return spark.read.schema(outcomes.schema).parquet(folder).select(*outcomes.columns)
+
+
 def ingest_stats_from_api(
     spark: SparkSession,
     snapshot_root: str,
@@ -191,15 +253,21 @@ def ingest_stats_from_api(
     transport: str = "http",
     rate: float = 2.0,
     partitions: int = 8,
+    wave_keys: int = 1_000,
 ) -> IngestResult:
     """The whole statistics ingest: look up every key of the day's landed title snapshot (no
-    sample), land the responses once, then land one document per successful lookup."""
+    sample), then land one document per successful lookup.
+
+    Responses are landed in waves of ``wave_keys`` keys. After a stop, the same call asks only for
+    the keys that have no document yet.
+    """
     snapshot = raw_json.read_snapshot_day(spark, snapshot_root, day)
-    fetched = lookup_enrich(
-        catalog.extract_keys(snapshot), transport=transport, rate=rate, partitions=partitions
-    )
     responses = f"{work_root}/responses/snapshot_date={day.isoformat()}"
-    fetched.write.mode("overwrite").parquet(responses)
+    land_in_waves(
+        snapshot.select(F.col("mal_id").cast("long").alias("key")),
+        lambda asked: lookup_enrich(asked, "key", transport=transport, rate=rate, partitions=partitions),
+        responses, wave_keys,
+    )
     landed = parse_lookup_responses(spark.read.schema(LOOKUP_SCHEMA).parquet(responses), day)
     result = ingest_stats_job(landed, f"{work_root}/raw")
     result.responses = landed
@@ -247,6 +315,12 @@ def ingest_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.select(*STATS_SNAPSHOT.fieldNames())
 
 
+def recorded_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the recorded answers for every catalogue key; how each key's lookup ended."""
+    keys = catalog.snapshot_keys(read_table(spark, tables_dir, "catalog_pages"))
+    return finish_lookups(keys, read_table(spark, tables_dir, "stat_lookups"), new_work_dir(spark, "recorded_outcomes"))
+
+
 def write_raw_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the title snapshot rows of every day; one report row per written day."""
     work = new_work_dir(spark, "write_raw_snapshot")

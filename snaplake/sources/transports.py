@@ -8,6 +8,7 @@ Transports are built inside tasks from a plain string spec, so workers need only
 
 from __future__ import annotations
 
+import http.client
 import sys
 import time
 import urllib.error
@@ -16,6 +17,7 @@ from typing import NamedTuple
 
 from pyspark import cloudpickle
 
+TRY_AGAIN = 429
 RECORDED_COLUMNS = ["url", "attempt", "http_status", "body"]
 
 
@@ -25,7 +27,10 @@ class Response(NamedTuple):
 
 
 class HttpTransport:
-    """GET over HTTP(S); a non-2xx answer is returned as its status with no body."""
+    """GET over HTTP(S); a non-2xx answer is returned as its status with no body.
+
+    A refused, broken or timed-out connection counts as being asked to try again later.
+    """
 
     def __init__(self, timeout: float = 30.0):
         self.timeout = timeout
@@ -40,6 +45,8 @@ class HttpTransport:
                 return Response(answer.status, answer.read().decode("utf-8"))
         except urllib.error.HTTPError as error:
             return Response(error.code, None)
+        except (OSError, http.client.HTTPException):
+            return Response(TRY_AGAIN, None)
 
 
 class RecordedTransport:

@@ -10,11 +10,13 @@ Writes follow three rules:
   so a table is never read and written by the same job;
 * staging is cleared file by file: files that a job has read are noted as done and no longer read,
   so rows that land meanwhile stay;
-* the report is replaced as a whole (it is derived data).
+* the report is replaced as a whole: a new version is written beside the stored one, which is read
+  until the new one is complete. Old versions stay until their folders are removed by hand.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass, field
 
@@ -46,6 +48,8 @@ REPORT = (schemas.HISTORY_DB, schemas.REPORT_TABLE)
 # Parquet options of the stored report: a bloom filter on the title for exact-title lookups.
 REPORT_WRITER_OPTIONS = {"parquet.bloom.filter.enabled#anime_title": "true"}
 
+_VERSION = "version string, stored_at long"
+
 # The input-folder table that seeds each warehouse table.
 SEED_NAMES = {
     TITLE_STAGING: "title_staging",
@@ -70,8 +74,19 @@ class Warehouse:
 
     def path(self, table: tuple[str, str]) -> str:
         db, name = table
+        if table == REPORT and path_exists(self.spark, self._versions):
+            versions = self.spark.read.schema(_VERSION).parquet(self._versions)
+            return self._version_path(versions.agg(F.max_by("version", "stored_at")).first()[0])
         return f"{self.root.rstrip('/')}/{db}/{name}"
 
+    @property
+    def _versions(self) -> str:
+        """The list of complete reports."""
+        return f"{self.root.rstrip('/')}/_report_versions"
+
+    def _version_path(self, version: str) -> str:
+        return f"{self.root.rstrip('/')}/_reports/{version}"
+
     def read(self, table: tuple[str, str]) -> DataFrame:
         return self.read_files(table).drop("_file")
 
@@ -98,11 +113,8 @@ class Warehouse:
     def append(self, df: DataFrame, table: tuple[str, str]) -> None:
         df.select(*TABLES[table].fieldNames()).write.mode("append").parquet(self.path(table))
 
-    def replace(self, df: DataFrame, table: tuple[str, str], writer_options: dict | None = None) -> None:
-        writer = df.select(*TABLES[table].fieldNames()).write.mode("overwrite")
-        for key, value in (writer_options or {}).items():
-            writer = writer.option(key, value)
-        writer.parquet(self.path(table))
+    def replace(self, df: DataFrame, table: tuple[str, str]) -> None:
+        df.select(*TABLES[table].fieldNames()).write.mode("overwrite").parquet(self.path(table))
 
     def store_report(self, report: DataFrame) -> DataFrame:
         """Replace the stored report with ``report``, clustered for point lookups.
@@ -120,9 +132,21 @@ class Warehouse:
             .sortWithinPartitions("anime_id", "load_date")
             .drop("_row_hash")
         )
-        self.replace(clustered, REPORT, REPORT_WRITER_OPTIONS)
+        version = uuid.uuid4().hex
+        clustered.select(*schemas.REPORT.fieldNames()).write.options(**REPORT_WRITER_OPTIONS).parquet(self._version_path(version))
+        stored = self.spark.createDataFrame([(version, time.time_ns())], _VERSION)
+        stored.coalesce(1).write.mode("append").parquet(self._versions)
+        self._repoint_catalog(self._version_path(version))
         return self.read(REPORT)
 
+    def _repoint_catalog(self, path: str) -> None:
+        """Let the catalogue's entry of this warehouse's report, if there is one, show ``path``."""
+        name = ".".join(REPORT)
+        if self.spark.catalog.tableExists(name):
+            entry = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+            if entry and self.root.rstrip("/") in entry["data_type"]:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+
     def materialize(self, df: DataFrame, name: str, required: list[str] | None = None) -> DataFrame:
         """Write a batch to its own folder and read it back, cutting the lineage.
 

@@ -2,9 +2,10 @@ import json
 
 import pytest
 
+from snaplake.plans import ingest
 from snaplake.session import new_work_dir
 from snaplake.sources import lookup, paged
-from snaplake.sources.transports import RecordedTransport
+from snaplake.sources.transports import HttpTransport, RecordedTransport
 
 PAGE_URL = "https://api.example.net/v4/anime?page=%d&sfw=true"
 STATS_URL = "https://api.example.net/v4/anime/%d/statistics"
@@ -211,3 +212,27 @@ def test_daily_run_from_api_to_report(spark, recorded_pages):
     assert [(r.anime_id, r.anime_title, r.total, r["9"]) for r in report] == [
         (1, "Title 1", 4, 3), (2, "Title 2", 4, 3), (3, "Title 3", 4, 3)
     ]
+
+
+def test_stopped_waves_go_on_with_what_is_missing(spark):
+    keys = spark.range(40).withColumnRenamed("id", "key")
+    path = f"{new_work_dir(spark, 'test-waves')}/answers"
+    asked = []
+
+    def ask(wave):
+        if len(asked) == 2:
+            raise ConnectionError("stopped")
+        asked.append({row.key for row in wave.collect()})
+        return wave.selectExpr("key", "IF(key = 7, 429, 200) AS http_status")
+
+    with pytest.raises(ConnectionError):
+        ingest.land_in_waves(keys, ask, path, 10)
+    landed = set.union(*asked) - {7}
+    assert 0 < len(landed) < 40
+    asked.clear()
+    ingest.land_in_waves(keys, ask, path, 40)
+    assert asked == [set(range(40)) - landed]
+
+
+def test_refused_connection_is_tried_again():
+    assert HttpTransport(timeout=1).get("http://127.0.0.1:1/", 1).status == 429

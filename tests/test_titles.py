@@ -1,6 +1,6 @@
 import pytest
 
-from snaplake.plans import backfill, titles, warehouse
+from snaplake.plans import backfill, ingest, titles, warehouse
 from tests.oracle import assert_same, data_dir
 
 CASES = [
@@ -9,6 +9,7 @@ CASES = [
     (titles.published_score_check, titles.PUBLISHED_SCORE_CHECK_SQL),
     (warehouse.parse_json_records, warehouse.PARSE_JSON_RECORDS_SQL),
     (warehouse.json_structure, warehouse.JSON_STRUCTURE_SQL),
+    (ingest.recorded_outcomes, ingest.LOOKUP_OUTCOMES_SQL),
     (backfill.catch_up_warehouse, backfill.CATCH_UP_SQL),
 ]
 

@@ -1,7 +1,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from snaplake import schemas
 from snaplake.plans import report, warehouse
 from snaplake.session import new_work_dir
 from snaplake.sources import warehouse as wh_tables
@@ -157,3 +159,15 @@ def test_title_lookup_is_exact_about_case_blanks_and_unicode(spark):
         got = warehouse.lookup_report(wh, title=title).collect()
         assert [r.anime_title for r in got] == [title]
     assert warehouse.lookup_report(wh, title="gintama").count() == 0
+
+
+def test_a_refresh_that_fails_leaves_the_stored_report(spark):
+    wh = Warehouse(spark, new_work_dir(spark, "test-report"))
+    wh.create()
+    row = spark.range(1).select(*[F.lit(1).cast(f.dataType).alias(f.name) if f.name != "load_date" else F.lit("2026-04-20").cast("date").alias(f.name) for f in schemas.REPORT])
+    wh.store_report(row)
+    with pytest.raises(Exception, match="halfway"):
+        wh.store_report(row.withColumn("anime_title", F.raise_error(F.lit("halfway")).cast("string")))
+    assert wh.read(wh_tables.REPORT).count() == 1
+    wh.store_report(row.union(row))
+    assert wh.read(wh_tables.REPORT).count() == 2
