@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from snaplake.llm import best_fit, byte_bpe, exact_dedup, jobs, licenses, quality, sharding, simhash, window_packing
+from snaplake.llm import best_fit, byte_bpe, exact_dedup, jobs, licenses, quality, sharding, simhash, window_packing, word_tokens
 
 LONG = " ".join(f"word{i % 977} of{i % 31}." for i in range(30_000))
 TEXTS = [
@@ -120,6 +120,13 @@ def word_ids():
     return definition, [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in TEXTS]
 
 
+def test_words_have_the_ids_that_the_tokenizer_gives(word_ids):
+    definition, _ = word_ids
+    words = word_tokens.WordTokens(definition)
+    for text in ["İ, ÉTÉ. été; don't", "e\u0301te\u0301 ªb ß µ Ǆ ŉ", "x\xad \x7f¡ ÿÿ 12ab, (a).", "\u0250b ñandú! ÑANDÚ"]:
+        assert words.encode(text).tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_rows_hold_every_document_once(docs, word_ids):
     definition, expected = word_ids
     got = {i: [] for i in range(len(TEXTS))}
