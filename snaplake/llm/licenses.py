@@ -61,7 +61,7 @@ NAMES = [
     ("cc-by-nc-nd", "cc", ["cc by nc nd [1-4]? [05]?"]),
     ("cc-by-4.0", "cc", ["cc by 4 0"]),
     ("cc-by", "commons", ["creative commons attribution"]),
-    ("cc-by-sa", "commons", ["creative commons attribution share ?alike", "creative commons attribution sharealike"]),
+    ("cc-by-sa", "commons", ["creative commons attribution share alike", "creative commons attribution sharealike"]),
     ("cc-by-nc", "commons", ["creative commons attribution non commercial", "creative commons attribution noncommercial"]),
 ]
 # What stands around a name, with the rule's priority.

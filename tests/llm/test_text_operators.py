@@ -88,6 +88,23 @@ def test_licence_phrases_are_counted_and_covered_names_dropped(docs):
     assert len(licenses.rules()) > 200
 
 
+def test_every_licence_rule_compiles(spark):
+    patterns = spark.createDataFrame([(rule["pattern"],) for rule in licenses.rules()], "pattern string")
+    assert patterns.where(F.regexp_like(F.lit(" x#0 "), F.col("pattern"))).count() == 0
+
+
+def test_creative_commons_licences_are_found(spark):
+    texts = {
+        "Licensed under Creative Commons Attribution 4.0": "cc-by",
+        "under the Creative Commons Attribution-Share Alike License": "cc-by-sa",
+        "under the Creative Commons Attribution-ShareAlike License": "cc-by-sa",
+        "House of Commons, all rights reserved": "reserved",
+    }
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = by_id(licenses.scan_licenses(docs))
+    assert [found[i].labels for i in range(len(texts))] == [*texts.values()]
+
+
 def test_shards_are_even_even_if_a_third_of_all_texts_are_equal(spark):
     rows = spark.range(3000).selectExpr("id AS doc_id", "CASE WHEN id % 3 = 0 THEN 'same' ELSE repeat(cast(id AS string), 30) END AS text")
     placed = sharding.balanced_shards(rows, 7).toPandas()
