@@ -87,9 +87,9 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Any text that a rule can match has one of these.
 GATE = (
-    r"(?i)licen[cs]|reserved|copyleft|proprietary|permission|public[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+domain"
-    r"|cc[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+by"
-)
+    r"(?i)licen[cs]|reserved|copyleft|proprietary|permission|public domain|cc by"
+    r"|(?:released|distributed|published|available) under|under (?:the )?(?:terms|conditions) of"
+).replace(" ", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
 def rules() -> list[dict]:

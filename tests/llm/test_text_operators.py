@@ -5,6 +5,7 @@ import hashlib
 import re
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -93,6 +94,19 @@ def test_every_licence_rule_compiles(spark):
     assert patterns.where(F.regexp_like(F.lit(" x#0 "), F.col("pattern"))).count() == 0
 
 
+def wordings(phrase):
+    """The shortest texts that a phrase of the licence rules stands for, one for each choice of words."""
+    words = [re.sub(r".\?|\[(.).*?\]", r"\1", word) for word in phrase.split() if not word.endswith("?")]
+    return [" ".join(choice) for choice in product(*(word.strip("()").split("|") for word in words))]
+
+
+def test_texts_of_every_licence_rule_are_looked_at(spark):
+    phrases = [frame.format(name) for _, _, names in licenses.NAMES for name in names for _, frame in licenses.FRAMES]
+    phrases += [*licenses.PHRASES, *(phrase for _, _, phrase in licenses.OTHER_PHRASES)]
+    texts = [(text.title().replace(" ", " - "),) for phrase in phrases for text in wordings(phrase)]
+    assert spark.createDataFrame(texts, "text string").where(~F.col("text").rlike(licenses.GATE)).collect() == []
+
+
 def test_creative_commons_licences_are_found(spark):
     texts = {
         "Licensed under Creative Commons Attribution 4.0": "cc-by",
