@@ -15,16 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Licence names: label, keyword, and the ways to write the name, in lower-case words. Words are
-# regular expressions; one that ends in "?" may be missing.
+# regular expressions; one that ends in "?" may be missing. All of an entry's names hold its keyword.
 NAMES = [
     ("apache-1.1", "apache", ["apache software? 1 1", "apache licen[cs]e version? 1 1"]),
-    ("apache-2.0", "apache", ["apache 2 0?", "apache licen[cs]e version? v?2 0?", "asl 2 0"]),
-    ("mit", "mit", ["mit", "expat"]),
+    ("apache-2.0", "apache", ["apache 2 0?", "apache licen[cs]e version? v?2 0?"]),
+    ("apache-2.0", "asl", ["asl 2 0"]),
+    ("mit", "mit", ["mit"]),
+    ("mit", "expat", ["expat"]),
     ("mit-0", "mit", ["mit 0", "mit no attribution"]),
     ("bsd-2-clause", "bsd", ["bsd 2 clause", "simplified bsd", "freebsd"]),
     ("bsd-3-clause", "bsd", ["bsd 3 clause", "new bsd", "revised bsd", "modified bsd"]),
     ("bsd-4-clause", "bsd", ["bsd 4 clause", "original bsd"]),
-    ("0bsd", "0bsd", ["0bsd", "zero clause bsd"]),
+    ("0bsd", "0bsd", ["0bsd"]),
+    ("0bsd", "zero", ["zero clause bsd"]),
     ("isc", "isc", ["isc"]),
     ("zlib", "zlib", ["zlib", "zlib libpng"]),
     ("gpl-1.0", "gpl", ["gpl v?1 0?", "gplv1"]),
@@ -32,7 +35,8 @@ NAMES = [
     ("gpl-3.0", "gpl", ["gpl version? v?3 0?", "gplv3"]),
     ("gpl-2.0", "general", ["gnu? general public licen[cs]e version? v?2 0?"]),
     ("gpl-3.0", "general", ["gnu? general public licen[cs]e version? v?3 0?"]),
-    ("lgpl", "lesser", ["gnu? lesser general public", "gnu? library general public"]),
+    ("lgpl", "lesser", ["gnu? lesser general public"]),
+    ("lgpl", "library", ["gnu? library general public"]),
     ("lgpl-2.1", "lgpl", ["lgpl version? v?2 1"]),
     ("lgpl-3.0", "lgpl", ["lgpl version? v?3 0?", "lgplv3"]),
     ("agpl", "affero", ["gnu? affero general public"]),
@@ -52,7 +56,8 @@ NAMES = [
     ("ofl-1.1", "font", ["sil? open font"]),
     ("odbl", "database", ["open database", "open data commons open database"]),
     ("postgresql", "postgresql", ["postgresql"]),
-    ("python-2.0", "python", ["python software foundation", "psf"]),
+    ("python-2.0", "python", ["python software foundation"]),
+    ("python-2.0", "psf", ["psf"]),
     ("cc0-1.0", "cc0", ["cc0", "cc0 1 0"]),
     ("cc-by-sa", "cc", ["cc by sa [1-4]? [05]?"]),
     ("cc-by-nd", "cc", ["cc by nd [1-4]? [05]?"]),

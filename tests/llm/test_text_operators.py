@@ -107,6 +107,14 @@ def test_texts_of_every_licence_rule_are_looked_at(spark):
     assert spark.createDataFrame(texts, "text string").where(~F.col("text").rlike(licenses.GATE)).collect() == []
 
 
+def test_every_licence_is_found_by_each_of_its_names(spark):
+    assert [name for _, keyword, names in licenses.NAMES for name in names for text in wordings(name) if keyword not in text] == []
+    named = [(label, text) for label, _, names in licenses.NAMES for name in names for text in wordings(f"released under {name}")]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(named)], "doc_id long, text string")
+    found = by_id(licenses.scan_licenses(docs))
+    assert [(label, text) for i, (label, text) in enumerate(named) if label not in found[i].labels.split(",")] == []
+
+
 def test_creative_commons_licences_are_found(spark):
     texts = {
         "Licensed under Creative Commons Attribution 4.0": "cc-by",
