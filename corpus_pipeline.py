@@ -7,13 +7,18 @@ start again without those before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snaplake.llm import exact_dedup, jobs, quality, simhash, window_packing
-from snaplake.llm.common import without
+from snaplake.llm.common import Scratch, without
 from snaplake.session import new_work_dir
 from snaplake.sources.tables import read_table
 
+KEY = "_row_key"
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
@@ -21,13 +26,32 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    return without(docs, exact_dedup.exact_duplicates(docs).where("not kept").select("doc_id"))
+    """Keep one document of each text: the longest as written, then the one with the smallest id."""
+
+    def copies(rows: DataFrame) -> DataFrame:
+        return exact_dedup.exact_duplicates(rows, KEY).where("group_size > 1").select("doc_id", "keep_id")
+
+    return _first_of_groups(docs, copies, -F.char_length(F.coalesce("text", F.lit(""))))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    return without(docs, simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id"))
+    """Keep the document with the smallest id of each group of near duplicates."""
+    return _first_of_groups(docs, lambda rows: simhash.near_duplicates(rows, KEY).select("doc_id", "component_id"))
+
+
+def _first_of_groups(docs: DataFrame, grouped: Callable[[DataFrame], DataFrame], *order: Column) -> DataFrame:
+    """``docs`` less all rows but the first of each group, by ``order``, then by id, NULL last.
+
+    Ids may repeat or be NULL, so each row gets a key of its own, stored with it. ``grouped`` takes
+    these rows and returns keys and their groups; rows without a group stay.
+    """
+    scratch = Scratch(docs.sparkSession, "keyed-documents")
+    rows = scratch.save(docs.withColumn(KEY, F.monotonically_increasing_id()))
+    rank = F.struct(*order, F.isnull("doc_id"), "doc_id", KEY).alias("rank")
+    members = scratch.save(rows.select(KEY, rank).join(grouped(rows).toDF(KEY, "group"), KEY))
+    first = members.groupBy("group").agg(F.min("rank").alias("rank")).select(f"rank.{KEY}")
+    dropped = scratch.save(members.select(KEY).join(first, KEY, "left_anti"))
+    return without(rows, dropped, KEY).drop(KEY)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
