@@ -24,12 +24,20 @@ from snaplake.llm.common import Scratch
 
 BLOCK_ROWS = 16_384
 BLOCK_QUERIES = 512
-LARGEST = 2**20  # components beyond this could overflow a 64-bit score
+LARGEST = 2.0**62  # differences of smaller whole components fit 64 bits
 
 
 def usable(vector: Column) -> Column:
-    """Whether a vector takes part: not NULL, and all its components finite and below ``LARGEST``."""
-    return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < LARGEST)), F.lit(False))
+    """Whether a vector takes part: not NULL, and all its components finite."""
+    return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
+
+
+def whole(component: Column, scale: int) -> Column:
+    """floor(scale * component); an error if that is ``LARGEST`` or more in size."""
+    scaled = component.cast("double") * scale
+    return F.when(F.abs(scaled) < LARGEST, F.floor(scaled)).otherwise(
+        F.raise_error(F.concat(F.lit("vector component too large for an exact score: "), component.cast("string"))).cast("long")
+    )
 
 
 class Slices:
@@ -74,7 +82,8 @@ class Slices:
                 stack = np.concatenate([odd ^ c, stack[3 * third :]])
             out.append(stack[0])
             place += 1
-        return out, int(self.low * query.sum() - self.top * size[query < 0].sum())
+        # Python numbers, as these can be beyond 64 bits.
+        return out, self.low * sum(query.tolist()) - self.top * sum(size[query < 0].tolist())
 
     def best(self, query: np.ndarray, k: int, without: int | None = None) -> list[tuple[int, int]]:
         """The (row, score) of the k highest scores, ties to the first rows; ``without`` is left out."""
@@ -115,21 +124,23 @@ def nearest(
     ``queries`` is a condition over ``vec_id`` that tells which rows are queries; each is compared
     with all rows but itself. A component x counts as floor(scale * x), a score is the inner product
     of these integers, and ties go to the smaller id. Vectors that are NULL, or have a component
-    that is NULL, not finite or 2**20 or more in size, take no part. A shorter vector counts as
-    filled up with zeros. Ids should be distinct integers. With k or fewer other rows all are
+    that is NULL or not finite, take no part. A component whose integer has 2**62 or more in size, or
+    a score among the best that doesn't fit 64 bits, is an error. A shorter vector counts as filled up
+    with zeros. Ids should be distinct integers. With k or fewer other rows all are
     returned; a single row or an empty table gives no result.
     """
     scratch = Scratch(vectors.sparkSession, "top-k")
-    whole = F.transform("vector", lambda x: F.floor(x.cast("double") * scale).cast("int"))
     rows = scratch.save(
         vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"))
-        .where(usable(F.col("vector"))).select("vec_id", whole.alias("vector"))
+        .where(usable(F.col("vector"))).select("vec_id", F.transform("vector", lambda x: whole(x, scale)).alias("vector"))
     )
     asking = rows.where(queries)
-    width = rows.agg(F.max(F.size("vector"))).first()[0] or 0
+    width, low, high = rows.agg(F.max(F.size("vector")), F.min(F.array_min("vector")), F.max(F.array_max("vector"))).first()
+    width = width or 0
+    kind = np.int32 if -(2**31) <= (low or 0) and (high or 0) < 2**31 else np.int64
     row_blocks, query_blocks = rows.count() // BLOCK_ROWS + 1, asking.count() // BLOCK_QUERIES + 1
-    blocks = _in_blocks(rows, row_blocks, width)
-    asked = _in_blocks(asking, query_blocks, width).select(
+    blocks = _in_blocks(rows, row_blocks, width, kind)
+    asked = _in_blocks(asking, query_blocks, width, kind).select(
         F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("matrix").alias("query_matrix")
     )
     meetings = blocks.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))).join(asked, "query_block")
@@ -138,10 +149,10 @@ def nearest(
         for batch in batches:
             for ids, matrix, query_ids, query_matrix in zip(*(column.to_pylist() for column in batch.columns)):
                 ids, query_ids = np.frombuffer(ids, dtype=np.int64), np.frombuffer(query_ids, dtype=np.int64)
-                slices = Slices(np.frombuffer(matrix, dtype=np.int32).reshape(len(ids), width).astype(np.int64))
+                slices = Slices(np.frombuffer(matrix, dtype=kind).reshape(len(ids), width).astype(np.int64))
                 own = {vec_id: row for row, vec_id in enumerate(ids.tolist())}
                 found = []
-                for query_id, query in zip(query_ids.tolist(), np.frombuffer(query_matrix, dtype=np.int32).reshape(len(query_ids), width)):
+                for query_id, query in zip(query_ids.tolist(), np.frombuffer(query_matrix, dtype=kind).reshape(len(query_ids), width)):
                     best = slices.best(query.astype(np.int64), k, own.get(query_id))
                     found += [(query_id, int(ids[row]), score) for row, score in best]
                 yield pa.RecordBatch.from_arrays(
@@ -153,12 +164,12 @@ def nearest(
     return scratch.finish(met.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
 
 
-def _in_blocks(rows: DataFrame, blocks: int, width: int) -> DataFrame:
-    """The rows in about equal blocks: block, ids and vectors as matrices, ordered by id."""
+def _in_blocks(rows: DataFrame, blocks: int, width: int, kind: type) -> DataFrame:
+    """The rows in about equal blocks: block, ids and vectors as matrices of ``kind``, ordered by id."""
 
     def stacked(group: pa.Table) -> pa.Table:
         group = group.sort_by("vec_id")
-        matrix = np.zeros((len(group), width), dtype=np.int32)
+        matrix = np.zeros((len(group), width), dtype=kind)
         for line, vector in zip(matrix, group["vector"].to_pylist()):
             line[: len(vector)] = vector
         ids = group["vec_id"].to_numpy().astype(np.int64)

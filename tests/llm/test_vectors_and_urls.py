@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from snaplake.llm import bit_sliced
@@ -25,6 +26,19 @@ def test_nearest_vectors_are_exact_and_ties_go_to_small_ids(spark):
     assert bit_sliced.nearest(table.limit(0), F.col("vec_id") % 50 == 0).isEmpty()
 
 
+def test_large_components_are_scored_exactly_or_raise(spark):
+    vectors = {0: [1.0, 0.5], 1: [2.0**21, 1.0], 2: [-(2.0**24), 3.0], 3: [0.0, 1.0], 4: [2.0**23, -(2.0**23)]}
+    table = spark.createDataFrame([*vectors.items()], "vec_id long, embedding array<double>")
+    score = lambda a, b: sum(math.floor(256 * x) * math.floor(256 * y) for x, y in zip(vectors[a], vectors[b]))
+    for query in (0, 1):
+        found = bit_sliced.nearest(table, F.col("vec_id") == query, k=5).orderBy("rank").collect()
+        assert [(row.score, row.vec_id) for row in found] == sorted(((score(query, i), i) for i in vectors if i != query), reverse=True)
+    for large in ([2.0**70, 0.0], [2.0**40, 0.0]):
+        more = table.union(spark.createDataFrame([(5, large), (6, large)], table.schema))
+        with pytest.raises(Exception, match="too large"):
+            bit_sliced.nearest(more, F.col("vec_id") == 5).collect()
+
+
 def test_blocks_reach_aliases_but_not_allowed_urls(spark):
     urls = [
         "https://Bad.com/de/1", "http://mirror.net/a", "http://mirror.net/b#x", "https://fine.org/x", "http://alone.net/", "no url", None,
