@@ -93,12 +93,26 @@ def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     scheme = F.regexp_extract("from_url", r"(?s)^(.*?://)", 1)
     absolute = (
         F.when(target.startswith("//"), F.concat(scheme, F.substring(target, 3, 2**31 - 1)))
-        .when(target.startswith("/"), F.concat(scheme, host_of(F.col("from_url")), target))
-        .otherwise(target)
+        .when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("#"), F.col("from_url"))
+        .otherwise(F.concat(scheme, host_of(F.col("from_url")), _path_from(path_of(F.col("from_url")), target)))
     )
     return found.where("to != ''").select("from_url", absolute.alias("to_url"))
 
 
+def _path_from(path: Column, target: Column) -> Column:
+    """Path and query that a link without host leads to from a page at ``path``."""
+    own = F.regexp_extract(target, r"(?s)^[^?#]*", 0)
+    folder = F.when(path == "", "/").otherwise(F.regexp_replace(path, r"[^/]*$", ""))
+    whole = F.when(own.startswith("/"), own).otherwise(F.concat(folder, own))
+    steps = F.split(F.substring(F.regexp_replace(whole, r"/(\.\.?)$", "/$1/"), 2, 2**31 - 1), "/")
+    walked = F.aggregate(steps, F.array(F.lit("")), lambda at, step: (
+        F.when(step == "..", F.slice(at, 1, F.greatest(F.size(at) - 1, F.lit(1))))
+        .when(step == ".", at).otherwise(F.concat(at, F.array(step)))
+    ))
+    return F.concat(F.when(own == "", path).otherwise(F.array_join(walked, "/")), F.regexp_extract(target, r"(?s)^[^?#]*(.*)", 1))
+
+
 def blocked_aliases(links: list[DataFrame], rules: list[Rule], scratch: Scratch) -> DataFrame:
     """The resources (column ``alias``) that are tied to a URL which a rule blocks."""
     ties = [df.select(*(F.nullif(resource_of(df[c]), F.lit("")).alias(name) for c, name in zip(df.columns, "ab"))) for df in links]

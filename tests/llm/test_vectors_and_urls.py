@@ -1,6 +1,7 @@
 """Top-k search and URL verdicts against plain versions, on small made-up rows."""
 
 import math
+from urllib.parse import urljoin
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from snaplake.llm import bit_sliced
 from snaplake.llm.common import Scratch
 from snaplake.llm.components import connected_components
-from snaplake.llm.url_filter import Rule, judge_urls
+from snaplake.llm.url_filter import Rule, judge_urls, page_links
 
 
 def test_nearest_vectors_are_exact_and_ties_go_to_small_ids(spark):
@@ -58,6 +59,16 @@ def test_blocks_reach_aliases_but_not_allowed_urls(spark):
     assert judge_urls(pages.limit(0), rules, redirects).isEmpty()
 
 
+def test_relative_links_lead_where_a_browser_goes(spark):
+    base = "http://a.net/b/c/d?q=1"
+    targets = [
+        "page.html", "../x", "../../../x?y=../z", "./", "..", "?id=1", "/r/../s", "//o.net/p", "https://o.net/../p", "#top", "mailto:x", "e/./f/",
+    ]
+    pages = spark.createDataFrame([(base, f'<link rel="canonical" href="{t}">') for t in targets] + [("http://a.net", "<link rel=canonical href=x>")], "url string, html string")
+    expected = {t: urljoin(base, t) for t in targets} | {"#top": base, "https://o.net/../p": "https://o.net/../p", "x": "http://a.net/x"}
+    assert sorted(row.to_url for row in page_links(pages).collect()) == sorted(expected.values())
+
+
 def test_components_of_chains_stars_and_loops(spark):
     chain = [(i, i + 1) for i in range(100, 140)]
     star = [(7, i) for i in range(1000, 1400)] + [(1399, 3)]
