@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.llm import best_fit, bit_sliced, byte_bpe, exact_dedup, licenses, quality, sharding, simhash, window_packing
+from snaplake.llm import (
+    best_fit, bit_sliced, bloom_rank, byte_bpe, exact_dedup, licenses, merkle, quality, sharding, simhash, window_packing, word_bpe,
+)
 from snaplake.llm.url_filter import Rule, judge_urls
 from snaplake.sources.tables import read_table
 
@@ -92,3 +94,25 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def word_bpe_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number and digest of each document's word BPE ids, and a digest of what they decode to."""
+    definition = tokenizer_file(WORD_BPE, tokenizer_dir).decode()
+    return word_bpe.encode_words(read_table(spark, tables_dir, "documents"), definition, with_ids=False)
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proofs of all documents in a Merkle manifest, and which of them a miscounted length gives away.
+
+    One document in seven or so is checked with an ``n_chars`` that is too high by one.
+    """
+    suspect = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    miscounted = F.when(suspect, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    docs = read_table(spark, tables_dir, "documents")
+    return merkle.manifest(docs, ["doc_id", "source", "lang", "n_chars", "text"], {"n_chars": miscounted}, with_copies=False)
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find texts that hold its passages."""
+    return bloom_rank.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
