@@ -6,8 +6,10 @@ are grouped, byte by byte, so that texts that only share a key stay apart as lin
 
 The index holds one entry for each distinct text. A directory maps the leading bits of a key to a
 bucket and doubles until no bucket is over its capacity; sparse neighbours share one bucket. Each
-bucket is owned by one task, which writes its entries, sorted, to the run's shared folder. Copies
-are counted before any shuffle, so that a text with a third of all rows is one entry like others.
+bucket is owned by one task, which writes its entries, sorted, to the run's shared folder. Documents
+find their entry through the directory: it names the bucket, and the bucket has the chain of their
+key. Copies are counted before any shuffle, so that a text with a third of all rows is one entry like
+others.
 """
 
 from __future__ import annotations
@@ -56,16 +58,22 @@ def exact_duplicates(
 
     entries = scratch.save(rows.groupBy("key", "digest").agg(*stays))
     repeated = small_side(entries.where("group_size > 1").select("key").distinct())
-    compared = texts.join(repeated, "key", "left_semi").groupBy("key", "text").agg(*stays).where("group_size > 1")
-    chained = entries.where("group_size = 1").unionByName(
-        compared.select("key", F.sha2("text", 256).alias("digest"), "group_size", "keep_id")
-    )
     if bucket_entries is None:
         tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         bucket_entries = entries.count() // (8 * tasks) + 1
-    index = scratch.save(_owned(chained, entries, bucket_entries))
+    cells, depth = directory(entries, bucket_entries)
+    cells = small_side(scratch.save(cells))
+
+    def placed(keyed: DataFrame) -> DataFrame:
+        return keyed.withColumn("cell", _cell(depth)).join(cells, "cell").drop("cell")
+
+    compared = placed(texts.join(repeated, "key", "left_semi")).groupBy("bucket", "key", "text").agg(*stays)
+    chained = placed(entries.where("group_size = 1")).unionByName(
+        compared.where("group_size > 1").select("bucket", "key", F.sha2("text", 256).alias("digest"), "group_size", "keep_id")
+    )
+    index = scratch.save(chained.repartition("bucket").sortWithinPartitions("bucket", "key", "digest"))
 
-    found = rows.join(index, ["key", "digest"])
+    found = placed(rows).join(index, ["bucket", "key", "digest"])
     return scratch.finish(found.select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
         F.col("digest").alias("text_sha256"),
@@ -97,10 +105,3 @@ def directory(keys: DataFrame, bucket_entries: int) -> tuple[DataFrame, int]:
 
 def _cell(depth: int) -> Column:
     return F.shiftrightunsigned("key", 64 - depth) if depth else F.lit(0).cast("long")
-
-
-def _owned(entries: DataFrame, keys: DataFrame, bucket_entries: int) -> DataFrame:
-    """The entries, each bucket's in one task, sorted by key."""
-    cells, depth = directory(keys, bucket_entries)
-    placed = entries.withColumn("cell", _cell(depth)).join(F.broadcast(cells), "cell").drop("cell")
-    return placed.repartition("bucket").sortWithinPartitions("bucket", "key", "digest")

@@ -4,6 +4,9 @@ A rule names a host and the beginning of a path, and fits the host's subdomains
 fitting rule decides. URLs that no rule fits are judged by their aliases: redirects and canonical
 links tie URLs together, and if any URL among those tied together is blocked by a rule, the others
 are blocked as well. A URL that a rule allows stays allowed whatever its aliases are.
+
+Sites also answer under URLs that differ only in form: with ``www.`` or ``m.`` before the host, a
+slash at the end, or parameters that tell where a visitor came from. Each URL is tied to its plain form.
 """
 
 from __future__ import annotations
@@ -22,6 +25,10 @@ CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=
 REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
 
 
+# Parameters that tell where a visitor came from, not what the page shows.
+TRACKING = r"^(utm_[a-z]+|fbclid|gclid|msclkid|mc_cid|mc_eid)(=|$)"
+
+
 @dataclass(frozen=True)
 class Rule:
     """``verdict`` ("allow" or "block") for a host, its subdomains and paths that begin with ``path``."""
@@ -50,6 +57,16 @@ def resource_of(url: Column) -> Column:
     return F.concat(host_of(url), path_of(url), F.regexp_extract(F.coalesce(url, F.lit("")), PARTS, 3))
 
 
+def plain_url(url: Column) -> Column:
+    """The form of a URL that others differing only in form lead to, without its scheme's name."""
+    query = F.regexp_extract(url, PARTS, 3)
+    kept = F.filter(F.split(F.substring(query, 2, 2**31 - 1), "&"), lambda pair: (pair != "") & ~pair.rlike(TRACKING))
+    return F.concat(
+        F.lit("://"), F.regexp_replace(host_of(url), r"^(www|m)\.(?=.*\.)", ""), F.regexp_replace(path_of(url), "/$", ""),
+        F.when(F.size(kept) > 0, F.concat(F.lit("?"), F.array_join(kept, "&"))).otherwise(""),
+    )
+
+
 def judge_urls(
     pages: DataFrame,
     rules: list[Rule],
@@ -61,13 +78,19 @@ def judge_urls(
     """One row per page: page_id, host, path, rule (the one that decided, or NULL), verdict.
 
     ``redirects`` has two columns, the URL that was asked for and the one it led to. With
-    ``html_col``, canonical links and refreshes in the pages count as well. Pages whose URL is NULL
+    ``html_col``, canonical links and refreshes in the pages count as well, and each URL's plain form
+    always does. Pages whose URL is NULL
     or has no ``://`` have empty host and path, fit no rule, have no aliases and are allowed. Pages
     with the same URL get the same verdict. An empty table gives an empty result.
     """
     scratch = Scratch(pages.sparkSession, "url-filter")
     rules = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    links = [] if redirects is None else [redirects]
+    url = F.col(url_col)
+    links = [pages.where(host_of(url) != "").select(url.alias("from_url"), plain_url(url).alias("to_url")).where(
+        resource_of(F.col("from_url")) != resource_of(F.col("to_url"))
+    )]
+    if redirects is not None:
+        links.append(redirects)
     if html_col:
         links.append(page_links(pages, url_col, html_col))
     judged = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url")).select(
@@ -75,10 +98,9 @@ def judge_urls(
         resource_of(F.col("url")).alias("resource"),
     ).withColumn("decided", _decision(rules, F.col("host"), F.col("path")))
     verdict = F.col("decided.verdict")
-    if links:
-        blocked = blocked_aliases(links, rules, scratch)
-        judged = judged.join(blocked, (judged["resource"] == blocked["alias"]) & F.isnull("decided"), "left")
-        verdict = F.coalesce(verdict, F.when(F.isnotnull("alias"), "block"))
+    blocked = blocked_aliases(links, rules, scratch)
+    judged = judged.join(blocked, (judged["resource"] == blocked["alias"]) & F.isnull("decided"), "left")
+    verdict = F.coalesce(verdict, F.when(F.isnotnull("alias"), "block"))
     return scratch.finish(judged.select(
         "page_id", "host", "path", F.col("decided.rule").alias("rule"), F.coalesce(verdict, F.lit("allow")).alias("verdict")
     ))

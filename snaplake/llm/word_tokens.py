@@ -5,7 +5,9 @@ Texts repeat their words, so each worker keeps the ids of the words it has seen.
 
 from __future__ import annotations
 
+from array import array
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -26,7 +28,7 @@ class WordTokens(dict):
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.model = self.tokenizer.model
+        self.merge = self.tokenizer.model.tokenize
         self.set_aside: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
@@ -41,15 +43,19 @@ class WordTokens(dict):
         return ids
 
     def _encoded(self, piece: str) -> bytes:
-        bare = piece.rstrip(".,;:!?")
-        if bare != piece and bare[-1:].isalnum() and bare[-1] != "\u0130":  # lower-cased, it ends in a mark
-            return self[bare] + self[piece[len(bare) :]]
-        if piece.isascii() and piece.lower() != piece:
-            return self[piece.lower()]
-        if _is_plain_word(piece):
-            found = self.model.tokenize(piece.encode().decode("latin-1").translate(_MOVED))
-            return np.array([token.id for token in found], dtype="<u4").tobytes()
-        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        """Latin words without combining marks go straight to the vocabulary's merges: lower-casing is
+        all that normalising does to them. Marks behind a word are encoded on their own."""
+        if piece.isalpha():
+            if piece.isascii():
+                word = piece.lower()
+                return self[word] if word != piece else _as_bytes(self.merge(piece))
+            if max(piece) < "ɐ" and "İ" not in piece:
+                return _as_bytes(self.merge(piece.lower().encode().decode("latin-1").translate(_MOVED)))
+        else:
+            bare = piece.rstrip(punctuation)
+            if bare != piece and bare[-1:].isalnum() and bare[-1] != "İ":  # lower-cased, it ends in a mark
+                return self[bare] + self[piece[len(bare) :]]
+        return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a whole text, as the tokenizer gives them; none for NULL."""
@@ -57,10 +63,8 @@ class WordTokens(dict):
         return np.frombuffer(b"".join(map(self.__getitem__, pieces)), dtype="<u4")
 
 
-def _is_plain_word(piece: str) -> bool:
-    """Whether a piece is one word that normalising leaves as it is: lower-case Latin letters, none
-    of them combining. Such words go straight to the vocabulary's merges."""
-    return piece.isalpha() and max(piece) < "\u0250" and piece.lower() == piece
+def _as_bytes(tokens: list) -> bytes:
+    return array("I", [token.id for token in tokens]).tobytes()
 
 
 @lru_cache(maxsize=2)

@@ -48,6 +48,38 @@ def test_exact_duplicates_keep_the_longest_of_equal_texts(docs, weak):
         assert row.text_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+@pytest.mark.parametrize("capacity", [1, 3, 40, 1000])
+def test_the_directory_gives_each_key_one_bucket_within_its_capacity(spark, capacity):
+    keys = [hash_ * 0x9E3779B97F4A7C15 % 2**64 for hash_ in range(300)] + [7, 8, 2**63, 2**64 - 1]
+    signed = [(key - 2**64 if key >= 2**63 else key,) for key in keys]
+    cells, depth = exact_dedup.directory(spark.createDataFrame(signed, "key long"), capacity)
+    bucket_of = {row.cell: row.bucket for row in cells.collect()}
+    buckets = {}
+    for key in keys:
+        buckets.setdefault(bucket_of[key >> (64 - depth) if depth else 0], []).append(key)
+    for name, members in buckets.items():
+        bits, prefix = map(int, name.split("/"))
+        assert {key >> (64 - bits) if bits else 0 for key in members} == {prefix}
+        assert len(members) <= capacity or depth == exact_dedup.MAX_DEPTH
+        # Not split further than needed: its twin would not fit beside it.
+        if bits:
+            assert sum(key >> (65 - bits) == prefix >> 1 for key in keys) > capacity
+
+
+def test_documents_are_found_only_in_the_buckets_that_the_directory_names(docs, monkeypatch):
+    right, calls, last = exact_dedup._cell, [], None
+
+    def cell(depth):
+        calls.append(depth)
+        return F.lit(0).cast("long") if len(calls) == last else right(depth)
+
+    monkeypatch.setattr(exact_dedup, "_cell", cell)
+    assert exact_dedup.exact_duplicates(docs, bucket_entries=2).count() == len(TEXTS)
+    # Now send the documents, which are placed last, to the first bucket only.
+    last = 2 * len(calls)
+    assert exact_dedup.exact_duplicates(docs, bucket_entries=2).count() < len(TEXTS)
+
+
 def test_near_duplicates_link_close_fingerprints(docs):
     found = by_id(simhash.near_duplicates(docs))
     codes = []

@@ -1,6 +1,8 @@
 """Top-k search and URL verdicts against plain versions, on small made-up rows."""
 
 import math
+import random
+import re
 from urllib.parse import urljoin
 
 import pytest
@@ -59,6 +61,52 @@ def test_blocks_reach_aliases_but_not_allowed_urls(spark):
     assert judge_urls(pages.limit(0), rules, redirects).isEmpty()
 
 
+def test_verdicts_equal_those_of_a_plain_search_through_all_links(spark):
+    rng = random.Random(8)
+    hosts = ["a.net", "www.a.net", "m.a.net", "b.com", "www.b.com", "c.org", "www.net"]
+    tails = ["", "/", "/x", "/x/", "/de/", "/de", "/x?utm_source=n", "/x?q=1&gclid=7", "/x?q=1", "/x#top"]
+    urls = [f"http://{host}{tail}" for host in hosts for tail in tails]
+    redirects = [tuple(rng.sample(urls, 2)) for _ in range(12)]
+    rules = [Rule("allow", "org"), Rule("block", "com", "/de/"), Rule("block", "c.org", "/x")]
+
+    def parts(url):
+        found = re.match(r"http://([^/?#]*)([^?#]*)(\??[^#]*)", url)
+        return found.groups()
+
+    def rule_for(url):
+        host, path, _ = parts(url)
+        fitting = [r for r in rules if (host == r.host or host.endswith("." + r.host)) and path.startswith(r.path)]
+        return max(fitting, key=lambda r: len(r.host + r.path), default=None)
+
+    def plain(url):
+        host, path, query = parts(url)
+        if host.count(".") > 1:
+            host = re.sub(r"^(www|m)\.", "", host)
+        kept = [p for p in query[1:].split("&") if p and not p.startswith(("utm_", "gclid"))]
+        return f"http://{host}{path.removesuffix('/')}" + ("?" + "&".join(kept) if kept else "")
+
+    links = {}
+    for a, b in [*redirects, *((url, plain(url)) for url in urls)]:
+        a, b = (u.split("#")[0] for u in (a, b))
+        links.setdefault(a, set()).add(b)
+        links.setdefault(b, set()).add(a)
+
+    def verdict(url):
+        if rule_for(url):
+            return rule_for(url).verdict
+        seen, open_urls = set(), [url.split("#")[0]]
+        while open_urls:
+            seen.add(at := open_urls.pop())
+            open_urls += links.get(at, set()) - seen
+        return "block" if any(r and r.verdict == "block" for r in map(rule_for, seen)) else "allow"
+
+    pages = spark.createDataFrame([(i, url, "x", "y") for i, url in enumerate(urls)], "page_id long, url string, host string, alias string")
+    log = spark.createDataFrame(redirects, "a string, b string")
+    found = {row.page_id: row.verdict for row in judge_urls(pages, rules, log, html_col=None).collect()}
+    assert found == {i: verdict(url) for i, url in enumerate(urls)}
+    assert {"allow", "block"} == {found[i] for i, url in enumerate(urls) if not rule_for(url)}
+
+
 def test_relative_links_lead_where_a_browser_goes(spark):
     base = "http://a.net/b/c/d?q=1"
     targets = [
