@@ -8,11 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from snaplake.functions.responses import STATUS_OK
 
 # Relative standard deviation of the distinct-count sketch; a 5% bound is five deviations away.
 DISTINCT_RSD = 0.01
+# Stored sketches have 2**SKETCH_BITS registers: a relative standard deviation of about 0.8%.
+SKETCH_BITS = 14
 # Quantile summary accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -63,3 +66,25 @@ def frequent_lookup_keys(lookups: DataFrame, min_share: float = 0.01) -> DataFra
         "snapshot_date", "mal_id", (F.col("rows") / F.col("day_rows")).alias("share")
     )
     return shares.where(F.col("share") >= F.lit(min_share))
+
+
+def run_summaries(lookups: DataFrame) -> DataFrame:
+    """One row per run (snapshot_date): a sketch of the titles answered in it, a few kilobytes each."""
+    answered = lookups.where(F.col("http_status") == STATUS_OK)
+    return answered.groupBy("snapshot_date").agg(F.hll_sketch_agg("mal_id", SKETCH_BITS).alias("titles"))
+
+
+def distinct_titles_by_range(summaries: DataFrame) -> DataFrame:
+    """Estimated distinct titles answered from each run to each later one, and in each run.
+
+    Reads only the summaries: from each first run on, the sketches are merged day by day.
+    """
+    days = F.array(*[F.lit(row.snapshot_date) for row in summaries.select("snapshot_date").collect()]).cast("array<date>")
+    starts = F.explode(F.filter(days, lambda day: day <= F.col("snapshot_date"))).alias("first_day")
+    so_far = Window.partitionBy("first_day").orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, 0)
+    return summaries.select("*", starts).select(
+        "first_day",
+        F.col("snapshot_date").alias("last_day"),
+        F.count(F.lit(1)).over(so_far).cast("int").alias("runs"),
+        F.hll_sketch_estimate(F.hll_union_agg("titles").over(so_far)).cast("double").alias("approx_titles"),
+    )

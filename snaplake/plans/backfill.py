@@ -12,7 +12,7 @@ from snaplake.operators.responses import ok_documents
 from snaplake.plans.catalog import TITLE_SNAPSHOT_SQL
 from snaplake.plans.fetch import INGEST_STATS_SQL
 from snaplake.plans.report import stats_and_scores_sql
-from snaplake.plans.warehouse import refresh_report, sql_iso_date, sql_iso_date_ok
+from snaplake.plans.warehouse import promote_titles_job, refresh_report, sql_iso_date, sql_iso_date_ok
 from snaplake.schemas import (
     COUNTER_HISTORY_KEY,
     COUNTER_HISTORY_TABLE,
@@ -105,6 +105,13 @@ def backfill_histories_job(pages: DataFrame, lookups: DataFrame, wh: Warehouse)
     )
 
 
+def gain(wh: Warehouse, built: backfill.Backfill, table: tuple[str, str]) -> DataFrame:
+    """Append the rebuilt rows whose keys the history lacks; returns them."""
+    seen, key = wh.commits(table).latest(), wh_tables.HISTORY_KEYS[table]
+    wh.quarantine(built.quarantined, table)
+    return wh.add_rows(wh.store_rows(built.rows.join(wh.read(table).select(*key), key, "left_anti"), table), table, seen)
+
+
 def catch_up_job(pages: DataFrame, lookups: DataFrame, wh: Warehouse) -> DataFrame:
     """Append to the histories of ``wh`` what the raw responses hold beyond them, and store the
     report anew. Returns rows and titles gained per table and load day.
@@ -112,25 +119,25 @@ def catch_up_job(pages: DataFrame, lookups: DataFrame, wh: Warehouse) -> DataFra
     Stored rows never change, so a run that stopped between two tables is completed by the next.
     """
     documents = ok_documents(lookups)
-
-    def gain(built: backfill.Backfill, table: tuple[str, str], key: list[str]):
-        def run() -> DataFrame:
-            wh.quarantine(built.quarantined, table)
-            new = wh.materialize(built.rows.join(wh.read(table).select(*key), key, "left_anti"), table[1])
-            wh.append(new, table)
-            return new
-
-        return run
-
+    titles = backfill.backfill_titles(catalog.title_snapshot(pages).rows)
     gained = run_together(
-        gain(backfill.backfill_titles(catalog.title_snapshot(pages).rows), wh_tables.TITLE_HISTORY, TITLE_HISTORY_KEY),
-        gain(backfill.backfill_counters(documents), wh_tables.COUNTER_HISTORY, COUNTER_HISTORY_KEY),
-        gain(backfill.backfill_scores(documents), wh_tables.SCORE_HISTORY, SCORE_HISTORY_KEY),
+        lambda: gain(wh, titles, wh_tables.TITLE_HISTORY),
+        lambda: gain(wh, backfill.backfill_counters(documents), wh_tables.COUNTER_HISTORY),
+        lambda: gain(wh, backfill.backfill_scores(documents), wh_tables.SCORE_HISTORY),
     )
     refresh_report(wh)
     return history_growth(*gained).withColumnRenamed("rows", "rows_added")
 
 
+def promote_side_by_side_job(pages: DataFrame, wh: Warehouse) -> DataFrame:
+    """Promote staged titles and, at the same time, add the titles of the raw pages to title history.
+    Returns all rows that the history gains; no key among them is stored twice."""
+    seen = wh.commits(wh_tables.TITLE_HISTORY).latest()
+    raw = backfill.backfill_titles(catalog.title_snapshot(pages).rows)
+    run_together(lambda: promote_titles_job(wh), lambda: gain(wh, raw, wh_tables.TITLE_HISTORY))
+    return wh.spark.read.schema(wh_tables.TABLES[wh_tables.TITLE_HISTORY]).parquet(*wh.commits(wh_tables.TITLE_HISTORY).added("rows", seen))
+
+
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, tables_dir, "catalog_pages"), read_table(spark, tables_dir, "stat_lookups")
 
@@ -179,3 +186,10 @@ def catch_up_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = Warehouse(spark, new_work_dir(spark, "catch_up_warehouse"))
     wh.seed(tables_dir, [wh_tables.TITLE_HISTORY, wh_tables.COUNTER_HISTORY, wh_tables.SCORE_HISTORY])
     return catch_up_job(*_inputs(spark, tables_dir), wh)
+
+
+def promote_side_by_side(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Let the staged titles and the raw pages enter title history at the same time."""
+    wh = Warehouse(spark, new_work_dir(spark, "promote_side_by_side"))
+    wh.seed(tables_dir, [wh_tables.TITLE_STAGING, wh_tables.TITLE_HISTORY])
+    return promote_side_by_side_job(read_table(spark, tables_dir, "catalog_pages"), wh)

@@ -4,11 +4,14 @@
 within the day's partition and counters and buckets as plain inserts, each write replacing its
 whole table, and reports the rows handed to each write (counted while writing, no extra pass).
 ``lake_titles_all_days`` loads every day in date order in append mode: the real upsert.
+``commit_lake_days`` makes each day visible in all three tables at once and keeps earlier versions.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +22,7 @@ from snaplake.plans.catalog import TITLE_SNAPSHOT_SQL
 from snaplake.plans.fetch import INGEST_STATS_SQL
 from snaplake.schemas import RAW_TITLE_COLUMNS
 from snaplake.session import new_work_dir, run_together
+from snaplake.sources.commits import CommitLog
 from snaplake.sources.lake import write_keyed_table
 from snaplake.sources.tables import read_table
 
@@ -61,6 +65,22 @@ UNION ALL SELECT 'anime_stats', count(*) FROM st
 UNION ALL SELECT 'anime_scores', count(*) FROM (SELECT unnest(scores) FROM st)"""
 
 
+COMMIT_LAKE_DAYS_SQL = f"""
+WITH rows AS (
+  SELECT 'all_anime' AS table_name, snapshot_date FROM (SELECT DISTINCT snapshot_date, mal_id FROM ({TITLE_SNAPSHOT_SQL}))
+  UNION ALL SELECT 'anime_stats', snapshot_date FROM ({INGEST_STATS_SQL})
+  UNION ALL SELECT 'anime_scores', snapshot_date FROM (SELECT snapshot_date, unnest(scores) FROM ({INGEST_STATS_SQL}))
+),
+days AS (SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS version
+         FROM (SELECT snapshot_date FROM catalog_pages UNION SELECT snapshot_date FROM stat_lookups)),
+added AS (SELECT version, table_name, snapshot_date, count(r.snapshot_date) AS rows_added
+          FROM days CROSS JOIN (VALUES ('all_anime'), ('anime_stats'), ('anime_scores')) t(table_name)
+          LEFT JOIN rows r USING (snapshot_date, table_name) GROUP BY ALL)
+SELECT CAST(version AS INTEGER) AS version, table_name, snapshot_date, rows_added,
+       CAST(sum(rows_added) OVER (PARTITION BY table_name ORDER BY version) AS BIGINT) AS rows_total
+FROM added"""
+
+
 def latest_day(df: DataFrame) -> dt.date | None:
     """The latest snapshot day of a table (one scalar)."""
     return df.agg(F.max("snapshot_date")).first()[0]
@@ -140,6 +160,60 @@ def load_titles_by_day(pages: DataFrame, table_path: str, days: list[dt.date]) -
         )
 
 
+LAKE_TABLES = ("all_anime", "anime_stats", "anime_scores")
+
+
+def commit_days_job(pages: DataFrame, lookups: DataFrame, lake_root: str) -> DataFrame:
+    """Load every raw day that the lake lacks, in date order, one commit for all three tables.
+
+    Each day's rows are written to folders of their own, and a commit then names all three. If a write
+    fails, this raises and readers see nothing of the day; a repeated run goes on with it. Returns one
+    row per version and table: the day, the rows it added and the rows that its readers find.
+    """
+    spark = pages.sparkSession
+    log = CommitLog(spark, f"{lake_root}/_commits")
+    found = pages.select("snapshot_date").union(lookups.select("snapshot_date")).distinct().collect()
+    loaded = log.tables().get("days", [])
+    for day in sorted(row.snapshot_date for row in found if str(row.snapshot_date) not in loaded):
+        the_day = F.col("snapshot_date") == F.lit(day)
+        folder = f"{lake_root}/days/{day}-{uuid.uuid4().hex[:12]}"
+        stats = stats_snapshot(lookups.where(the_day)).persist()
+        tables = {
+            "all_anime": lake.lake_titles(catalog.title_snapshot(pages.where(the_day)).rows),
+            "anime_stats": lake.lake_stats(stats),
+            "anime_scores": lake.lake_scores(stats),
+        }
+        try:
+            run_together(*[partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()])
+        finally:
+            stats.unpersist()
+        log.add({name: f"{folder}/{name}" for name in LAKE_TABLES} | {"days": str(day)})
+    return lake_versions(spark, lake_root)
+
+
+def read_lake(spark: SparkSession, lake_root: str, table: str, version: int | None = None) -> DataFrame:
+    """A lake table as of a version of the lake, by default the latest one."""
+    return spark.read.parquet(*CommitLog(spark, f"{lake_root}/_commits").tables(version)[table])
+
+
+def lake_versions(spark: SparkSession, lake_root: str) -> DataFrame:
+    """What each version of the lake added to each table, and what its readers find there."""
+    log = CommitLog(spark, f"{lake_root}/_commits")
+    last = log.tables()
+    days = F.regexp_extract(F.col("_metadata.file_path"), r"/days/([^/]+)/", 1)
+    sizes = {}
+    for name in LAKE_TABLES if last else []:
+        counts = spark.read.parquet(*last[name]).groupBy(days.alias("folder")).count().collect()
+        sizes[name] = {row.folder: row["count"] for row in counts}
+    rows = []
+    for version in range(1, log.latest() + 1):
+        tables = log.tables(version)
+        for name in LAKE_TABLES:
+            seen = [sizes[name].get(path.split("/")[-2], 0) for path in tables[name]]
+            rows.append((version, name, dt.date.fromisoformat(tables["days"][-1]), seen[-1], sum(seen)))
+    return spark.createDataFrame(rows, "version int, table_name string, snapshot_date date, rows_added long, rows_total long")
+
+
 # ---------------------------------------------------------------------------------------------
 # Entry points over a table folder.
 
@@ -173,6 +247,12 @@ def build_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_lake_job(pages, lookups, new_work_dir(spark, "build_lake"), latest_day(pages))
 
 
+def commit_lake_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all raw days into the lake, one version each; returns the log of versions."""
+    pages, lookups = (read_table(spark, tables_dir, name) for name in ("catalog_pages", "stat_lookups"))
+    return commit_days_job(pages, lookups, new_work_dir(spark, "commit_lake_days"))
+
+
 def lake_titles_all_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every day into the lake titles table in append mode; returns the table."""
     pages = read_table(spark, tables_dir, "catalog_pages")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snaplake.operators import catalog, trends
+from snaplake.operators import catalog, sketches, trends
 from snaplake.operators.responses import consolidate_lookups
 from snaplake.plans.catalog import TITLE_SNAPSHOT_SQL
 from snaplake.plans.fetch import CONSOLIDATE_LOOKUPS_SQL
+from snaplake.session import new_work_dir, path_exists
 from snaplake.sources.tables import read_table
 
 AUDIENCE_GROWTH_SQL = f"""
@@ -111,3 +113,20 @@ def stale_titles(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFra
     pages, lookups = read_table(spark, tables_dir, "catalog_pages"), _all_lookups(spark, tables_dir)
     seen = pages.select("snapshot_date").union(lookups.select("snapshot_date"))
     return trends.stale_titles(catalog.snapshot_keys(pages), lookups, catalog.day_of(seen), days)
+
+
+def add_run_summaries(lookups: DataFrame, folder: str) -> DataFrame:
+    """Store a summary of each run that ``folder`` lacks; returns all summaries."""
+    spark = lookups.sparkSession
+    summaries = sketches.run_summaries(lookups)
+    if path_exists(spark, folder):
+        stored = [row.snapshot_date for row in spark.read.parquet(folder).select("snapshot_date").collect()]
+        summaries = sketches.run_summaries(lookups.where(~F.col("snapshot_date").isin(stored)))
+    summaries.coalesce(1).write.mode("append").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def distinct_titles_by_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many titles were answered over any range of statistics runs, from stored summaries."""
+    summaries = add_run_summaries(_all_lookups(spark, tables_dir), new_work_dir(spark, "run-summaries"))
+    return sketches.distinct_titles_by_range(summaries)

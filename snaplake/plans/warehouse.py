@@ -230,19 +230,31 @@ WAREHOUSE_REFRESH_SQL = (
 )
 
 
+# The report before and after one promotion of staging, as row counts.
+REFRESH_REPORT_CHANGES_SQL = f"""
+WITH old AS ({stats_and_scores_sql()}), new AS ({WAREHOUSE_REFRESH_SQL}),
+counted AS (SELECT * EXCLUDE n, sum(n) AS n FROM (SELECT *, -1 AS n FROM old UNION ALL SELECT *, 1 FROM new) GROUP BY ALL)
+SELECT CASE WHEN n > 0 THEN 'added' ELSE 'removed' END AS change, * EXCLUDE (n, i)
+FROM (SELECT *, unnest(range(CAST(abs(n) AS BIGINT))) AS i FROM counted WHERE n != 0)"""
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs on a warehouse.
 
+# Batches of up to so many rows have their ids broadcast.
+SMALL_BATCH = 1_000_000
+
 
 def _promote(
     wh: Warehouse,
     promotion: ops.Promotion,
     target: tuple[str, str],
     required: list[str],
+    seen: int,
     strict: bool = False,
 ) -> DataFrame:
-    """Write the new rows to a batch folder (checking them) while failures are held back, then
-    append the batch. The parsed staging is cached for the two writes, so it is parsed once.
+    """Store the new rows (checking them) while failures are held back, then add them to the history,
+    less what others added after commit ``seen``. The parsed staging is cached for the two writes.
 
     Keys are unique by construction (one row per key), so only required columns are checked.
     With ``strict`` a batch holding any failing staging row is refused whole before anything is
@@ -253,34 +265,50 @@ def _promote(
         if strict and not promotion.quarantined.isEmpty():
             raise ConstraintViolation(f"staging rows fail the rules of {target[0]}.{target[1]}")
         held = promotion.quarantined.withColumn("held_at", F.current_timestamp())
-        batch, _ = run_together(
-            lambda: wh.materialize(promotion.rows, f"{target[1]}", required),
+        stored, _ = run_together(
+            lambda: wh.store_rows(promotion.rows, target, required),
             lambda: wh.quarantine(held, target),
         )
     finally:
         promotion.unpersist()
-    wh.append(batch, target)
-    return batch
+    return wh.add_rows(stored, target, seen)
+
+
+def touched_history(wh: Warehouse, table: tuple[str, str], staged: DataFrame, id_col: str) -> DataFrame:
+    """The history rows that can hold keys of staged rows.
+
+    The ids of a small batch are broadcast, so that the history is filtered where it lies and only
+    rows of these titles are moved. ``staged`` has up to ``SMALL_BATCH`` rows then, all counted.
+    """
+    history, own_id = wh.read(table), wh_tables.HISTORY_KEYS[table][0]
+    if staged.count() > SMALL_BATCH:
+        return history
+    return history.join(F.broadcast(staged.select(F.col(id_col).alias(own_id))), own_id, "left_semi")
 
 
 def promote_titles_job(wh: Warehouse, strict: bool = False, staged: DataFrame | None = None) -> DataFrame:
     """Append unseen (id, title, airing) keys from title staging (or ``staged`` rows of it) to
     title history."""
+    seen = wh.commits(wh_tables.TITLE_HISTORY).latest()
     staged = wh.read(wh_tables.TITLE_STAGING) if staged is None else staged
-    promotion = ops.promote_titles(staged, wh.read(wh_tables.TITLE_HISTORY))
-    return _promote(wh, promotion, wh_tables.TITLE_HISTORY, schemas.TITLE_HISTORY_REQUIRED, strict)
+    promotion = ops.promote_titles(staged, touched_history(wh, wh_tables.TITLE_HISTORY, staged, "id"))
+    return _promote(wh, promotion, wh_tables.TITLE_HISTORY, schemas.TITLE_HISTORY_REQUIRED, seen, strict)
 
 
 def promote_stats_job(wh: Warehouse, strict: bool = False) -> DataFrame:
     """Append unseen counter states from statistics staging to counter history."""
-    promotion = ops.promote_stats(wh.read(wh_tables.STAT_STAGING), wh.read(wh_tables.COUNTER_HISTORY))
-    return _promote(wh, promotion, wh_tables.COUNTER_HISTORY, schemas.COUNTER_HISTORY_REQUIRED, strict)
+    seen = wh.commits(wh_tables.COUNTER_HISTORY).latest()
+    staged = wh.read(wh_tables.STAT_STAGING)
+    promotion = ops.promote_stats(staged, touched_history(wh, wh_tables.COUNTER_HISTORY, staged, "anime_id"))
+    return _promote(wh, promotion, wh_tables.COUNTER_HISTORY, schemas.COUNTER_HISTORY_REQUIRED, seen, strict)
 
 
 def promote_scores_job(wh: Warehouse, strict: bool = False) -> DataFrame:
     """Append unseen bucket states from statistics staging to score history."""
-    promotion = ops.promote_scores(wh.read(wh_tables.STAT_STAGING), wh.read(wh_tables.SCORE_HISTORY))
-    return _promote(wh, promotion, wh_tables.SCORE_HISTORY, schemas.SCORE_HISTORY_REQUIRED, strict)
+    seen = wh.commits(wh_tables.SCORE_HISTORY).latest()
+    staged = wh.read(wh_tables.STAT_STAGING)
+    promotion = ops.promote_scores(staged, touched_history(wh, wh_tables.SCORE_HISTORY, staged, "anime_id"))
+    return _promote(wh, promotion, wh_tables.SCORE_HISTORY, schemas.SCORE_HISTORY_REQUIRED, seen, strict)
 
 
 def load_warehouse_job(wh: Warehouse) -> DataFrame:
@@ -296,11 +324,50 @@ def load_warehouse_job(wh: Warehouse) -> DataFrame:
 def refresh_report(wh: Warehouse, grain: str = "entity") -> DataFrame:
     """Recompute the report from the warehouse's history tables and replace the stored report
     (clustered by anime_id and load_date, see :meth:`Warehouse.store_report`)."""
+    covered = wh.history_commits()
     fresh = report_ops.stats_and_scores(
         wh.read(wh_tables.SCORE_HISTORY), wh.read(wh_tables.TITLE_HISTORY),
         wh.read(wh_tables.COUNTER_HISTORY), grain,
     )
-    return wh.store_report(fresh)
+    return wh.store_report(fresh, covered)
+
+
+def refresh_changes_job(wh: Warehouse) -> DataFrame:
+    """Renew the stored report only for titles whose histories grew since it was stored; returns the
+    report rows that this adds and removes.
+
+    Rows of other titles are taken over as they are. A report row that occurs n times more than
+    before gives n rows with ``change`` 'added', one that occurs n times less n rows 'removed'.
+    Without a stored report, everything counts as added.
+    """
+    covered, now = wh.covered(), wh.history_commits()
+    histories = [wh_tables.SCORE_HISTORY, wh_tables.TITLE_HISTORY, wh_tables.COUNTER_HISTORY]
+    if covered is None:
+        before = wh.spark.createDataFrame([], schemas.REPORT)
+        refresh_report(wh)
+        return report_ops.report_changes(before, wh.read(wh_tables.REPORT))
+    grown = wh.spark.createDataFrame([], "anime_id long")
+    for table in histories:
+        folders = wh.commits(table).added("rows", covered[table[1]])
+        if folders:
+            ids = wh.spark.read.schema(wh_tables.TABLES[table]).parquet(*folders)
+            grown = grown.union(ids.select(wh_tables.HISTORY_KEYS[table][0]))
+    grown = wh.materialize(grown.distinct(), "grown-titles")
+    if grown.isEmpty():
+        nothing = wh.spark.createDataFrame([], schemas.REPORT)
+        return report_ops.report_changes(nothing, nothing)
+    if grown.count() <= SMALL_BATCH:
+        grown = F.broadcast(grown)
+
+    def of_grown(rows: DataFrame, id_col: str = "anime_id") -> DataFrame:
+        return rows.join(grown.withColumnRenamed("anime_id", id_col), id_col, "left_semi")
+
+    scores, titles, counters = (of_grown(wh.read(table), wh_tables.HISTORY_KEYS[table][0]) for table in histories)
+    renewed = wh.materialize(report_ops.stats_and_scores(scores, titles, counters), "renewed-report-rows")
+    stored = wh.read(wh_tables.REPORT)
+    changes = wh.materialize(report_ops.report_changes(of_grown(stored), renewed), "report-changes")
+    wh.store_report(stored.join(grown, "anime_id", "left_anti").unionByName(renewed), now)
+    return changes
 
 
 def clear_staging_job(wh: Warehouse) -> DataFrame:
@@ -455,6 +522,15 @@ def clear_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clear_staging_job(wh)
 
 
+def refresh_report_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Promote what is staged, renew the stored report for the titles concerned, and tell what that
+    changed in it."""
+    wh = _seeded(spark, tables_dir, "refresh_report_changes")
+    refresh_report(wh)
+    run_together(lambda: promote_titles_job(wh), lambda: promote_stats_job(wh), lambda: promote_scores_job(wh))
+    return refresh_changes_job(wh)
+
+
 def report_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the report from the folder's history tables, then look up its first title and day."""
     wh = _seeded(

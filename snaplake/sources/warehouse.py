@@ -6,12 +6,14 @@ rows held back from a table and ``<root>/_batches/`` for materialized batches.
 
 Writes follow three rules:
 
-* history tables are only appended to, from a batch that was first written to its own folder,
-  so a table is never read and written by the same job;
+* history tables are only appended to. New rows lie in a folder of their own within the table's
+  and count once a commit names it, so writers may work at the same time: who comes second looks
+  for its keys in what the first one added, and leaves those out;
 * staging is cleared file by file: files that a job has read are noted as done and no longer read,
   so rows that land meanwhile stay;
 * the report is replaced as a whole: a new version is written beside the stored one, which is read
-  until the new one is complete. Old versions stay until their folders are removed by hand.
+  until the new one is complete. It notes which commits of the histories it covers. Of the versions
+  that one :class:`Warehouse` object stored, the last two stay; others are removed by hand.
 """
 
 from __future__ import annotations
@@ -26,7 +28,8 @@ from pyspark.sql import types as T
 
 from snaplake import schemas
 from snaplake.operators.history import ConstraintViolation
-from snaplake.session import path_exists
+from snaplake.session import path_exists, remove_run_folder
+from snaplake.sources.commits import CommitLog
 from snaplake.sources.tables import table_path
 
 TABLES: dict[tuple[str, str], T.StructType] = {
@@ -48,7 +51,14 @@ REPORT = (schemas.HISTORY_DB, schemas.REPORT_TABLE)
 # Parquet options of the stored report: a bloom filter on the title for exact-title lookups.
 REPORT_WRITER_OPTIONS = {"parquet.bloom.filter.enabled#anime_title": "true"}
 
-_VERSION = "version string, stored_at long"
+_VERSION = "version string, stored_at long, covered map<string,int>"
+
+# The insert-only tables, and what may be in them only once.
+HISTORY_KEYS = {
+    TITLE_HISTORY: schemas.TITLE_HISTORY_KEY,
+    COUNTER_HISTORY: schemas.COUNTER_HISTORY_KEY,
+    SCORE_HISTORY: schemas.SCORE_HISTORY_KEY,
+}
 
 # The input-folder table that seeds each warehouse table.
 SEED_NAMES = {
@@ -71,6 +81,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     given: dict[tuple[str, str], tuple[str, str]] = field(default_factory=dict)
+    _reports: list[str] = field(default_factory=list, repr=False)
 
     def path(self, table: tuple[str, str]) -> str:
         db, name = table
@@ -96,6 +107,8 @@ class Warehouse:
         The files are listed now: rows that land later are not in this DataFrame.
         """
         paths = [self.path(table)] + ([table_path(*self.given[table])] if table in self.given else [])
+        if table in HISTORY_KEYS:
+            paths += self.commits(table).tables().get("rows", [])
         rows = self.spark.read.schema(TABLES[table]).parquet(*paths)
         rows = rows.select("*", F.col("_metadata.file_path").alias("_file"))
         if not path_exists(self.spark, self._cleared(table)):
@@ -107,16 +120,83 @@ class Warehouse:
         """Stop reading the files that ``read`` (of :meth:`read_files`) came from."""
         read.select("_file").distinct().coalesce(1).write.mode("append").parquet(self._cleared(table))
 
+    def note_promoted(self, table: tuple[str, str], read: DataFrame, batch: str) -> None:
+        """Remember the files that a stream's batch came from, for :meth:`clear_promoted`."""
+        path = f"{self._promoted(table)}/{batch}"
+        read.select("_file").distinct().coalesce(1).write.mode("overwrite").parquet(path)
+
+    def clear_promoted(self, table: tuple[str, str]) -> None:
+        """Stop reading the files of all batches that were noted."""
+        if path_exists(self.spark, self._promoted(table)):
+            reader = self.spark.read.schema("_file string").option("recursiveFileLookup", "true")
+            unread = self.read_files(table).select("_file").distinct()
+            self.clear(table, reader.parquet(self._promoted(table)).join(unread, "_file", "left_semi"))
+
+    def _promoted(self, table: tuple[str, str]) -> str:
+        return f"{self.root.rstrip('/')}/_promoted/{table[0]}.{table[1]}"
+
     def _cleared(self, table: tuple[str, str]) -> str:
         return f"{self.root.rstrip('/')}/_cleared/{table[0]}.{table[1]}"
 
+    def commits(self, table: tuple[str, str]) -> CommitLog:
+        """The log of what was added to a history table."""
+        return CommitLog(self.spark, f"{self.root.rstrip('/')}/_commits/{table[0]}.{table[1]}")
+
     def append(self, df: DataFrame, table: tuple[str, str]) -> None:
-        df.select(*TABLES[table].fieldNames()).write.mode("append").parquet(self.path(table))
+        """Add rows as they are."""
+        if table in HISTORY_KEYS:
+            self.commits(table).add({"rows": self.store_rows(df, table)})
+        else:
+            df.select(*TABLES[table].fieldNames()).write.mode("append").parquet(self.path(table))
+
+    def store_rows(self, df: DataFrame, table: tuple[str, str], required: list[str] | None = None) -> str:
+        """Write rows for a history table to a new folder, which :meth:`add_rows` makes part of it.
+        ``required`` as in :meth:`materialize`."""
+        path = f"{self.path(table)}/load-{uuid.uuid4().hex}"
+        self._write_checked(df.select(*TABLES[table].fieldNames()), path, required)
+        return path
+
+    def add_rows(self, stored: str, table: tuple[str, str], seen: int) -> DataFrame:
+        """Make a folder of :meth:`store_rows` part of a history table; returns the rows added.
+
+        The rows' keys must be distinct and not in the table as of its commit ``seen``. If others
+        have added rows since, those of their keys are left out here.
+        """
+        log, schema = self.commits(table), TABLES[table]
+        rows = self.spark.read.schema(schema).parquet(stored)
+        while not log.try_commit(seen + 1, {"rows": [*log.tables(seen).get("rows", []), stored]}):
+            newer = log.added("rows", seen)
+            seen = log.latest()
+            mine, stored = stored, self.store_rows(self.without_keys(rows, newer, table), table)
+            rows = self.spark.read.schema(schema).parquet(stored)
+            remove_run_folder(self.spark, mine)
+        return rows
+
+    def without_keys(self, rows: DataFrame, folders: list[str], table: tuple[str, str]) -> DataFrame:
+        """``rows`` less those whose key is among the rows in ``folders``."""
+        if not folders:
+            return rows
+        key = HISTORY_KEYS[table]
+        return rows.join(self.spark.read.schema(TABLES[table]).parquet(*folders).select(*key), key, "left_anti")
 
     def replace(self, df: DataFrame, table: tuple[str, str]) -> None:
         df.select(*TABLES[table].fieldNames()).write.mode("overwrite").parquet(self.path(table))
-
-    def store_report(self, report: DataFrame) -> DataFrame:
+        log = self.commits(table) if table in HISTORY_KEYS else None
+        while log and log.tables().get("rows") and not log.try_commit(log.latest() + 1, {"rows": []}):
+            pass
+
+    def covered(self) -> dict[str, int] | None:
+        """The last commit of each history that the stored report covers; None if there is no report."""
+        if not path_exists(self.spark, self._versions):
+            return None
+        versions = self.spark.read.schema(_VERSION).parquet(self._versions)
+        return versions.agg(F.max_by("covered", "stored_at")).first()[0]
+
+    def history_commits(self) -> dict[str, int]:
+        """The last commit of each history table."""
+        return {table[1]: self.commits(table).latest() for table in HISTORY_KEYS}
+
+    def store_report(self, report: DataFrame, covered: dict[str, int] | None = None) -> DataFrame:
         """Replace the stored report with ``report``, clustered for point lookups.
 
         Rows are range-partitioned and sorted by (anime_id, load_date), so Parquet min/max
@@ -124,6 +204,8 @@ class Warehouse:
         ``anime_title`` lets lookups by exact title skip row groups too. A hash of the whole row
         is the last range key, so one title with a huge fan-out is split over several partitions
         instead of filling one. The stored report stays as it is until the next call.
+
+        ``covered`` is what :meth:`history_commits` gave before the histories were read.
         """
         row_hash = F.xxhash64(*[F.col(c) for c in report.columns]).alias("_row_hash")
         clustered = (
@@ -134,9 +216,13 @@ class Warehouse:
         )
         version = uuid.uuid4().hex
         clustered.select(*schemas.REPORT.fieldNames()).write.options(**REPORT_WRITER_OPTIONS).parquet(self._version_path(version))
-        stored = self.spark.createDataFrame([(version, time.time_ns())], _VERSION)
+        stored = self.spark.createDataFrame([(version, time.time_ns(), covered)], _VERSION)
         stored.coalesce(1).write.mode("append").parquet(self._versions)
         self._repoint_catalog(self._version_path(version))
+        self._reports.append(version)
+        for old in self._reports[:-2]:
+            remove_run_folder(self.spark, self._version_path(old))
+        del self._reports[:-2]
         return self.read(REPORT)
 
     def _repoint_catalog(self, path: str) -> None:
@@ -154,6 +240,10 @@ class Warehouse:
         extra pass) and :class:`ConstraintViolation` is raised before anyone uses the batch.
         """
         path = f"{self.root.rstrip('/')}/_batches/{name}-{uuid.uuid4().hex[:12]}"
+        self._write_checked(df, path, required)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def _write_checked(self, df: DataFrame, path: str, required: list[str] | None) -> None:
         if required:
             observation = Observation(f"nulls_{uuid.uuid4().hex[:8]}")
             df = df.observe(
@@ -164,17 +254,19 @@ class Warehouse:
             nulls = {c: n for c, n in observation.get.items() if n}
             if nulls:
                 raise ConstraintViolation(f"NULL in required columns: {nulls}")
-        return self.spark.read.schema(df.schema).parquet(path)
 
-    def quarantine(self, df: DataFrame, table: tuple[str, str]) -> None:
-        """Append rows held back from ``table`` (the target they were meant for), with reasons.
+    def quarantine(self, df: DataFrame, table: tuple[str, str], batch: str | None = None) -> None:
+        """Keep rows held back from ``table`` (the target they were meant for), with reasons.
 
-        One folder per target table, so concurrent promotions never append to the same folder.
+        Each call has a folder of its own, so promotions can run at the same time. With the name of a
+        ``batch``, a repeated call replaces what the same batch left before.
         """
-        df.write.mode("append").parquet(f"{self.root.rstrip('/')}/_quarantine/{table[0]}.{table[1]}")
+        path = f"{self.root.rstrip('/')}/_quarantine/{table[0]}.{table[1]}/{batch or uuid.uuid4().hex}"
+        df.write.mode("overwrite").parquet(path)
 
     def quarantined(self, table: tuple[str, str]) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root.rstrip('/')}/_quarantine/{table[0]}.{table[1]}")
+        folder = f"{self.root.rstrip('/')}/_quarantine/{table[0]}.{table[1]}"
+        return self.spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(folder)
 
     def create(self, reset: bool = False) -> None:
         """Create every table empty. Existing tables are kept unless ``reset`` is set."""
@@ -216,7 +308,7 @@ def register_catalog(wh: Warehouse, reset: bool = False) -> list[tuple[str, str,
             spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
         comment = _quote(schemas.TABLE_COMMENTS.get(table, ""))
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {db}.{name} ({cols}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {db}.{name} ({cols}) USING parquet OPTIONS (recursiveFileLookup 'true') "
             f"LOCATION '{wh.path(table)}' COMMENT '{comment}'"
         )
         created.append((db, name, wh.path(table)))

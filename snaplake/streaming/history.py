@@ -4,12 +4,14 @@ Each micro-batch is promoted against the history table as it stands at that mome
 are deduplicated within the batch (earliest load time first), anti-joined with the stored keys
 (re-read every batch, so the file listing is fresh) and appended. The history table is the only
 deduplication state, so no state store grows with the keys, and a replayed micro-batch finds its
-own rows already stored and adds nothing. "First wins" therefore means first to arrive.
+own rows already stored and adds nothing; rows it held back replace those it held back before.
+"First wins" therefore means first to arrive. Other writers may add to the same table meanwhile.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,39 +38,49 @@ def _append_batch(
     promotion: ops.Promotion,
     target: tuple[str, str],
     required: list[str],
-    batch_id: int,
+    seen: int,
+    batch: str,
 ) -> None:
     promotion = promotion.persist()
     try:
-        batch = wh.materialize(promotion.rows, f"{target[1]}-stream-{batch_id}", required)
-        wh.quarantine(promotion.quarantined.withColumn("batch_id", F.lit(batch_id)), target)
+        stored = wh.store_rows(promotion.rows, target, required)
+        wh.quarantine(promotion.quarantined.withColumn("batch", F.lit(batch)), target, batch)
     finally:
         promotion.unpersist()
-    wh.append(batch, target)
+    wh.add_rows(stored, target, seen)
+
+
+def _batch_name(checkpoint: str, batch_id: int) -> str:
+    """The same for each replay of a batch, and different for streams with other checkpoints."""
+    return f"stream-{crc32(checkpoint.encode()):08x}-{batch_id}"
 
 
 def promote_titles_on_arrival(wh: Warehouse, checkpoint: str, clear_staging: bool = True) -> None:
-    """Promote title staging to title history as files land, and clear each file once promoted."""
+    """Promote title staging to title history as files land. Once all are promoted, clear them."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        seen, name = wh.commits(wh_tables.TITLE_HISTORY).latest(), _batch_name(checkpoint, batch_id)
         promotion = ops.promote_titles(batch.drop("_file"), wh.read(wh_tables.TITLE_HISTORY))
         _append_batch(
-            wh, promotion, wh_tables.TITLE_HISTORY, schemas.TITLE_HISTORY_REQUIRED, batch_id,
+            wh, promotion, wh_tables.TITLE_HISTORY, schemas.TITLE_HISTORY_REQUIRED, seen, name,
         )
         if clear_staging:
-            wh.clear(wh_tables.TITLE_STAGING, batch)
+            wh.note_promoted(wh_tables.TITLE_STAGING, batch, name)
 
     stream = _arrivals(wh, wh_tables.TITLE_STAGING)
     drain(stream.select("*", F.col("_metadata.file_path").alias("_file")), on_batch, checkpoint)
+    if clear_staging:
+        wh.clear_promoted(wh_tables.TITLE_STAGING)
 
 
 def promote_stats_on_arrival(wh: Warehouse, checkpoint: str) -> None:
     """Promote statistics staging to counter history as files land."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        seen, name = wh.commits(wh_tables.COUNTER_HISTORY).latest(), _batch_name(checkpoint, batch_id)
         promotion = ops.promote_stats(batch, wh.read(wh_tables.COUNTER_HISTORY))
         _append_batch(
-            wh, promotion, wh_tables.COUNTER_HISTORY, schemas.COUNTER_HISTORY_REQUIRED, batch_id,
+            wh, promotion, wh_tables.COUNTER_HISTORY, schemas.COUNTER_HISTORY_REQUIRED, seen, name,
         )
 
     drain(_arrivals(wh, wh_tables.STAT_STAGING), on_batch, checkpoint)
@@ -110,9 +122,9 @@ def _lookups_into_history(
     max_files_per_trigger: int | None,
 ) -> None:
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        seen = wh.commits(target).latest()
         rows = insert_if_absent(candidates(batch), wh.read(target), key)
-        stored = wh.materialize(rows, f"{target[1]}-lookups-{batch_id}", required)
-        wh.append(stored, target)
+        wh.add_rows(wh.store_rows(rows, target, required), target, seen)
 
     stream = stream_table(wh.spark, lookups_folder, "stat_lookups", max_files_per_trigger)
     drain(stream, on_batch, checkpoint)
