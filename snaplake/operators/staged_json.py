@@ -56,7 +56,7 @@ _KINDS = {dict: "struct", list: "array", str: "string", bool: "boolean", int: "b
 
 def _object_of(text: str | None) -> dict | None:
     try:
-        found = json.loads(text or "", parse_constant=float.fromhex)  # NaN and Infinity are no JSON
+        found = json.loads(text or "")
     except (ValueError, RecursionError):
         return None
     return found if isinstance(found, dict) else None
@@ -81,8 +81,10 @@ def json_structure(texts: DataFrame) -> DataFrame:
 
     Columns: path (members joined with ``.``, elements as ``[]``), type, mixed, filled, nulls. Kinds
     are counted within each task, so only paths are shuffled. Python's reader is used because it
-    tells ``12`` from ``12.0``.
+    tells ``12`` from ``12.0``; text that :func:`parse_json_records` finds unreadable isn't counted.
     """
+    text = F.col(f"`{texts.columns[0]}`")
+    texts = texts.where(F.coalesce(_is_object(parse_document(text)), F.lit(False)))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()

@@ -74,3 +74,30 @@ def published_score_check(titles: DataFrame, documents: DataFrame) -> DataFrame:
         "mal_id", "title", "published_score", "snapshot_date", "votes", "mean_vote",
         (F.col("published_score") - F.col("mean_vote")).alias("difference"),
     )
+
+
+def rank_titles(snapshot: DataFrame) -> DataFrame:
+    """The rank of each scored title on each day, and how it changed since the day before.
+
+    Of a title's rows of one day the last in (page, pos) order counts. Equal scores share a rank. Titles
+    are counted per score first, so a running total over a day's distinct scores gives all its ranks.
+    """
+    last = F.max_by(F.struct("title", "score"), F.struct("page", "pos")).alias("t")
+    titles = snapshot.groupBy("snapshot_date", "mal_id").agg(last).select("snapshot_date", "mal_id", "t.*")
+    scored = titles.where(F.col("score").isNotNull() & ~F.isnan("score"))
+    higher = Window.partitionBy("snapshot_date").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = scored.groupBy("snapshot_date", "score").agg(F.count(F.lit(1)).alias("n")).select(
+        "snapshot_date", "score", (F.coalesce(F.sum("n").over(higher), F.lit(0)) + 1).alias("rank")
+    )
+    ranked = scored.join(ranks, ["snapshot_date", "score"])
+    days = snapshot.select("snapshot_date").distinct()
+    following = days.select(
+        F.col("snapshot_date").alias("day"), F.lead("snapshot_date").over(Window.orderBy("snapshot_date")).alias("next_day")
+    )
+    before = ranked.join(F.broadcast(following), F.col("snapshot_date") == F.col("day")).select(
+        "next_day", F.col("mal_id").alias("ranked_id"), F.col("rank").alias("previous_rank")
+    )
+    same = (F.col("snapshot_date") == F.col("next_day")) & F.col("mal_id").eqNullSafe(F.col("ranked_id"))
+    return ranked.join(before, same, "left").select(
+        "snapshot_date", "mal_id", "title", "score", "rank", "previous_rank", (F.col("previous_rank") - F.col("rank")).alias("climbed")
+    )

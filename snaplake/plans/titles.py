@@ -67,3 +67,19 @@ def premiere_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def published_score_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published scores that the votes don't explain stand out by their difference."""
     return titles.published_score_check(latest_titles(spark, tables_dir), _documents(spark, tables_dir))
+
+
+TITLE_RANKING_SQL = f"""
+WITH last AS (SELECT * FROM ({TITLE_SNAPSHOT_SQL})
+              QUALIFY row_number() OVER (PARTITION BY snapshot_date, mal_id ORDER BY page DESC, pos DESC) = 1),
+days AS (SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS day_before FROM (SELECT DISTINCT snapshot_date FROM last)),
+ranked AS (SELECT snapshot_date, mal_id, title, score, rank() OVER (PARTITION BY snapshot_date ORDER BY score DESC) AS rank
+           FROM last WHERE score IS NOT NULL AND NOT isnan(score))
+SELECT r.snapshot_date, r.mal_id, r.title, r.score, r.rank, p.rank AS previous_rank, p.rank - r.rank AS climbed
+FROM ranked r JOIN days d ON d.snapshot_date = r.snapshot_date
+LEFT JOIN ranked p ON p.snapshot_date = d.day_before AND p.mal_id IS NOT DISTINCT FROM r.mal_id"""
+
+
+def title_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All scored titles ranked on every day, with their rise or fall since the day before."""
+    return titles.rank_titles(title_snapshot_rows(spark, tables_dir))

@@ -21,6 +21,7 @@ from snaplake.operators import report as report_ops
 from snaplake.operators import staged_json
 from snaplake.operators import warehouse as ops
 from snaplake.operators.history import ConstraintViolation
+from snaplake.plans.catalog import LATEST_TITLES_SQL, latest_titles
 from snaplake.plans.report import stats_and_scores_sql
 from snaplake.session import new_work_dir, run_together
 from snaplake.sources import warehouse as wh_tables
@@ -238,6 +239,18 @@ SELECT CASE WHEN n > 0 THEN 'added' ELSE 'removed' END AS change, * EXCLUDE (n,
 FROM (SELECT *, unnest(range(CAST(abs(n) AS BIGINT))) AS i FROM counted WHERE n != 0)"""
 
 
+PURGE_UNSUITABLE_TITLES_SQL = f"WITH gone AS (SELECT DISTINCT mal_id FROM ({LATEST_TITLES_SQL}) WHERE rating = 'Rx - Hentai') " + " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) FILTER (g.mal_id IS NOT NULL) AS rows_removed, "
+    f"count(DISTINCT g.mal_id) AS titles_removed, count(*) FILTER (g.mal_id IS NULL) AS rows_left "
+    f"FROM {rows} t LEFT JOIN gone g ON g.mal_id = t.{key}"
+    for name, rows, key in [
+        ("anime_stage.all_anime", "title_staging", "id"), ("anime_stage.anime_stats_scores", "stat_staging", "anime_id"),
+        ("anime.all_anime", "title_history", "id"), ("anime.anime_stats", "counter_history", "anime_id"),
+        ("anime.anime_scores", "score_history", "anime_id"), ("anime.anime_stats_and_scores", f"({stats_and_scores_sql()})", "anime_id"),
+    ]
+)
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs on a warehouse.
 
@@ -531,6 +544,25 @@ def refresh_report_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh_changes_job(wh)
 
 
+def purge_titles_job(wh: Warehouse, latest: DataFrame, ratings: tuple[str, ...] = ("Rx - Hentai",)) -> DataFrame:
+    """Remove titles whose latest rating (``latest``: mal_id, rating) is one of ``ratings`` from staging,
+    histories and the stored report; rows and titles removed, and rows left, per table.
+
+    The report comes last: a run that stopped halfway is completed by the next.
+    """
+    ids = wh.materialize(latest.where(F.col("rating").isin(*ratings)).select("mal_id").distinct(), "unsuitable")
+    tables = [*wh_tables.SEED_NAMES, wh_tables.REPORT]
+    rows = [(".".join(table), *wh.remove_titles(ids, table)) for table in tables]
+    return wh.spark.createDataFrame(rows, "table_name string, rows_removed long, titles_removed long, rows_left long")
+
+
+def purge_unsuitable_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the report, then remove titles that the catalogue now rates as unsuitable for work."""
+    wh = _seeded(spark, tables_dir, "purge_unsuitable_titles")
+    refresh_report(wh)
+    return purge_titles_job(wh, latest_titles(spark, tables_dir))
+
+
 def report_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the report from the folder's history tables, then look up its first title and day."""
     wh = _seeded(

@@ -67,7 +67,8 @@ def write_raw_snapshot(
         }
         if counts:
             (
-                rows.write.mode("append" if append else "overwrite")
+                # A day's rows come together, so that it gets few files, and a large day is split again.
+                rows.hint("rebalance", *PARTITIONS).write.mode("append" if append else "overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .option("ignoreNullFields", "false")
                 .options(**JSON_OPTIONS)

@@ -116,6 +116,26 @@ class Warehouse:
         cleared = self.spark.read.schema("_file string").parquet(self._cleared(table))
         return rows.join(cleared, "_file", "left_anti")
 
+    def remove_titles(self, ids: DataFrame, table: tuple[str, str]) -> tuple[int, int, int]:
+        """Remove all rows of the titles in ``ids`` (one column) from a table; the numbers of rows
+        removed, of titles among them and of rows left. Tables given from elsewhere stay as they are
+        there and are read from here from now on."""
+        id_col = next(name for name in TABLES[table].fieldNames() if name in ("id", "anime_id"))
+        marked = self.read(table).join(ids.toDF(id_col).withColumn("_gone", F.lit(True)), id_col, "left")
+        rows = self.materialize(marked.select(*[f"`{c}`" for c in TABLES[table].fieldNames()], "_gone"), "marked")
+        gone = F.col("_gone").isNotNull()
+        removed, titles, left = rows.agg(
+            F.count_if(gone), F.count_distinct(F.when(gone, F.col(id_col))), F.count_if(~gone)
+        ).first()
+        if removed:
+            kept = rows.where(~gone).drop("_gone")
+            if table == REPORT:
+                self.store_report(kept, self.history_commits())
+            else:
+                self.given.pop(table, None)
+                self.replace(kept, table)
+        return removed, titles, left
+
     def clear(self, table: tuple[str, str], read: DataFrame) -> None:
         """Stop reading the files that ``read`` (of :meth:`read_files`) came from."""
         read.select("_file").distinct().coalesce(1).write.mode("append").parquet(self._cleared(table))
@@ -207,6 +227,8 @@ class Warehouse:
 
         ``covered`` is what :meth:`history_commits` gave before the histories were read.
         """
+        # Finding the ranges takes a look at all rows first, so they are computed once and stored.
+        report = self.materialize(report, "report-rows")
         row_hash = F.xxhash64(*[F.col(c) for c in report.columns]).alias("_row_hash")
         clustered = (
             report.withColumn("_row_hash", row_hash)
