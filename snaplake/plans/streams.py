@@ -14,7 +14,7 @@ from snaplake.session import new_work_dir
 from snaplake.sources import warehouse as wh_tables
 from snaplake.sources.tables import read_table
 from snaplake.sources.warehouse import Warehouse
-from snaplake.streaming import history, ingest
+from snaplake.streaming import deadlines, history, ingest
 
 STREAM_LOOKUPS_TO_COUNTER_HISTORY_SQL = f"""
 SELECT * FROM ({BACKFILL_COUNTER_HISTORY_SQL}) b
@@ -27,6 +27,36 @@ SELECT * FROM ({BACKFILL_SCORE_HISTORY_SQL}) b
 WHERE NOT EXISTS (SELECT 1 FROM score_history h WHERE h.anime_id = b.anime_id
   AND h.score = b.score AND h.votes = b.votes AND h.percentage = b.percentage)"""
 
+LOOKUP_DEADLINES_SQL = """
+WITH asked AS (
+  SELECT snapshot_date, mal_id, min(fetched_at) AS asked_at FROM stat_lookups GROUP BY ALL
+),
+ended AS (
+  SELECT a.snapshot_date, a.mal_id, a.asked_at,
+         min(CASE WHEN l.http_status = 200 AND l.fetched_at <= a.asked_at + INTERVAL 12 HOUR
+                  THEN l.fetched_at END) AS answered_at
+  FROM asked a JOIN stat_lookups l ON l.snapshot_date = a.snapshot_date AND l.mal_id = a.mal_id
+  GROUP BY ALL
+),
+earlier AS (
+  SELECT l.* FROM stat_lookups l JOIN ended e ON l.snapshot_date = e.snapshot_date AND l.mal_id = e.mal_id
+  WHERE l.fetched_at < coalesce(e.answered_at, e.asked_at + INTERVAL 12 HOUR)
+),
+failures AS (SELECT snapshot_date, mal_id, count(*) AS n FROM earlier GROUP BY ALL),
+latest AS (
+  SELECT snapshot_date, mal_id, http_status FROM earlier
+  QUALIFY row_number() OVER (PARTITION BY snapshot_date, mal_id
+                             ORDER BY fetched_at DESC, attempt DESC, http_status DESC) = 1
+)
+SELECT e.snapshot_date, e.mal_id, e.asked_at,
+       CASE WHEN e.answered_at IS NULL THEN 'given_up' ELSE 'answered' END AS outcome,
+       coalesce(e.answered_at, e.asked_at + INTERVAL 12 HOUR) AS settled_at,
+       coalesce(f.n, 0) AS failures,
+       CASE WHEN e.answered_at IS NULL THEN l.http_status ELSE 200 END AS last_status
+FROM ended e
+LEFT JOIN failures f ON f.snapshot_date = e.snapshot_date AND f.mal_id = e.mal_id
+LEFT JOIN latest l ON l.snapshot_date = e.snapshot_date AND l.mal_id = e.mal_id"""
+
 
 def _added(wh: Warehouse, spark: SparkSession, tables_dir: str, table, name: str, key) -> DataFrame:
     before = read_table(spark, tables_dir, name).select(*key)
@@ -84,3 +114,11 @@ def stream_fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream_fetch_outcomes")
     ingest.fetch_outcome_stream(spark, tables_dir, f"{work}/key_counts", f"{work}/checkpoint")
     return ingest.outcome_summary(spark, f"{work}/key_counts")
+
+
+def lookup_deadlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream statistics responses and follow each requested title until it is answered or its
+    twelve hours are over; how every key ended."""
+    work = new_work_dir(spark, "lookup_deadlines")
+    deadlines.follow_lookups(spark, tables_dir, f"{work}/reports", f"{work}/checkpoint")
+    return deadlines.key_outcomes(spark, f"{work}/reports", ended=True)
