@@ -19,11 +19,15 @@ from snaplake.schemas import COUNTERS
 
 
 def with_settled(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``settled``: whether the same key has at least one status-200 row."""
-    settled = df.groupBy(*keys).agg(
-        F.max(F.col("http_status") == STATUS_OK).alias("settled")
-    )
-    return df.join(settled, keys, "inner")
+    """Add ``settled``: whether the same key has at least one status-200 row.
+
+    The keys are compared as one value, so the aggregate is shuffled once more, a row per key, and
+    adaptive execution can split the responses of a hot key.
+    """
+    settled = df.where(F.col("http_status") == STATUS_OK).select(F.struct(*keys).alias("_settled")).distinct()
+    settled = settled.select(F.struct(*[F.col(f"_settled.{k}") for k in keys]).alias("_settled"))
+    joined = df.join(settled, F.struct(*keys) == F.col("_settled"), "left")
+    return joined.withColumn("settled", F.col("_settled").isNotNull()).drop("_settled")
 
 
 def triage_pages(pages: DataFrame) -> DataFrame:

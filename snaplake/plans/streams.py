@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snaplake import schemas
 from snaplake.plans.backfill import BACKFILL_COUNTER_HISTORY_SQL, BACKFILL_SCORE_HISTORY_SQL
+from snaplake.operators.catalog import plan_page_requests
+from snaplake.plans.catalog import PLAN_PAGE_REQUESTS_SQL
 from snaplake.session import new_work_dir
 from snaplake.sources import warehouse as wh_tables
 from snaplake.sources.tables import read_table
 from snaplake.sources.warehouse import Warehouse
-from snaplake.streaming import deadlines, history, ingest
+from snaplake.streaming import deadlines, history, ingest, pages
 
 STREAM_LOOKUPS_TO_COUNTER_HISTORY_SQL = f"""
 SELECT * FROM ({BACKFILL_COUNTER_HISTORY_SQL}) b
@@ -58,6 +60,32 @@ LEFT JOIN failures f ON f.snapshot_date = e.snapshot_date AND f.mal_id = e.mal_i
 LEFT JOIN latest l ON l.snapshot_date = e.snapshot_date AND l.mal_id = e.mal_id"""
 
 
+PAGES_READ_SQL = f"""
+WITH plan AS ({PLAN_PAGE_REQUESTS_SQL}),
+answers AS (
+  SELECT snapshot_date, page, http_status, data,
+         row_number() OVER (PARTITION BY snapshot_date, page ORDER BY attempt, fetched_at) AS n
+  FROM (SELECT DISTINCT * FROM catalog_pages)
+),
+first_ok AS (
+  SELECT snapshot_date, page, n, coalesce(len(data), 0) AS titles FROM answers WHERE http_status = 200
+  QUALIFY row_number() OVER (PARTITION BY snapshot_date, page ORDER BY n) = 1
+),
+last AS (
+  SELECT snapshot_date, page, n, http_status FROM answers
+  QUALIFY row_number() OVER (PARTITION BY snapshot_date, page ORDER BY n DESC) = 1
+)
+SELECT p.snapshot_date, p.page,
+       CASE WHEN f.n IS NOT NULL THEN 'landed' WHEN l.http_status <> 429 THEN 'failed'
+            ELSE 'unfinished' END AS outcome,
+       CAST(coalesce(f.n, l.n, 0) AS INTEGER) AS requests, CAST(f.titles AS INTEGER) AS titles
+FROM plan p
+LEFT JOIN first_ok f ON f.snapshot_date = p.snapshot_date AND f.page = p.page
+LEFT JOIN last l ON l.snapshot_date = p.snapshot_date AND l.page = p.page"""
+
+DAY_PAGE_URL = "https://api.example.net/v4/anime?page=%d&sfw=true&day={day}"
+
+
 def _added(wh: Warehouse, spark: SparkSession, tables_dir: str, table, name: str, key) -> DataFrame:
     before = read_table(spark, tables_dir, name).select(*key)
     after = wh.read(table)
@@ -122,3 +150,17 @@ def lookup_deadlines(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "lookup_deadlines")
     deadlines.follow_lookups(spark, tables_dir, f"{work}/reports", f"{work}/checkpoint")
     return deadlines.key_outcomes(spark, f"{work}/reports", ended=True)
+
+
+def pages_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the recorded page answers as a stream of pages; how each planned page ended."""
+    work = new_work_dir(spark, "pages_read")
+    recorded = read_table(spark, tables_dir, "catalog_pages")
+    pages.recorded_answers(recorded, DAY_PAGE_URL).write.parquet(f"{work}/recorded")
+    plan = plan_page_requests(recorded)
+    # Recorded answers end by themselves and need no pacing.
+    pages.read_pages(
+        spark, plan, f"{work}/answers", f"{work}/checkpoint", url_template=DAY_PAGE_URL,
+        transport=f"replayed:{work}/recorded", rate=0, max_requests=2**31,
+    )
+    return pages.page_outcomes(spark, plan, f"{work}/answers")

@@ -18,6 +18,7 @@ from typing import NamedTuple
 from pyspark import cloudpickle
 
 TRY_AGAIN = 429
+NO_ANSWER = 0
 RECORDED_COLUMNS = ["url", "attempt", "http_status", "body"]
 
 
@@ -85,16 +86,28 @@ class RecordedTransport:
         return recorded[min(attempt, len(recorded)) - 1]
 
 
+class ReplayedTransport(RecordedTransport):
+    """Replays each recorded response once: beyond the last one there is no answer (status 0)."""
+
+    def get(self, url: str, attempt: int) -> Response:
+        if url not in self.answers:
+            self.prefetch([url])
+        recorded = self.answers[url]
+        return recorded[attempt - 1] if attempt <= len(recorded) else Response(NO_ANSWER, None)
+
+
 def _local(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
 def make_transport(spec: str):
-    """``http`` (default) or ``recorded:<path to a recorded-responses table>``."""
+    """``http`` (default), or ``recorded:`` or ``replayed:`` with the path of a recorded-responses table."""
     if not spec or spec == "http":
         return HttpTransport()
     if spec.startswith("recorded:"):
         return RecordedTransport(spec[len("recorded:"):])
+    if spec.startswith("replayed:"):
+        return ReplayedTransport(spec[len("replayed:"):])
     raise ValueError(f"unknown transport {spec!r}")
 
 
