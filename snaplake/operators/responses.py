@@ -2,8 +2,8 @@
 
 Statistics lookups are skewed: one title stuck in a rate-limit loop can own a large share of a
 day's rows. Per-key facts are therefore computed with hash aggregates (partial aggregation
-map-side) and joined back, rather than with per-key windows that would put the hot key's rows in
-one task; adaptive execution splits a skewed join partition if one remains.
+map-side) and joined back in a way that lets adaptive execution split a hot key, rather than with
+per-key windows that would put its rows in one task.
 """
 
 from __future__ import annotations
@@ -24,10 +24,9 @@ def with_settled(df: DataFrame, keys: list[str]) -> DataFrame:
     The keys are compared as one value, so the aggregate is shuffled once more, a row per key, and
     adaptive execution can split the responses of a hot key.
     """
-    settled = df.where(F.col("http_status") == STATUS_OK).select(F.struct(*keys).alias("_settled")).distinct()
-    settled = settled.select(F.struct(*[F.col(f"_settled.{k}") for k in keys]).alias("_settled"))
-    joined = df.join(settled, F.struct(*keys) == F.col("_settled"), "left")
-    return joined.withColumn("settled", F.col("_settled").isNotNull()).drop("_settled")
+    settled = df.groupBy(*keys).agg(F.max(F.col("http_status") == STATUS_OK).alias("settled"))
+    settled = settled.select(F.struct(*keys).alias("_key"), "settled")
+    return df.join(settled, F.struct(*keys) == F.col("_key"), "inner").drop("_key")
 
 
 def triage_pages(pages: DataFrame) -> DataFrame:
