@@ -7,7 +7,8 @@ all rows at once. The result is a bit-sliced score. Its slices are read from the
 one down to split rows into those surely among the best, those surely not, and those still tied;
 ties at the boundary go to the smallest ids.
 
-Blocks of queries meet blocks of rows, and each meeting returns at most k rows per query.
+Each block of rows has a task of its own, which builds the block's slices once. All queries pass by
+in blocks, and at most k rows of the block are returned for each query.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import Window as W
 
 from snaplake.llm.common import Scratch
 
-BLOCK_ROWS = 16_384
+BLOCK_ROWS = 8_192
 BLOCK_QUERIES = 512
 LARGEST = 2.0**62  # differences of smaller whole components fit 64 bits
 
@@ -139,27 +140,31 @@ def nearest(
     width = width or 0
     kind = np.int32 if -(2**31) <= (low or 0) and (high or 0) < 2**31 else np.int64
     row_blocks, query_blocks = rows.count() // BLOCK_ROWS + 1, asking.count() // BLOCK_QUERIES + 1
-    blocks = _in_blocks(rows, row_blocks, width, kind)
-    asked = _in_blocks(asking, query_blocks, width, kind).select(
-        F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("matrix").alias("query_matrix")
-    )
-    meetings = blocks.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))).join(asked, "query_block")
+    blocks = _in_blocks(rows, row_blocks, width, kind).withColumn("turn", F.lit(0))
+    asked = _in_blocks(asking, query_blocks, width, kind).withColumn("turn", F.col("block") + 1)
+    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(row_blocks - 1))))
+    # A block's rows come first, then the queries.
+    meetings = blocks.unionByName(asked).repartitionById(row_blocks, F.col("block")).sortWithinPartitions("block", "turn")
 
     def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at = None
         for batch in batches:
-            for ids, matrix, query_ids, query_matrix in zip(*(column.to_pylist() for column in batch.columns)):
-                ids, query_ids = np.frombuffer(ids, dtype=np.int64), np.frombuffer(query_ids, dtype=np.int64)
-                slices = Slices(np.frombuffer(matrix, dtype=kind).reshape(len(ids), width).astype(np.int64))
-                own = {vec_id: row for row, vec_id in enumerate(ids.tolist())}
-                found = []
-                for query_id, query in zip(query_ids.tolist(), np.frombuffer(query_matrix, dtype=kind).reshape(len(query_ids), width)):
-                    best = slices.best(query.astype(np.int64), k, own.get(query_id))
-                    found += [(query_id, int(ids[row]), score) for row, score in best]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int64()) for c in zip(*found)] or [pa.array([], pa.int64())] * 3, names=["query_id", "vec_id", "score"]
-                )
-
-    met = meetings.select("ids", "matrix", "query_ids", "query_matrix").mapInArrow(answers, "query_id long, vec_id long, score long")
+            for block, turn, ids, matrix in zip(*(column.to_pylist() for column in batch.columns)):
+                ids = np.frombuffer(ids, dtype=np.int64)
+                vectors = np.frombuffer(matrix, dtype=kind).reshape(len(ids), width).astype(np.int64)
+                if turn == 0:
+                    at, row_ids, slices = block, ids, Slices(vectors)
+                    own = {vec_id: row for row, vec_id in enumerate(ids.tolist())}
+                elif block == at:  # else no row fell into the queries' block
+                    found = []
+                    for query_id, query in zip(ids.tolist(), vectors):
+                        best = slices.best(query, k, own.get(query_id))
+                        found += [(query_id, int(row_ids[row]), score) for row, score in best]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, pa.int64()) for c in zip(*found)] or [pa.array([], pa.int64())] * 3, names=["query_id", "vec_id", "score"]
+                    )
+
+    met = meetings.select("block", "turn", "ids", "matrix").mapInArrow(answers, "query_id long, vec_id long, score long")
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return scratch.finish(met.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
 

@@ -29,6 +29,20 @@ def test_nearest_vectors_are_exact_and_ties_go_to_small_ids(spark):
     assert bit_sliced.nearest(table.limit(0), F.col("vec_id") % 50 == 0).isEmpty()
 
 
+def test_every_block_of_rows_meets_every_block_of_queries(spark, monkeypatch):
+    monkeypatch.setattr(bit_sliced, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(bit_sliced, "BLOCK_QUERIES", 7)
+    vectors = {i: [i * 37 % 101 - 50, i * 53 % 89 - 40, i % 3] for i in range(300)}
+    rows = [(i, [x / 256 for x in v], "kept out") for i, v in vectors.items()]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, block string")
+    found = bit_sliced.nearest(table, F.col("vec_id") % 9 == 0, k=4).orderBy("query_id", "rank").collect()
+    expected = []
+    for q in range(0, 300, 9):
+        scores = sorted((-sum(a * b for a, b in zip(vectors[q], v)), i) for i, v in vectors.items() if i != q)
+        expected += [(q, n, i, -s) for n, (s, i) in enumerate(scores[:4], 1)]
+    assert [tuple(row) for row in found] == expected
+
+
 def test_large_components_are_scored_exactly_or_raise(spark):
     vectors = {0: [1.0, 0.5], 1: [2.0**21, 1.0], 2: [-(2.0**24), 3.0], 3: [0.0, 1.0], 4: [2.0**23, -(2.0**23)]}
     table = spark.createDataFrame([*vectors.items()], "vec_id long, embedding array<double>")
