@@ -83,7 +83,9 @@ FROM plan p
 LEFT JOIN first_ok f ON f.snapshot_date = p.snapshot_date AND f.page = p.page
 LEFT JOIN last l ON l.snapshot_date = p.snapshot_date AND l.page = p.page"""
 
-DAY_PAGE_URL = "https://api.example.net/v4/anime?page=%d&sfw=true&day={day}"
+# The day stands first, so that a day's pages stay together in a table sorted by URL.
+DAY_PAGE_URL = "https://api.example.net/v4/anime?day={day}&sfw=true&page=%d"
+ROW_GROUP_BYTES = 8 << 20
 
 
 def _added(wh: Warehouse, spark: SparkSession, tables_dir: str, table, name: str, key) -> DataFrame:
@@ -156,11 +158,12 @@ def pages_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the recorded page answers as a stream of pages; how each planned page ended."""
     work = new_work_dir(spark, "pages_read")
     recorded = read_table(spark, tables_dir, "catalog_pages")
-    pages.recorded_answers(recorded, DAY_PAGE_URL).write.parquet(f"{work}/recorded")
+    answers = pages.recorded_answers(recorded, DAY_PAGE_URL)
+    answers.write.option("parquet.block.size", str(ROW_GROUP_BYTES)).parquet(f"{work}/recorded")
     plan = plan_page_requests(recorded)
     # Recorded answers end by themselves and need no pacing.
     pages.read_pages(
         spark, plan, f"{work}/answers", f"{work}/checkpoint", url_template=DAY_PAGE_URL,
-        transport=f"replayed:{work}/recorded", rate=0, max_requests=2**31,
+        transport=f"replayed:{work}/recorded", rate=0, max_requests=2**31, most_batches=8,
     )
     return pages.page_outcomes(spark, plan, f"{work}/answers")

@@ -3,11 +3,12 @@
 ``spark.readStream.format("paged_catalog_stream")`` reads the planned pages of one or more days in
 order, ``pages_per_batch`` in a micro-batch. The offset is the number of pages read so far, so a
 stopped stream goes on at the next page. Each micro-batch is split over ``partitions`` tasks, which
-share the request rate.
+share the request rate; without a rate, large batches are split further.
 
 Options: ``page_counts`` (a JSON object from ISO day to its number of pages, which must stay the same
 when a stream is restarted), ``url_template`` (``%d`` is the page, ``{day}`` the ISO day),
-``pages_per_batch``, ``partitions``, ``rate``, ``max_requests`` (for one page) and ``transport``.
+``pages_per_batch``, ``most_batches`` (a long plan gets larger batches instead of more), ``partitions``,
+``rate`` (0: no pacing), ``max_requests`` (for one page) and ``transport``.
 Any answer but a success is asked for again, up to ``max_requests``. Rows are those of
 :mod:`snaplake.sources.paged`: one for each answer.
 """
@@ -27,6 +28,10 @@ from snaplake.sources.paged import RESPONSE_SCHEMA, STATUS_OK
 from snaplake.sources.transports import NO_ANSWER, Pacer, make_transport, ship_with_tasks
 
 
+PAGES_PER_TASK = 5000  # at most, without a rate
+PAGES_AT_ONCE = 1000  # whose answers a task may hold
+
+
 class PageSpan(InputPartition):
     """The planned pages from number ``first`` up to, not including, ``end``."""
 
@@ -58,6 +63,8 @@ class PagedCatalogStreamReader(DataSourceStreamReader):
         self.template = options.get("url_template", DEFAULT_PAGE_URL)
         self.transport = options.get("transport", "http")
         self.pages_per_batch = int(options.get("pages_per_batch", "200"))
+        if "most_batches" in options and self.ends:
+            self.pages_per_batch = max(self.pages_per_batch, -(-self.ends[-1] // int(options["most_batches"])))
         self.tasks = int(options.get("partitions", "8"))
         self.rate = float(options.get("rate", "2"))
         self.max_requests = int(options.get("max_requests", "6"))
@@ -73,6 +80,8 @@ class PagedCatalogStreamReader(DataSourceStreamReader):
         # After a restart, Spark plans the last batch again before it asks for a new offset.
         self.done = end["pages"]
         size = max(1, -(-(end["pages"] - start["pages"]) // self.tasks))
+        if self.rate <= 0:
+            size = min(size, PAGES_PER_TASK)
         return [PageSpan(at, min(at + size, end["pages"])) for at in range(start["pages"], end["pages"], size)]
 
     def planned(self, number: int) -> tuple[str, int]:
@@ -81,13 +90,18 @@ class PagedCatalogStreamReader(DataSourceStreamReader):
         return self.days[at], number - (self.ends[at - 1] if at else 0) + 1
 
     def read(self, partition: PageSpan) -> Iterator[tuple]:
+        transport = make_transport(self.transport)
+        pacer = Pacer(self.rate / self.tasks)
+        for first in range(partition.first, partition.end, PAGES_AT_ONCE):
+            yield from self.ask(transport, pacer, first, min(first + PAGES_AT_ONCE, partition.end))
+
+    def ask(self, transport, pacer: Pacer, first: int, end: int) -> Iterator[tuple]:
+        """The answers to the requests for the pages from number ``first`` up to ``end``."""
         requests = []
-        for number in range(partition.first, partition.end):
+        for number in range(first, end):
             day, page = self.planned(number)
             requests.append((day, page, self.template.replace("{day}", day) % page))
-        transport = make_transport(self.transport)
         transport.prefetch([url for _, _, url in requests])
-        pacer = Pacer(self.rate / self.tasks)
         for day, page, url in requests:
             for attempt in range(1, self.max_requests + 1):
                 pacer.wait()

@@ -54,28 +54,36 @@ class RecordedTransport:
     """Replays recorded responses: attempt n of a URL gets the recorded attempt n (the last one
     recorded when n goes beyond it); an unrecorded URL gets 404.
 
-    Only the rows of the URLs a task will request are loaded (a filtered Parquet read).
+    Only the rows of the URLs that come next are held (a filtered Parquet read, which skips most of a
+    table that is sorted by URL).
     """
 
     def __init__(self, path: str):
         self.path = path
+        self.table = None
         self.answers: dict[str, list[Response]] = {}
 
     def prefetch(self, urls) -> None:
+        """Load the answers of ``urls``, and let go of all others."""
         import pyarrow.compute as pc
         import pyarrow.dataset as ds
 
-        wanted = sorted(set(urls) - set(self.answers))
+        urls = set(urls)
+        self.answers = {url: recorded for url, recorded in self.answers.items() if url in urls}
+        wanted = sorted(urls - set(self.answers))
         if not wanted:
             return
-        table = ds.dataset(_local(self.path), format="parquet").to_table(
-            columns=RECORDED_COLUMNS, filter=pc.field("url").isin(wanted)
-        )
+        if self.table is None:
+            self.table = ds.dataset(_local(self.path), format="parquet")
+        url = pc.field("url")
+        among = (url >= wanted[0]) & (url <= wanted[-1]) & url.isin(wanted)
+        self.answers |= {url: [] for url in wanted}
+        if not self.table.count_rows(filter=among):  # reads no bodies
+            return
+        table = self.table.to_table(columns=RECORDED_COLUMNS, filter=among, batch_readahead=2, fragment_readahead=1)
         rows = sorted(zip(*[table.column(c).to_pylist() for c in RECORDED_COLUMNS]), key=lambda r: (r[0], r[1]))
         for url, _, status, body in rows:
-            self.answers.setdefault(url, []).append(Response(int(status), body))
-        for url in wanted:
-            self.answers.setdefault(url, [])
+            self.answers[url].append(Response(int(status), body))
 
     def get(self, url: str, attempt: int) -> Response:
         if url not in self.answers:

@@ -22,7 +22,8 @@ PAGE = ["snapshot_date", "page"]
 
 def recorded_answers(pages: DataFrame, template: str) -> DataFrame:
     """Landed page responses as a table that the recorded transports replay: url, attempt (numbered
-    from 1 in the order of attempts), http_status and body. Identical rows are one answer."""
+    from 1 in the order of attempts), http_status and body. Identical rows are one answer. The rows are
+    sorted by URL, so that a task finds its own without reading the others."""
     body = F.when(F.col("http_status") == STATUS_OK, F.to_json(F.struct("pagination", "data"), {"ignoreNullFields": "false"}))
     day, number = F.col("snapshot_date").cast("string"), F.col("page").cast("string")
     url = F.replace(F.replace(F.lit(template), F.lit("{day}"), day), F.lit("%d"), number)
@@ -31,7 +32,7 @@ def recorded_answers(pages: DataFrame, template: str) -> DataFrame:
     of_page = answers.groupBy("url").agg(F.array_sort(F.collect_list(F.struct("attempt", "fetched_at", "http_status", "body"))).alias("all"))
     return of_page.select("url", F.posexplode("all").alias("pos", "answer")).select(
         "url", (F.col("pos") + 1).alias("attempt"), "answer.http_status", "answer.body"
-    )
+    ).repartitionByRange("url").sortWithinPartitions("url")
 
 
 def read_pages(spark: SparkSession, plan: DataFrame, answers: str, checkpoint: str, batches: int | None = None, **options) -> None:
