@@ -1,9 +1,10 @@
 """Follow every requested title until its statistics arrive or its time runs out.
 
-Each (snapshot_date, mal_id) has a state of its own with a timer. The state holds the answers up to
-the moment that settles the key, so it stays small and does not depend on the order of arrival: an
-answer that arrives late but was fetched in time still counts, and corrects an earlier report. The
-timer runs on the clock, not on further answers, so a key that nobody asks for again is reported too.
+The titles of a day are followed in groups, each with a state and a timer of its own, as a state for
+each title would cost far more time than its few answers. The state holds a title's answers up to the
+moment that settles it, so it stays small and does not depend on the order of arrival: an answer that
+arrives late but was fetched in time still counts, and corrects an earlier report. The timer runs on the
+clock, not on further answers, so a title that nobody asks for again is reported too.
 
 Every micro-batch writes its reports to its own ``batch_id`` partition, which a replay replaces; the
 newest report of a key counts.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,25 +30,33 @@ ANSWERED, GIVEN_UP, WAITING = "answered", "given_up", "waiting"
 KEY = ["snapshot_date", "mal_id"]
 ANSWER = ["at", "attempt", "status"]
 ANSWER_COUNTS = "snapshot_date date, mal_id long, at long, attempt int, status int, n long"
-STATE = "at array<bigint>, attempt array<int>, status array<int>, n array<bigint>, reported boolean"
+COUNTED = ["mal_id", *ANSWER, "n"]
+HELD = [*COUNTED, "due", "reported"]
+STATE = "held binary"  # rows of HELD, each value in 8 bytes
+GROUPS_PER_DAY = 128  # must stay the same for a checkpoint
+NEVER = 2**63 - 1
 REPORTS = "snapshot_date date, mal_id long, asked_at long, outcome string, settled_at long, failures long, last_status int"
 
-Answers = dict[tuple[int, int, int], int]
 
+def standings(answers: pd.DataFrame, patience: int) -> pd.DataFrame:
+    """Where each title stands: asked_at, answered, settled_at, failures, last_status, by mal_id.
 
-def settle(answers: Answers, patience: int) -> tuple[int, bool, int, int, int]:
-    """Where a key stands: asked_at, answered, settled_at, failures, last_status.
-
-    ``answers`` counts the answers by (time, attempt, status); times and ``patience`` are in
-    microseconds. Without a success in time, the key settles when its patience ends.
+    ``answers`` counts the answers (``n``) by mal_id, time, attempt and status, in this order; times
+    and ``patience`` are in microseconds. Without a success in time, a title settles when its patience ends.
     """
-    asked_at = min(answers)[0]
+    title = answers["mal_id"]
+    asked_at = answers.groupby("mal_id")["at"].min()
     deadline = asked_at + patience
-    success = min((at for at, _, status in answers if status == STATUS_OK and at <= deadline), default=None)
-    settled_at = deadline if success is None else success
-    before = [answer for answer in answers if answer[0] < settled_at]
-    last_status = STATUS_OK if success is not None else max(before)[2]
-    return asked_at, success is not None, settled_at, sum(answers[answer] for answer in before), last_status
+    in_time = answers[(answers["status"] == STATUS_OK) & (answers["at"] <= title.map(deadline))]
+    success = in_time.groupby("mal_id")["at"].min().reindex(deadline.index, fill_value=NEVER)
+    answered = success < NEVER
+    settled_at = success.where(answered, deadline)
+    before = answers[answers["at"] < title.map(settled_at)].groupby("mal_id")
+    return pd.DataFrame({
+        "asked_at": asked_at, "answered": answered, "settled_at": settled_at,
+        "failures": before["n"].sum().reindex(deadline.index, fill_value=0),
+        "last_status": before["status"].last().reindex(deadline.index, fill_value=STATUS_OK).mask(answered, STATUS_OK),
+    })
 
 
 def count_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,30 +67,37 @@ def count_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def follower(patience: int, keep: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """The step that takes a key's new answers, or its timer, and reports where the key stands.
+    """The step that takes a group's new answers, or its timer, and reports where its titles stand.
 
-    ``patience`` and ``keep`` are in microseconds; a settled key's state is dropped after ``keep``.
+    Only titles with new answers, and those whose time has run out, are looked at. ``patience`` and
+    ``keep`` are in microseconds; a settled title's answers are dropped after ``keep``.
     """
 
     def follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        *columns, reported = state.get if state.exists else ([], [], [], [], False)
-        if state.hasTimedOut and reported:
-            state.remove()
-            return
-        answers: Answers = dict(zip(zip(*columns[:3]), columns[3]))
-        for frame in [] if state.hasTimedOut else frames:
-            for *answer, n in frame[[*ANSWER, "n"]].itertuples(index=False, name=None):
-                answers[tuple(answer)] = answers.get(tuple(answer), 0) + n
-        asked_at, answered, settled_at, failures, last_status = settle(answers, patience)
-        left = settled_at - state.getCurrentProcessingTimeMs() * 1000
-        waiting = not answered and left > 0 and not state.hasTimedOut
+        now = state.getCurrentProcessingTimeMs() * 1000
+        stored = np.frombuffer(state.get[0] if state.exists else b"", "int64")
+        held = pd.DataFrame(stored.reshape(-1, len(HELD)), columns=HELD)
+        arrived = [] if state.hasTimedOut else [frame[COUNTED] for frame in frames]
+        again = held["mal_id"].isin(pd.concat([held["mal_id"][:0], *(frame["mal_id"] for frame in arrived)]))
+        over = ~again & (held["due"] <= now)
+        answers = pd.concat([held.loc[again | over & (held["reported"] == 0), COUNTED], *arrived])
+        answers = answers.groupby(COUNTED[:-1], as_index=False, dropna=False)["n"].sum()
+        stand = standings(answers, patience)
+        waiting = ~stand["answered"] & (stand["settled_at"] > now)
         # Later answers can't matter any more: an earlier first request only moves the end forward.
-        kept = [(*answer, n) for answer, n in answers.items() if answer[0] <= settled_at]
-        state.update((*[[int(v) for v in column] for column in zip(*kept)], not waiting))
-        state.setTimeoutDuration(max(1, int(left if waiting else keep) // 1000))
-        outcome = ANSWERED if answered else WAITING if waiting else GIVEN_UP
-        yield pd.DataFrame([(*key, asked_at, outcome, settled_at, failures, last_status)],
-                           columns=[*KEY, "asked_at", "outcome", "settled_at", "failures", "last_status"])
+        kept = answers[answers["at"] <= answers["mal_id"].map(stand["settled_at"])]
+        due = stand["settled_at"].where(waiting, now + keep)
+        kept = kept.assign(due=kept["mal_id"].map(due), reported=kept["mal_id"].map((~waiting).astype("int64")))
+        held = pd.concat([held[~again & ~over], kept])
+        if held.empty:
+            state.remove()
+        else:
+            state.update((held[HELD].to_numpy("int64").tobytes(),))
+            state.setTimeoutDuration(max(1, int(held["due"].min() - now) // 1000 + 1))
+        if len(stand):
+            outcome = np.where(stand["answered"], ANSWERED, np.where(waiting, WAITING, GIVEN_UP))
+            told = stand.reset_index().assign(snapshot_date=key[0], outcome=outcome)
+            yield told[[*KEY, "asked_at", "outcome", "settled_at", "failures", "last_status"]]
 
     return follow
 
@@ -104,7 +121,9 @@ def follow_lookups(
         *KEY, F.unix_micros("fetched_at").alias("at"), "attempt", F.col("http_status").alias("status")
     )
     step = follower(int(patience_hours * 3_600_000_000), int(keep_days * 86_400_000_000))
-    followed = lookups.mapInArrow(count_answers, ANSWER_COUNTS).groupBy(*KEY).applyInPandasWithState(
+    counted = lookups.mapInArrow(count_answers, ANSWER_COUNTS)
+    grouped = counted.withColumn("part", F.pmod(F.hash("mal_id"), F.lit(GROUPS_PER_DAY)))
+    followed = grouped.groupBy("snapshot_date", "part").applyInPandasWithState(
         step, REPORTS, STATE, "update", GroupStateTimeout.ProcessingTimeTimeout
     )
 
