@@ -113,9 +113,9 @@ def _groups(batches: Iterator[pa.RecordBatch], words, end_id: int, length: int)
     """Packed rows of the documents that come in, a bounded number of ids at a time."""
     segments, held = [], 0
     for batch in batches:
-        for doc_id, text in zip(batch.column(0), batch.column(1)):
-            ids = np.append(words.encode(text.as_py()), np.uint32(end_id))
-            segments += split(doc_id.as_py(), ids, length)
+        for doc_id, ids in zip(batch.column(0).to_pylist(), words.encode_all(batch.column(1))):
+            ids = np.append(ids, np.uint32(end_id))
+            segments += split(doc_id, ids, length)
             held += len(ids)
             if held >= GROUP_TOKENS:
                 yield best_fit(segments, length)

@@ -40,27 +40,31 @@ def best_cuts(ends: list[int], penalties: list[int], length: int) -> list[int]:
     ``penalties`` has the cost of a cut at each end. No two ends in a row may be more than
     ``length`` apart, the first from 0 included.
     """
-    places = [0, *ends]
-    at = {0: 0}
+    places = np.array([0, *ends])
+    earliest = np.searchsorted(places, places[1:] - length).tolist()
+    unpadded, until = _power_of_two_before(places, length)
     cost, previous = [0], [0]
-    window = deque([(0, 0)])  # (cost + place, cut), increasing in both
-    powers = [1 << k for k in range(length.bit_length())]
-    for j, place in enumerate(ends, 1):
-        while places[window[0][1]] < place - length:
+    reach = [0]  # cost + place
+    window = deque([0])  # cuts, increasing in reach
+    after = 0
+    for j, (place, penalty, first, upto) in enumerate(zip(ends, penalties, earliest, until), 1):
+        while window[0] < first:
             window.popleft()
-        best, back = window[0]
-        best += length - place
-        for power in powers:
-            i = at.get(place - power)
-            if i is not None and cost[i] < best:
-                best, back = cost[i], i
-        best += penalties[j - 1] + NEW_SEQUENCE
+        back = window[0]
+        best = reach[back] + length - place
+        if after != upto:
+            for i in unpadded[after:upto]:
+                if cost[i] < best:
+                    best, back = cost[i], i
+            after = upto
+        best += penalty + NEW_SEQUENCE
         cost.append(best)
         previous.append(back)
-        at[place] = j
-        while window and window[-1][0] >= best + place:
+        best += place
+        while window and reach[window[-1]] >= best:
             window.pop()
-        window.append((best + place, j))
+        window.append(j)
+        reach.append(best)
     cuts, j = [], len(ends)
     while j:
         cuts.append(j - 1)
@@ -68,6 +72,17 @@ def best_cuts(ends: list[int], penalties: list[int], length: int) -> list[int]:
     return cuts[::-1]
 
 
+def _power_of_two_before(places: np.ndarray, length: int) -> tuple[list[int], list[int]]:
+    """For each place but the first, the places that lie a power of two up to ``length`` before it,
+    nearest first, as numbers into ``places``: all in one list, and where each one's part ends."""
+    number = np.full(places[-1] + 1, -1)
+    number[places] = np.arange(len(places))
+    powers = 1 << np.arange(length.bit_length())
+    before = places[1:, None] - powers
+    found = np.where(before >= 0, number[np.maximum(before, 0)], -1)
+    return found[found >= 0].tolist(), np.cumsum((found >= 0).sum(axis=1)).tolist()
+
+
 def padding(used: int, length: int) -> int:
     """Padding of a sequence with ``used`` ids: none for a power of two."""
     return 0 if used & (used - 1) == 0 else length - used
@@ -100,25 +115,32 @@ class Stream:
 
     def cut(self, last: bool) -> Iterator[tuple[int, int]]:
         """(start, end) of sequences; unless it is the ``last`` time, what follows them stays."""
-        ends, penalties = [], []
-        before = self.done
-        for _, ids, start in self.docs:
-            inner = np.flatnonzero(self.sentence_ends[ids[:-1]]) + 1 + start
-            for end in [*inner[inner > self.done].tolist(), start + len(ids)]:
-                for forced in range(before + LONGEST_GAP, end, LONGEST_GAP):
-                    ends.append(forced)
-                    penalties.append(FORCED_CUT)
-                ends.append(end)
-                penalties.append(SENTENCE_CUT)
-                before = end
-            penalties[-1] = 0
-        chosen = [ends[i] for i in best_cuts([end - self.done for end in ends], penalties, self.length)]
+        ends, penalties = self._places()
+        chosen = [ends[i] + self.done for i in best_cuts(ends, penalties, self.length)]
         start = chosen[-2] if len(chosen) > 1 else self.done
         chosen[-1:] = _last_sequences(start, chosen[-1], self.length) if last else []
         for end in chosen:
             yield self.done, end
             self.done = end
 
+    def _places(self) -> tuple[list[int], list[int]]:
+        """Where cuts may lie, counted from the last sequence's end, and what they cost."""
+        natural, closing = [], []
+        for _, ids, start in self.docs:
+            natural += [np.flatnonzero(self.sentence_ends[ids[:-1]]) + (start + 1 - self.done), [start + len(ids) - self.done]]
+            closing.append(start + len(ids) - self.done)
+        ends = np.concatenate(natural)
+        ends = ends[ends > 0]
+        before = np.concatenate([[0], ends[:-1]])
+        steps = (ends - before - 1) // LONGEST_GAP + 1  # the last one leads to the end itself
+        last = np.cumsum(steps) - 1
+        step = np.arange(last[-1] + 1) - np.repeat(last - steps, steps)
+        places = np.repeat(before, steps) + step * LONGEST_GAP
+        penalties = np.full(len(places), FORCED_CUT)
+        places[last] = ends
+        penalties[last] = np.where(np.isin(ends, closing), 0, SENTENCE_CUT)
+        return places.tolist(), penalties.tolist()
+
     def pieces(self, start: int, end: int) -> Iterator[tuple[int, int, int, int, int, int]]:
         """(doc_id, start, length, crc32, doc_tokens, offset) of what lies in a sequence."""
         first = bisect_right(self.docs, start, key=lambda doc: doc[2]) - 1
@@ -167,8 +189,8 @@ def pack_windows(
 def _filled(stream: Stream, batches: Iterator[pa.RecordBatch], words: WordTokens, end_id: int) -> Iterator[bool]:
     """Adds documents; yields False when a stretch is full, and True at the end, if any are left."""
     for batch in batches:
-        for doc_id, text in zip(batch.column(0), batch.column(1)):
-            stream.add(doc_id.as_py(), np.append(words.encode(text.as_py()), np.uint32(end_id)))
+        for doc_id, ids in zip(batch.column(0).to_pylist(), words.encode_all(batch.column(1))):
+            stream.add(doc_id, np.append(ids, np.uint32(end_id)))
             if stream.size - stream.done >= STRETCH_TOKENS:
                 yield False
     if stream.size > stream.done:

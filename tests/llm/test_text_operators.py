@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -198,6 +199,28 @@ def test_words_have_the_ids_that_the_tokenizer_gives(word_ids):
         assert words.encode(text).tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_plain_words_are_merged_together(word_ids, monkeypatch):
+    words = word_tokens.WordTokens(word_ids[0])
+    merge, alone = words.merge, []
+    monkeypatch.setattr(words, "merge", lambda word: alone.append(word) or merge(word))
+    random = np.random.default_rng(4)
+    made_up = ["".join(random.choice([*"aaabeéehinnoßrstütt"], random.integers(1, 40))) for _ in range(5000)]
+    text = ", ".join([*made_up, "a" * 30, "the" * 10, "The"])
+    assert words.encode(text).tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+    # Only very long ones are merged one by one.
+    assert all(len(word.encode()) > word_tokens.LONGEST_PLAIN for word in alone)
+
+
+def test_texts_have_their_own_ids_wherever_batches_end(word_ids, monkeypatch):
+    definition, expected = word_ids
+    words = word_tokens.WordTokens(definition)
+    for size in (1, 40, 10**9):
+        monkeypatch.setattr(word_tokens, "BATCH_BYTES", size)
+        found = words.encode_all(pa.array(["before", *TEXTS, None])[1:])
+        assert [ids.tolist() for ids in found] == [ids[:-1] for ids in expected] + [[]]
+    assert [*words.encode_all(pa.array([], pa.string()))] == []
+
+
 def test_packed_rows_hold_every_document_once(docs, word_ids):
     definition, expected = word_ids
     got = {i: [] for i in range(len(TEXTS))}
